@@ -534,3 +534,37 @@ def category_margin(lines: DataFrame, products: DataFrame) -> DataFrame:
     return per.select(
         "category", "net_revenue", "gross_margin", pct("gross_margin", "net_revenue", None).alias("margin_pct")
     ).orderBy("category")
+
+
+# ---------------------------------------------------------------- customer profile
+
+
+def customer_360(
+    customers: DataFrame, clv: DataFrame, rfm: DataFrame, lines: DataFrame, labels: DataFrame
+) -> DataFrame:
+    """One profile row per customer: master data, lifetime value, RFM and churn-window label.
+
+    Every input has one row per customer, so the profile is a chain of
+    customer_id joins over a single hash partitioning.
+    """
+    last_done = lines.filter(completed()).groupBy("customer_id").agg(
+        F.max("order_timestamp").alias("last_completed_order_at")
+    )
+    out = customers.select("customer_id", "loyalty_tier", "region", "age_group")
+    out = out.join(clv.select("customer_id", "total_orders", "total_spend", "total_margin"), "customer_id", "left")
+    out = out.join(rfm.select("customer_id", "rfm_code", "customer_segment"), "customer_id", "left")
+    out = out.join(last_done, "customer_id", "left")
+    out = out.join(labels.select("customer_id", F.col("churn_90d").alias("churned_90d")), "customer_id", "left")
+    return out.select(
+        "customer_id",
+        "loyalty_tier",
+        "region",
+        "age_group",
+        F.coalesce("total_orders", F.lit(0)).cast("long").alias("total_orders"),
+        money(F.coalesce("total_spend", zero_money())).alias("total_spend"),
+        money(F.coalesce("total_margin", zero_money())).alias("total_margin"),
+        "rfm_code",
+        "customer_segment",
+        "last_completed_order_at",
+        "churned_90d",
+    )

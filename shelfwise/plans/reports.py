@@ -7,17 +7,23 @@ work grows with the data it is given.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import analytics as an
 from shelfwise.operators import features as fe
 from shelfwise.operators import measures as me
 from shelfwise.operators import metrics as mt
+from shelfwise.operators import ml
 from shelfwise.operators import quality as qa
 from shelfwise.operators import scoring as sc
 from shelfwise.operators.approx import approx_monthly_active_customers as _approx_mac
 from shelfwise.operators.approx import approx_order_value_quantiles as _approx_q
+from shelfwise.operators.ordering import materialize
+from shelfwise.plans import jobs
 from shelfwise.plans.model import RetailModel
+from shelfwise.sources.tables import table_path
 
 
 def _model(spark: SparkSession, folder: str) -> RetailModel:
@@ -317,3 +323,149 @@ def customer_360(spark: SparkSession, folder: str) -> DataFrame:
         m.lines,
         fe.churn_labels(m.lines),
     )
+
+
+# ------------------------------------------------------------------ whole jobs
+
+
+
+def clean_raw_data(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.clean_raw_data(spark, folder, jobs.default_output_root(spark, "clean"))
+
+
+def load_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+    work = jobs.default_output_root(spark, "warehouse")
+    clean_dir = os.path.join(work, "clean")
+    jobs.clean_raw_data(spark, folder, clean_dir)
+    return jobs.load_star_schema(spark, clean_dir, os.path.join(work, "star"))
+
+
+# Example question for run_sql: Completed revenue and orders per year and channel.
+EXAMPLE_STAR_QUERY = """
+SELECT d.calendar_year, c.channel_name,
+       COUNT(*) AS completed_orders, SUM(f.net_amount) AS net_revenue
+FROM fact_orders f
+JOIN dim_date d ON f.date_key = d.date_key
+LEFT JOIN dim_channel c ON f.channel_key = c.channel_key
+WHERE f.order_status = 'Completed'
+GROUP BY d.calendar_year, c.channel_name
+ORDER BY d.calendar_year, c.channel_name
+"""
+
+
+def run_sql(spark: SparkSession, folder: str, statement: str = EXAMPLE_STAR_QUERY) -> DataFrame:
+    m = _model(spark, folder)
+    for name, df in m.star_tables().items():
+        df.createOrReplaceTempView(name)
+    return jobs.run_sql(spark, statement)
+
+
+def build_churn_features(spark: SparkSession, folder: str) -> DataFrame:
+    work = jobs.default_output_root(spark, "features")
+    clean_dir = os.path.join(work, "clean")
+    jobs.clean_raw_data(spark, folder, clean_dir)
+    return jobs.build_churn_features(spark, clean_dir, os.path.join(work, "features"))
+
+
+# ------------------------------------------------------------------ model inputs and models
+
+
+def _split(spark: SparkSession, folder: str) -> DataFrame:
+    return materialize(ml.stratified_split(materialize(churn_features(spark, folder))))
+
+
+def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
+    return _split(spark, folder).select("customer_id", "churn_90d", "split")
+
+
+def _folds(spark: SparkSession, folder: str) -> DataFrame:
+    split = _split(spark, folder)
+    return materialize(ml.stratified_folds(split.filter("split = 'train'")))
+
+
+def stratified_folds(spark: SparkSession, folder: str) -> DataFrame:
+    return _folds(spark, folder).select("customer_id", "churn_90d", "fold")
+
+
+def scale_numeric(spark: SparkSession, folder: str) -> DataFrame:
+    return ml.scale_numeric(_split(spark, folder))
+
+
+def encode_categorical(spark: SparkSession, folder: str) -> DataFrame:
+    return ml.encode_categorical(_split(spark, folder))
+
+
+def balanced_weights(spark: SparkSession, folder: str) -> DataFrame:
+    train = _split(spark, folder).filter("split = 'train'")
+    return ml.balanced_weights(train).select("customer_id", "churn_90d", "weight")
+
+
+def _holdout_scores(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    split = _split(spark, folder)
+    scorer = ml.fit_model(split.filter("split = 'train'"), kind)
+    return ml.churn_probability(scorer, split.filter("split = 'test'"))
+
+
+def baseline_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    return _holdout_scores(spark, folder, "baseline").select(
+        "customer_id", "churn_90d", "predicted_label", "churn_probability"
+    )
+
+
+def logistic_model(spark: SparkSession, folder: str) -> DataFrame:
+    return _holdout_scores(spark, folder, "logistic").select("customer_id", "churn_90d", "churn_probability")
+
+
+def forest_model(spark: SparkSession, folder: str) -> DataFrame:
+    return _holdout_scores(spark, folder, "forest").select("customer_id", "churn_90d", "churn_probability")
+
+
+def boosted_model(spark: SparkSession, folder: str) -> DataFrame:
+    return _holdout_scores(spark, folder, "boosting").select("customer_id", "churn_90d", "churn_probability")
+
+
+def benchmark_models(spark: SparkSession, folder: str) -> DataFrame:
+    return ml.benchmark_models(_folds(spark, folder))
+
+
+def tune_model(spark: SparkSession, folder: str) -> DataFrame:
+    return ml.tune_model(_folds(spark, folder))
+
+
+def permutation_importance(spark: SparkSession, folder: str, tuned_setting: dict | None = None) -> DataFrame:
+    """Permutation importance of the boosting model on the holdout.
+
+    ``tuned_setting`` is the best setting found by ``tune_model``; without it
+    the default boosting setting is used.
+    """
+    split = _split(spark, folder)
+    model = ml.fit_model(split.filter("split = 'train'"), "boosting", **(tuned_setting or {}))
+    return ml.permutation_importance(model, split.filter("split = 'test'"))
+
+
+def train_churn_model(spark: SparkSession, folder: str) -> DataFrame:
+    work = jobs.default_output_root(spark, "train")
+    feats = churn_features(spark, folder)
+    feats.write.mode("overwrite").parquet(table_path(work, "churn_features"))
+    return jobs.train_churn_model(spark, table_path(work, "churn_features"), os.path.join(work, "models"))
+
+
+def score_churn_batch(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Score every feature row with a saved model.
+
+    Without ``model_path`` a boosting model with the default setting is fitted
+    on the training split and saved first, then loaded back for scoring.
+    """
+    work = jobs.default_output_root(spark, "score")
+    feats = churn_features(spark, folder)
+    feats.write.mode("overwrite").parquet(table_path(work, "churn_features"))
+    if model_path is None:
+        split = materialize(ml.stratified_split(spark.read.parquet(table_path(work, "churn_features"))))
+        model = ml.fit_model(split.filter("split = 'train'"), "boosting")
+        model_path = os.path.join(work, "churn_model")
+        model.write().overwrite().save(model_path)
+    return jobs.score_churn_batch(spark, table_path(work, "churn_features"), model_path, os.path.join(work, "scored"))
+
+
+def run_full_batch(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.run_full_batch(spark, folder, jobs.default_output_root(spark, "batch"))

@@ -229,8 +229,12 @@ def fact_order_items(
     dim_chan: DataFrame,
     orders: DataFrame | None = None,
     with_item_key: bool = True,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Line-grain fact with keys to the order and every dimension and gross profit."""
+    """Line-grain fact with keys to the order and every dimension and gross profit.
+
+    ``keep`` names extra clean-line columns to carry after the fact columns.
+    """
     items = lines.join(customer_keys(dim_cust), "customer_id", "left")
     items = lookup_join(items, dim_prod.select("product_id", "product_key"), "product_id")
     items = lookup_join(
@@ -252,4 +256,4 @@ def fact_order_items(
         items = surrogate_keys(items, [F.col(c).asc_nulls_first() for c in order], "item_key")
     else:
         items = items.withColumn("item_key", F.lit(None).cast("long"))
-    return items.select(*FACT_ITEM_COLUMNS)
+    return items.select(*FACT_ITEM_COLUMNS, *keep)

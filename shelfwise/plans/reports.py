@@ -7,9 +7,11 @@ work grows with the data it is given.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.operators import analytics as an
 from shelfwise.operators import features as fe
@@ -21,7 +23,7 @@ from shelfwise.operators import scoring as sc
 from shelfwise.operators.approx import approx_monthly_active_customers as _approx_mac
 from shelfwise.operators.approx import approx_order_value_quantiles as _approx_q
 from shelfwise.operators.ordering import materialize
-from shelfwise.plans import jobs
+from shelfwise.plans import incremental, jobs
 from shelfwise.plans.model import RetailModel
 from shelfwise.sources.tables import table_path
 
@@ -469,3 +471,36 @@ def score_churn_batch(spark: SparkSession, folder: str, model_path: str | None =
 
 def run_full_batch(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.run_full_batch(spark, folder, jobs.default_output_root(spark, "batch"))
+
+
+def incremental_star_refresh(spark: SparkSession, folder: str, runs: int = 4) -> DataFrame:
+    """Load the raw lines in ``runs`` arrival-ordered increments; return the final fact_orders.
+
+    Increment boundaries are arrival-time quantiles; any boundaries give the
+    same final table.
+    """
+    m = _model(spark, folder)
+    state = jobs.default_output_root(spark, "incremental")
+    raw = m.raw.order_lines
+    seconds = raw.select(F.unix_micros(F.col("ingested_at").cast("timestamp")).alias("us"))
+    bounds = seconds.approxQuantile("us", [i / runs for i in range(1, runs)], 0.001)
+    uptos = [_from_epoch_micros(b) for b in bounds] + [None]
+    for upto in uptos:
+        incremental.refresh_star(spark, raw, m.products, m.customers, state, upto)
+    return incremental.read_fact_orders(spark, state).select(
+        "order_key",
+        "order_id",
+        "customer_key",
+        "order_status",
+        "is_returned",
+        "gross_amount",
+        "net_amount",
+        "cogs_amount",
+        "gross_margin",
+        "item_count",
+        "shipping_cost",
+    )
+
+
+def _from_epoch_micros(micros: float) -> dt.datetime:
+    return dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=int(micros))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,14 +12,27 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 2_000_000
 
 
+# Size checks already made, per DataFrame object (one check per plan object).
+_CHECKED: "weakref.WeakKeyDictionary[DataFrame, bool]" = weakref.WeakKeyDictionary()
+
+
+def bounded(df: DataFrame) -> DataFrame:
+    """Mark a table whose size is bounded by construction (channels, a calendar)."""
+    _CHECKED[df] = True
+    return df
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Hint a broadcast only after checking the table has at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows; larger tables are returned
-    unhinted and joined by shuffle.
+    unhinted and joined by shuffle. Tables marked ``bounded`` skip the check.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    small = _CHECKED.get(df)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _CHECKED[df] = small
+    return F.broadcast(df) if small else df
 
 
 def lookup_join(

@@ -6,6 +6,7 @@ import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.operators import cleaning, warehouse
 from shelfwise.sources.tables import RawTables, read_raw
@@ -73,14 +74,28 @@ class RetailModel:
     def dim_customer(self) -> DataFrame:
         return warehouse.dim_customer(self.customers, self.created_at)
 
+    @cached_property
+    def customer_lookup(self) -> DataFrame:
+        """Customer attributes keyed by the natural key (customer_key = customer_id).
+
+        Reports that use customer_key only to identify known customers read
+        this instead of the numbered dimension and skip the numbering pass.
+        """
+        return self.customers.withColumn("customer_key", F.col("customer_id"))
+
+    @cached_property
+    def product_lookup(self) -> DataFrame:
+        """Product attributes keyed by the natural key (product_key = product_id)."""
+        return self.products.withColumn("product_key", F.col("product_id"))
+
     @cached_property
     def fact_orders(self) -> DataFrame:
         return warehouse.fact_orders(self.lines, self.dim_customer, self.dim_channel)
 
     @cached_property
     def orders(self) -> DataFrame:
-        """fact_orders without the order_key numbering pass, for reports that never read it."""
-        return warehouse.fact_orders(self.lines, self.dim_customer, self.dim_channel, with_order_key=False)
+        """Order fact keyed by natural keys, for reports that never read surrogate keys."""
+        return warehouse.fact_orders(self.lines, self.customer_lookup, self.dim_channel, with_order_key=False)
 
     @cached_property
     def fact_order_items(self) -> DataFrame:
@@ -90,9 +105,9 @@ class RetailModel:
 
     @cached_property
     def items(self) -> DataFrame:
-        """fact_order_items without item and order keys, for reports that never read them."""
+        """Line fact keyed by natural keys, for reports that never read surrogate keys."""
         return warehouse.fact_order_items(
-            self.lines, self.dim_customer, self.dim_product, self.dim_channel, None, with_item_key=False
+            self.lines, self.customer_lookup, self.product_lookup, self.dim_channel, None, with_item_key=False
         )
 
     def star_tables(self) -> dict[str, DataFrame]:

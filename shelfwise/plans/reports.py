@@ -107,7 +107,7 @@ def cohort_matrix(spark: SparkSession, folder: str, last_cohort: str = "2025-06"
 
 def rfm_scores(spark: SparkSession, folder: str, snapshot: str = "2025-12-31 00:00:00") -> DataFrame:
     m = _model(spark, folder)
-    return an.rfm_scores(m.orders, m.dim_customer, snapshot)
+    return an.rfm_scores(m.orders, m.customer_lookup, snapshot)
 
 
 def rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,7 +116,7 @@ def rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_pareto(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
-    return an.product_pareto(m.items, m.dim_product)
+    return an.product_pareto(m.items, m.product_lookup)
 
 
 def abc_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,17 +125,17 @@ def abc_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def pareto_curve(spark: SparkSession, folder: str, cut: float = 80.0) -> DataFrame:
     m = _model(spark, folder)
-    return an.pareto_curve(m.items, m.dim_product, cut)
+    return an.pareto_curve(m.items, m.product_lookup, cut)
 
 
 def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
-    return an.customer_lifetime_value(m.dim_customer, m.orders)
+    return an.customer_lifetime_value(m.customer_lookup, m.orders)
 
 
 def channel_clv(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
-    return an.channel_clv(an.customer_lifetime_value(m.dim_customer, m.orders, keep_exact=True))
+    return an.channel_clv(an.customer_lifetime_value(m.customer_lookup, m.orders, keep_exact=True))
 
 
 def discount_bands(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,7 +175,7 @@ def order_measures(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_measures(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
-    return me.customer_measures(m.orders, m.dim_date, m.dim_customer)
+    return me.customer_measures(m.orders, m.dim_date, m.customer_lookup)
 
 
 def revenue_yoy(spark: SparkSession, folder: str) -> DataFrame:
@@ -200,17 +200,17 @@ def slice_orders(spark: SparkSession, folder: str, **filters) -> DataFrame:
 
 def revenue_decomposition(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
-    return me.revenue_decomposition(m.items, m.dim_product, m.dim_customer, m.dim_channel)
+    return me.revenue_decomposition(m.items, m.product_lookup, m.customer_lookup, m.dim_channel)
 
 
 def category_discount_profile(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
-    return me.category_discount_profile(m.items, m.dim_product)
+    return me.category_discount_profile(m.items, m.product_lookup)
 
 
 def margin_leakage(spark: SparkSession, folder: str, points: float = 5.0) -> DataFrame:
     m = _model(spark, folder)
-    return me.margin_leakage(m.items, m.dim_product, points)
+    return me.margin_leakage(m.items, m.product_lookup, points)
 
 
 def approx_monthly_active_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -311,7 +311,7 @@ def churn_measures(spark: SparkSession, folder: str) -> DataFrame:
 
 def activation_list(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
-    rfm = an.rfm_scores(m.orders, m.dim_customer)
+    rfm = an.rfm_scores(m.orders, m.customer_lookup)
     actions = sc.prescribe_actions(sc.with_stand_in_scores(fe.customer_features(m.lines, m.customers, m.products)))
     return sc.activation_list(rfm, actions, m.customers)
 
@@ -320,8 +320,8 @@ def customer_360(spark: SparkSession, folder: str) -> DataFrame:
     m = _model(spark, folder)
     return an.customer_360(
         m.customers,
-        an.customer_lifetime_value(m.dim_customer, m.orders),
-        an.rfm_scores(m.orders, m.dim_customer),
+        an.customer_lifetime_value(m.customer_lookup, m.orders),
+        an.rfm_scores(m.orders, m.customer_lookup),
         m.lines,
         fe.churn_labels(m.lines),
     )

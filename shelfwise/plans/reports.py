@@ -504,3 +504,8 @@ def incremental_star_refresh(spark: SparkSession, folder: str, runs: int = 4) ->
 
 def _from_epoch_micros(micros: float) -> dt.datetime:
     return dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=int(micros))
+
+
+def quarantined_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw order lines set aside because their order time is unreadable, with the reason."""
+    return _model(spark, folder).cleaned_lines.quarantine

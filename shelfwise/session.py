@@ -24,15 +24,22 @@ def build_session(
     shuffle_partitions: int | None = None,
     checkpoint_dir: str | None = None,
     extra_conf: dict[str, str] | None = None,
+    driver_memory: str | None = None,
 ) -> SparkSession:
     """Create (or reuse) a SparkSession with the library's defaults.
 
     ``checkpoint_dir`` is only applied when the cluster has not named one in
     ``spark.checkpoint.dir``; on a cluster it must be a shared folder.
+    ``driver_memory`` matters in local mode, where the driver JVM also runs
+    the tasks; it defaults to 16g there and is left to the launcher otherwise.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+        if master.startswith("local"):
+            builder = builder.config("spark.driver.memory", driver_memory or "16g")
+    elif driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
     if shuffle_partitions:

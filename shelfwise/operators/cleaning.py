@@ -33,8 +33,15 @@ def dedup_by_key(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.dropDuplicates(keys)
 
 
-def dedup_exact(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Keep one row per distinct value of ``columns`` (before any normalising)."""
+def dedup_exact(df: DataFrame, columns: list[str], partition_by: str | None = None) -> DataFrame:
+    """Keep one row per distinct value of ``columns`` (before any normalising).
+
+    With ``partition_by`` (one of ``columns``) the rows are hash-partitioned on
+    that column first; the de-duplication then needs no further shuffle and
+    later aggregates keyed by that column reuse the partitioning.
+    """
+    if partition_by:
+        df = df.repartition(F.col(partition_by))
     return df.dropDuplicates(columns)
 
 
@@ -203,7 +210,9 @@ def split_order_lines(raw: DataFrame, products: DataFrame) -> CleanedLines:
     ``products`` is a clean catalogue; its unit cost is looked up by product_id.
     Quarantined lines keep their raw values plus a ``quarantine_reason``.
     """
-    deduped = dedup_exact(raw, ORDER_LINE_COLUMNS).select(*ORDER_LINE_COLUMNS)
+    # Copies of a line share its order_id: partitioning on it de-duplicates in
+    # place and leaves the lines clustered for order-level roll-ups.
+    deduped = dedup_exact(raw, ORDER_LINE_COLUMNS, partition_by="order_id").select(*ORDER_LINE_COLUMNS)
     readable = parse_order_timestamp("order_timestamp").isNotNull()
     reason = F.when(F.col("order_timestamp").isNull(), F.lit("missing order_timestamp")).otherwise(
         F.lit("unreadable order_timestamp")

@@ -148,6 +148,7 @@ def train_churn_model(
     seed: int = ml.DEFAULT_SEED,
     grid: dict | None = None,
     parallelism: int = 8,
+    k: int = 5,
 ) -> DataFrame:
     """Split, benchmark four classifiers, tune boosting, evaluate on the holdout, save.
 
@@ -159,14 +160,15 @@ def train_churn_model(
     split = materialize(ml.stratified_split(feats, seed=seed))
     train = split.filter(F.col("split") == "train")
     test = split.filter(F.col("split") == "test")
-    folds = materialize(ml.stratified_folds(train, seed=seed))
+    folds = materialize(ml.stratified_folds(train, k=k, seed=seed))
 
     rows: list[tuple[str, str, float]] = []
-    bench = ml.benchmark_models(folds, seed=seed, parallelism=parallelism)
+    bench = ml.benchmark_models(folds, k=k, seed=seed, parallelism=parallelism)
     for r in bench.collect():
         rows += _metric_rows(f"benchmark:{r['model']}", r, [c for c in bench.columns if c != "model"])
 
-    tuned = ml.tune_model(folds, seed=seed, grid=grid, parallelism=parallelism)
+    tuned = ml.tune_model(folds, k=k, seed=seed, grid=grid, parallelism=parallelism)
+    write_table(tuned, model_folder, "tuning_results", formats=("parquet",))
     best = ml.best_setting(tuned)
     model = ml.fit_model(train, "boosting", seed, **best)
     model.write().overwrite().save(os.path.join(model_folder, "churn_model"))

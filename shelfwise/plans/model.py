@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import cleaning, warehouse
+from shelfwise.operators.ordering import materialize
 from shelfwise.sources.tables import RawTables, read_raw
 
 
@@ -26,11 +27,13 @@ class RetailModel:
         raw: RawTables,
         calendar: tuple[str, str] = warehouse.DEFAULT_CALENDAR,
         created_at: dt.datetime | None = None,
+        materialize_lines: bool = True,
     ):
         self.spark = spark
         self.raw = raw
         self.calendar = calendar
         self.created_at = created_at
+        self.materialize_lines = materialize_lines
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, fmt: str = "parquet", **kwargs) -> "RetailModel":
@@ -49,9 +52,16 @@ class RetailModel:
     def cleaned_lines(self) -> cleaning.CleanedLines:
         return cleaning.split_order_lines(self.raw.order_lines, self.products)
 
-    @property
+    @cached_property
     def lines(self) -> DataFrame:
-        return self.cleaned_lines.clean
+        """Clean order lines, checkpointed once when ``materialize_lines`` is set.
+
+        Reports with several branches over the lines (features, profiles,
+        checks) then read one stored copy instead of repeating the
+        de-duplication per branch; the order_id partitioning is kept.
+        """
+        clean = self.cleaned_lines.clean
+        return materialize(clean) if self.materialize_lines else clean
 
     @cached_property
     def mart(self) -> DataFrame:

@@ -25,7 +25,7 @@ from shelfwise.operators.approx import approx_order_value_quantiles as _approx_q
 from shelfwise.operators.ordering import materialize
 from shelfwise.plans import incremental, jobs
 from shelfwise.plans.model import RetailModel
-from shelfwise.sources.tables import table_path
+from shelfwise.sources.tables import table_path, write_table
 
 
 def _model(spark: SparkSession, folder: str) -> RetailModel:
@@ -309,11 +309,14 @@ def churn_measures(spark: SparkSession, folder: str) -> DataFrame:
     return sc.churn_measures(_actions(spark, folder))
 
 
-def activation_list(spark: SparkSession, folder: str) -> DataFrame:
+def activation_list(spark: SparkSession, folder: str, export_folder: str | None = None) -> DataFrame:
+    """Campaign contact list; also exported as CSV with a header for the marketing tool."""
     m = _model(spark, folder)
     rfm = an.rfm_scores(m.orders, m.customer_lookup)
     actions = sc.prescribe_actions(sc.with_stand_in_scores(fe.customer_features(m.lines, m.customers, m.products)))
-    return sc.activation_list(rfm, actions, m.customers)
+    contacts = materialize(sc.activation_list(rfm, actions, m.customers))
+    write_table(contacts, export_folder or jobs.default_output_root(spark, "activation"), "activation_list", formats=("csv",))
+    return contacts
 
 
 def customer_360(spark: SparkSession, folder: str) -> DataFrame:

@@ -513,7 +513,9 @@ def permutation_importance(
     scored = churn_probability(model, permuted)
     per_group = ranking_metrics(scored, LABEL, PROBABILITY, ["_g", "feature"])
     base_ap = ranking_metrics(churn_probability(model, base.select(key, LABEL, *names))).first()["average_precision"]
-    drops = per_group.select("feature", (F.lit(base_ap) - F.col("average_precision")).alias("drop"))
+    # Sums run in different orders for the base and permuted scores; rounding
+    # to 12 decimals removes that float noise, so an ignored input scores 0.
+    drops = per_group.select("feature", F.round(F.lit(base_ap) - F.col("average_precision"), 12).alias("drop"))
     agg = drops.groupBy("feature").agg(F.avg("drop").alias("importance"), F.stddev_pop("drop").alias("importance_std"))
     # One row per model input (24): a plain window ranks them.
     order = Window.orderBy(F.col("importance").desc(), F.col("feature").asc())

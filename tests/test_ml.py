@@ -75,3 +75,32 @@ def test_models_find_planted_signal_and_reload(spark, scratch):
     again = ml.churn_probability(PipelineModel.load(path), test).withColumnRenamed("churn_probability", "p2")
     joined = scored.join(again.select("customer_id", "p2"), "customer_id")
     assert joined.filter(F.col("churn_probability") != F.col("p2")).count() == 0
+
+
+def test_baseline_share_within_band(spark):
+    df = _planted(spark, n=2000, seed=9)
+    split = ml.stratified_split(df, seed=2)
+    train, test = split.filter("split = 'train'"), split.filter("split = 'test'")
+    baseline = ml.fit_model(train, "baseline", seed=4)
+    rate = baseline.rate
+    scored = ml.churn_probability(baseline, test)
+    n = test.count()
+    share = scored.agg(F.avg("predicted_label")).first()[0]
+    assert abs(share - rate) <= 4 * (rate * (1 - rate) / n) ** 0.5
+    again = ml.churn_probability(ml.fit_model(train, "baseline", seed=4), test)
+    assert scored.exceptAll(again).count() == 0
+
+
+def test_permutation_importance_finds_recency(spark):
+    df = _planted(spark, n=500, seed=4)
+    split = ml.stratified_split(df, seed=8)
+    model = ml.fit_model(split.filter("split = 'train'"), "forest")
+    imp = ml.permutation_importance(model, split.filter("split = 'test'"), repeats=3, top=24)
+    rows = imp.orderBy("rank").collect()
+    assert rows[0]["feature"] == "recency_days" and rows[0]["importance"] > 0.05
+    assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1))
+    # Permuting a constant input changes nothing, so its importance is exactly 0.
+    const = split.withColumn("avg_discount_received", F.lit(0.5))
+    model2 = ml.fit_model(const.filter("split = 'train'"), "forest")
+    imp2 = {r["feature"]: r for r in ml.permutation_importance(model2, const.filter("split = 'test'"), repeats=2, top=24).collect()}
+    assert imp2["avg_discount_received"]["importance"] == 0.0

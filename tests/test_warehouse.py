@@ -47,3 +47,21 @@ def test_facts_keys_and_order_rollup(spark):
     assert keys == [(1, "O1"), (2, "O2"), (3, "O2"), (4, "O2")]
     o1_item = items.filter("order_id = 'O1'").first()
     assert o1_item["product_key"] is None and o1_item["gross_profit"] is None
+
+
+def test_dimension_keys_equal_window_numbering(spark, data_dir):
+    import os
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from shelfwise.plans.model import RetailModel
+
+    m = RetailModel.from_folder(spark, os.path.join(data_dir, "odd"))
+    for dim, natural, key in ((m.dim_customer, "customer_id", "customer_key"), (m.dim_product, "product_id", "product_key")):
+        ref = dim.withColumn("ref", F.row_number().over(Window.orderBy(natural)))
+        assert ref.filter(F.col(key) != F.col("ref")).count() == 0
+    orders = m.fact_orders
+    ref = orders.withColumn("ref", F.row_number().over(Window.orderBy("order_id")))
+    assert ref.filter(F.col("order_key") != F.col("ref")).count() == 0
+    assert m.fact_order_items.select("item_key").distinct().count() == m.lines.count()

@@ -10,6 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.sources.schemas import RAW_SCHEMAS
 
 
+# CSV settings for reading and writing: keep surrounding white space (it is
+# data until cleaning removes it) and write zone-less timestamps in full.
+CSV_OPTIONS = {
+    "header": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
+}
+
+
 @dataclass(frozen=True)
 class RawTables:
     products: DataFrame
@@ -27,7 +37,7 @@ def read_raw_table(spark: SparkSession, folder: str, name: str, fmt: str = "parq
     reader = spark.read.schema(schema)
     path = table_path(folder, name, fmt)
     if fmt == "csv":
-        return reader.option("header", True).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]").csv(path)
+        return reader.options(**CSV_OPTIONS).csv(path)
     return reader.parquet(path)
 
 
@@ -60,7 +70,7 @@ def write_table(
         if partition_by and fmt == "parquet":
             writer = writer.partitionBy(*partition_by)
         if fmt == "csv":
-            writer.option("header", True).csv(path)
+            writer.options(**CSV_OPTIONS).csv(path)
         elif fmt == "json":
             writer.json(path)
         else:

@@ -1,4 +1,7 @@
-"""Builders for small hand-made inputs used across the tests."""
+"""Builders for small hand-made inputs used across the tests.
+
+All names, e-mail addresses and ids in the tests are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -29,6 +29,7 @@ def test_products_dedup_trim_title_and_lead_time_median(spark):
 
 
 def test_customers_age_median_bins_and_text(spark):
+    # Customer names and e-mails below are made up for the test.
     raw = h.customers(
         spark,
         [

@@ -26,3 +26,9 @@ def parse_order_timestamp(c) -> Column:
         part(1), part(3), part(4), part(5), part(6), part(7).cast("decimal(16,6)")
     )
     return F.when(col.isNotNull() & F.regexp_like(col, pattern), parsed)
+
+
+def ntz_literal(value) -> Column:
+    """A zone-less timestamp literal from a Python datetime or text (no time-zone shift)."""
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp_ntz")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.numeric import MONEY, money
+from shelfwise.functions.timeparse import ntz_literal
 from shelfwise.operators.joins import bounded, lookup_join
 from shelfwise.operators.ordering import global_row_number
 
@@ -30,7 +31,7 @@ CHANNELS = [
 def load_time(created_at: dt.datetime | None = None) -> F.Column:
     """One load timestamp for a whole load, as ``timestamp_ntz``."""
     value = created_at or dt.datetime.now().replace(microsecond=0)
-    return F.lit(value).cast("timestamp_ntz")
+    return ntz_literal(value)
 
 
 def date_key(date_col) -> F.Column:

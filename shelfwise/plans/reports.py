@@ -7,7 +7,6 @@ work grows with the data it is given.
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -485,9 +484,9 @@ def incremental_star_refresh(spark: SparkSession, folder: str, runs: int = 4) ->
     m = _model(spark, folder)
     state = jobs.default_output_root(spark, "incremental")
     raw = m.raw.order_lines
-    seconds = raw.select(F.unix_micros(F.col("ingested_at").cast("timestamp")).alias("us"))
-    bounds = seconds.approxQuantile("us", [i / runs for i in range(1, runs)], 0.001)
-    uptos = [_from_epoch_micros(b) for b in bounds] + [None]
+    shares = [i / runs for i in range(1, runs)]
+    bounds = raw.agg(F.percentile_approx("ingested_at", shares, 1000).alias("b")).first()["b"] if shares else []
+    uptos = list(bounds) + [None]
     for upto in uptos:
         incremental.refresh_star(spark, raw, m.products, m.customers, state, upto)
     return incremental.read_fact_orders(spark, state).select(
@@ -505,9 +504,6 @@ def incremental_star_refresh(spark: SparkSession, folder: str, runs: int = 4) ->
     )
 
 
-def _from_epoch_micros(micros: float) -> dt.datetime:
-    return dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=int(micros))
-
 
 def quarantined_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Raw order lines set aside because their order time is unreadable, with the reason."""

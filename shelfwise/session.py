@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall clock (timestamps are zone-less),
@@ -60,7 +62,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure reliable checkpoints have a folder; return it.
 
     The folder comes from the session setting ``spark.checkpoint.dir``, which a
-    cluster points at shared storage so checkpoints survive executor loss.
+    cluster points at shared storage so checkpoints survive executor loss. In
+    local mode (one machine) an unset folder is replaced by a new local one; on
+    a cluster an unset folder is an error, since a machine-local folder would
+    not survive the loss of that machine.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -70,9 +75,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder so "
-            "checkpointed tables survive executor loss"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder so "
+                "checkpointed tables survive executor loss"
+            )
+        configured = tempfile.mkdtemp(prefix="shelfwise-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", configured)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

@@ -267,9 +267,10 @@ def product_pareto(items: DataFrame, dim_prod: DataFrame) -> DataFrame:
     """Per-SKU revenue, margin against target, running revenue/profit shares and ABC class."""
     sales = lookup_join(
         sku_sales(items),
-        dim_prod.select("product_key", "product_id", "product_name", "category", "subcategory", "standard_margin_rate"),
+        dim_prod,
         "product_key",
         how="inner",
+        columns=["product_key", "product_id", "product_name", "category", "subcategory", "standard_margin_rate"],
     )
     total_rev = _total(sales, "net_revenue")
     total_profit = _total(sales, "realized_gross_profit")
@@ -326,9 +327,10 @@ def pareto_curve(items: DataFrame, dim_prod: DataFrame, cut: float = 80.0) -> Da
     """SKU rank share against cumulative revenue share, marking the first SKU at the cut."""
     sales = lookup_join(
         sku_sales(items).select("product_key", F.col("net_revenue").alias("sku_net_revenue")),
-        dim_prod.select("product_key", "product_id", "category"),
+        dim_prod,
         "product_key",
         how="inner",
+        columns=["product_key", "product_id", "category"],
     ).withColumn("_one", F.lit(1))
     total = _total(sales, "sku_net_revenue")
     n = sales.count()
@@ -480,7 +482,7 @@ def discount_bands(items: DataFrame) -> DataFrame:
 
 def orders_with_calendar(orders: DataFrame, dim_dt: DataFrame, columns: list[str]) -> DataFrame:
     """Attach calendar attributes to orders by date_key (the calendar is broadcast)."""
-    return lookup_join(orders, dim_dt.select("date_key", *columns), "date_key", how="inner")
+    return lookup_join(orders, dim_dt, "date_key", how="inner", columns=["date_key", *columns])
 
 
 def monthly_trend(orders: DataFrame, dim_dt: DataFrame) -> DataFrame:
@@ -526,7 +528,9 @@ def channel_revenue_share(lines: DataFrame) -> DataFrame:
 
 def category_margin(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Completed revenue, realized margin and margin % per product category."""
-    joined = lookup_join(lines.filter(completed()), products.select("product_id", "category"), "product_id", how="inner")
+    joined = lookup_join(
+        lines.filter(completed()), products, "product_id", how="inner", columns=["product_id", "category"]
+    )
     per = joined.groupBy("category").agg(
         money(F.sum("net_revenue")).alias("net_revenue"),
         money(F.sum("realized_gross_margin")).alias("gross_margin"),

@@ -31,7 +31,7 @@ def approx_order_value_quantiles(
 ) -> DataFrame:
     """Approximate quartiles and 90th percentile of Completed order value per channel."""
     done = orders.filter(F.col("order_status") == "Completed")
-    joined = lookup_join(done, dim_chan.select("channel_key", "channel_name"), "channel_key")
+    joined = lookup_join(done, dim_chan, "channel_key", columns=["channel_key", "channel_name"])
     qs = F.percentile_approx(F.col("net_amount").cast("double"), [0.25, 0.5, 0.75, 0.9], accuracy)
     agg = joined.groupBy("channel_name").agg(F.count(F.lit(1)).alias("orders"), qs.alias("_q"))
     return agg.select(

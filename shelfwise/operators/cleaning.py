@@ -218,8 +218,9 @@ def split_order_lines(raw: DataFrame, products: DataFrame) -> CleanedLines:
         F.lit("unreadable order_timestamp")
     )
     quarantine = deduped.filter(~readable).withColumn("quarantine_reason", reason)
-    costs = products.select("product_id", "unit_cost")
-    good = lookup_join(parse_lines(deduped.filter(readable)), costs, "product_id")
+    good = lookup_join(
+        parse_lines(deduped.filter(readable)), products, "product_id", columns=["product_id", "unit_cost"]
+    )
     clean = line_financials(good).select(*CLEAN_LINE_COLUMNS)
     return CleanedLines(clean=clean, quarantine=quarantine)
 
@@ -251,9 +252,8 @@ def analytical_mart(lines: DataFrame, customers: DataFrame, products: DataFrame)
     the partition of a very large account); the catalogue is a bounded lookup.
     """
     cust = customers.select("customer_id", *MART_CUSTOMER_COLUMNS)
-    prod = products.select("product_id", *MART_PRODUCT_COLUMNS)
     mart = lines.join(cust, "customer_id", "inner")
-    mart = lookup_join(mart, prod, "product_id", how="inner")
+    mart = lookup_join(mart, products, "product_id", how="inner", columns=["product_id", *MART_PRODUCT_COLUMNS])
     # acquisition_date is a midnight, so whole days down equal the date difference.
     tenure = F.datediff(F.col("order_date"), F.col("acquisition_date"))
     return mart.select(

@@ -207,7 +207,7 @@ def customer_preferences(lines: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> Data
 
 def category_breadth(lines: DataFrame, products: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Distinct clean categories per customer over history lines (0 when all SKUs are unknown)."""
-    hist = lookup_join(history(lines, cutoff), products.select("product_id", "category"), "product_id")
+    hist = lookup_join(history(lines, cutoff), products, "product_id", columns=["product_id", "category"])
     return hist.groupBy("customer_id").agg(F.count_distinct("category").cast("int").alias("distinct_categories"))
 
 

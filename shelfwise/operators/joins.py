@@ -22,17 +22,22 @@ def bounded(df: DataFrame) -> DataFrame:
     return df
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only after checking the table has at most ``max_rows`` rows.
+def is_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """True when the table has at most ``max_rows`` rows (checked once per DataFrame).
 
-    The check reads at most ``max_rows + 1`` rows; larger tables are returned
-    unhinted and joined by shuffle. Tables marked ``bounded`` skip the check.
+    The check reads at most ``max_rows + 1`` rows. Tables marked ``bounded``
+    skip it.
     """
     small = _CHECKED.get(df)
     if small is None:
         small = df.limit(max_rows + 1).count() <= max_rows
         _CHECKED[df] = small
-    return F.broadcast(df) if small else df
+    return small
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Hint a broadcast only after checking the table's size; larger tables shuffle."""
+    return F.broadcast(df) if is_small(df, max_rows) else df
 
 
 def lookup_join(
@@ -41,6 +46,12 @@ def lookup_join(
     on,
     how: str = "left",
     max_rows: int = MAX_BROADCAST_ROWS,
+    columns: list | None = None,
 ) -> DataFrame:
-    """Join a (usually small) lookup table, broadcasting it when its size allows."""
-    return df.join(broadcast_if_small(lookup, max_rows), on, how)
+    """Join a (usually small) lookup table, broadcasting it when its size allows.
+
+    ``columns`` projects the lookup after its size check, so repeated lookups
+    into one table share one check.
+    """
+    side = lookup.select(*columns) if columns else lookup
+    return df.join(F.broadcast(side) if is_small(lookup, max_rows) else side, on, how)

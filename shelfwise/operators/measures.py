@@ -46,7 +46,7 @@ def order_measures(orders: DataFrame, dim_dt: DataFrame, dim_chan: DataFrame, by
     by = by or ["year_month", "channel_name"]
     cal_cols = [c for c in by if c in dim_dt.columns]
     joined = orders_with_calendar(orders, dim_dt, cal_cols)
-    joined = lookup_join(joined, dim_chan.select("channel_key", "channel_name"), "channel_key")
+    joined = lookup_join(joined, dim_chan, "channel_key", columns=["channel_key", "channel_name"])
     agg = joined.groupBy(*by).agg(
         F.count_distinct("order_id").alias("total_orders"),
         F.count_distinct(F.when(completed(), F.col("order_id"))).alias("completed_orders"),
@@ -195,9 +195,9 @@ def revenue_decomposition(
 ) -> DataFrame:
     """Completed revenue drilled category -> region -> channel, with a subtotal at each level."""
     done = items.filter(completed())
-    done = lookup_join(done, dim_prod.select("product_key", "category"), "product_key")
+    done = lookup_join(done, dim_prod, "product_key", columns=["product_key", "category"])
     done = done.join(dim_cust.select("customer_key", "region"), "customer_key", "left")
-    done = lookup_join(done, dim_chan.select("channel_key", "channel_name"), "channel_key")
+    done = lookup_join(done, dim_chan, "channel_key", columns=["channel_key", "channel_name"])
     rolled = done.rollup("category", "region", "channel_name").agg(
         money(F.sum("net_revenue")).alias("net_revenue"), F.grouping_id().alias("_gid")
     )
@@ -209,7 +209,7 @@ def revenue_decomposition(
 
 def category_discount_profile(items: DataFrame, dim_prod: DataFrame) -> DataFrame:
     """Effective discount, realized margin and order count per product category."""
-    joined = lookup_join(items, dim_prod.select("product_key", "category"), "product_key", how="inner")
+    joined = lookup_join(items, dim_prod, "product_key", how="inner", columns=["product_key", "category"])
     agg = joined.groupBy("category").agg(
         F.sum("discount_amount").alias("_disc"),
         F.sum("gross_revenue").alias("_gross"),
@@ -235,9 +235,10 @@ def margin_leakage(items: DataFrame, dim_prod: DataFrame, points: float = 5.0) -
     )
     joined = lookup_join(
         per_sku,
-        dim_prod.select("product_key", "product_id", "product_name", "category", "standard_margin_rate"),
+        dim_prod,
         "product_key",
         how="inner",
+        columns=["product_key", "product_id", "product_name", "category", "standard_margin_rate"],
     )
     target = (F.col("standard_margin_rate") * 100).cast("double")
     realized = F.lit(100.0) * ratio("_gp", "_net")

@@ -174,9 +174,7 @@ def fact_orders(
     """
     orders = order_rollup(lines)
     orders = orders.join(customer_keys(dim_cust), "customer_id", "left")
-    orders = lookup_join(
-        orders, dim_chan.select(F.col("channel_name").alias("channel"), "channel_key"), "channel"
-    )
+    orders = lookup_join(orders, dim_chan, "channel", columns=[F.col("channel_name").alias("channel"), "channel_key"])
     orders = orders.withColumn("date_key", date_key("order_date"))
     if with_order_key:
         orders = surrogate_keys(orders, ["order_id"], "order_key")
@@ -237,10 +235,8 @@ def fact_order_items(
     ``keep`` names extra clean-line columns to carry after the fact columns.
     """
     items = lines.join(customer_keys(dim_cust), "customer_id", "left")
-    items = lookup_join(items, dim_prod.select("product_id", "product_key"), "product_id")
-    items = lookup_join(
-        items, dim_chan.select(F.col("channel_name").alias("channel"), "channel_key"), "channel"
-    )
+    items = lookup_join(items, dim_prod, "product_id", columns=["product_id", "product_key"])
+    items = lookup_join(items, dim_chan, "channel", columns=[F.col("channel_name").alias("channel"), "channel_key"])
     if orders is not None:
         items = items.join(orders.select("order_id", "order_key"), "order_id", "left")
     else:

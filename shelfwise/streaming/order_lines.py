@@ -70,7 +70,7 @@ def clean_stream(raw_stream: DataFrame, products: DataFrame) -> DataFrame:
     """Deduplicated, readable lines cleaned as in the batch job (stream-static cost lookup)."""
     lines = deduplicated(raw_stream)
     readable = lines.filter(parse_order_timestamp("order_timestamp").isNotNull())
-    costed = lookup_join(parse_lines(readable), products.select("product_id", "unit_cost"), "product_id")
+    costed = lookup_join(parse_lines(readable), products, "product_id", columns=["product_id", "unit_cost"])
     return line_financials(costed)
 
 
@@ -131,7 +131,7 @@ def start_clean_order_lines(
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         good = batch.filter(F.col("_sw_ts").isNotNull()).drop("_sw_ts")
-        costed = lookup_join(parse_lines(good), products.select("product_id", "unit_cost"), "product_id")
+        costed = lookup_join(parse_lines(good), products, "product_id", columns=["product_id", "unit_cost"])
         clean_out(line_financials(costed).select(*STREAM_LINE_COLUMNS), batch_id)
         bad = batch.filter(F.col("_sw_ts").isNull()).drop("_sw_ts")
         reason = F.when(F.col("order_timestamp").isNull(), F.lit("missing order_timestamp")).otherwise(

@@ -80,6 +80,7 @@ def exact_duplicates(
     suspects = tested.where("suspect").select("doc_id", "chars", "digest")
     best = F.min(F.struct((-F.col("chars")).alias("less"), F.col("doc_id").isNull().alias("no_id"), "doc_id"))
     groups = suspects.groupBy("digest").agg(best.alias("best"), F.count(F.lit(1)).alias("group_size"))
+    groups = stored(groups, "groups")  # as a plain table, so that the join can split a large group
     grouped = suspects.join(groups, "digest").select(
         "doc_id", F.col("best.doc_id").alias("keep_id"), "group_size", "digest"
     )

@@ -99,8 +99,9 @@ def write_archives(
         pages.select("page_id", F.unhex(F.sha1(html)).alias("digest"), F.octet_length(html).alias("size")), "payloads"
     ).where(F.col("size") >= revisit_bytes)
     first = narrow.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n"))
+    first = stored(first.where("n > 1"), "first-pages")  # as a plain table, so that the join can split a large group
     revisits = (
-        narrow.join(first.where("n > 1"), "digest")
+        narrow.join(first, "digest")
         .where("page_id <> refers_to")
         .select(F.col("page_id").alias("revisit_id"), "refers_to")
         .distinct()

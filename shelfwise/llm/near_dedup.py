@@ -189,54 +189,77 @@ def _verify(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return stored(map_batches(pairs.select("a", "b", "text_a", "text_b"), verify, "a long, b long"), "linked")
 
 
+def _groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
+    """Runs of rows that agree in the first ``keys`` integer columns."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        key = np.stack([batch.column(i).to_numpy() for i in range(keys)])
+        cuts = [0, *(np.flatnonzero((key[:, 1:] != key[:, :-1]).any(axis=0)) + 1), batch.num_rows]
+        for start, end in zip(cuts, cuts[1:]):
+            part = batch.slice(start, end - start)
+            if held and part.num_rows and any(part.column(i)[0] != held[0].column(i)[0] for i in range(keys)):
+                yield pa.Table.from_batches(held)
+                held = []
+            held += [part] if part.num_rows else []
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def links_across(ids: np.ndarray, component: np.ndarray, marks: np.ndarray, texts: list) -> list[tuple[int, int]]:
+    """One confirmed link for every document and foreign component that have any.
+
+    Each document outside the largest component meets the later ones of other
+    components. Pairs that the signatures leave plausible are checked in full.
+    """
+    names, place, sizes = np.unique(component, return_inverse=True, return_counts=True)
+    order = np.argsort(place == sizes.argmax(), kind="stable")
+    sets: dict[int, np.ndarray] = {}
+
+    def shingled(row: int) -> np.ndarray:
+        if row not in sets:
+            sets[row] = shingles(texts[row].as_py())
+        return sets[row]
+
+    found = []
+    for i, row in enumerate(order[: len(order) - int(sizes.max())]):
+        later = order[i + 1 :]
+        later = later[place[later] != place[row]]
+        near = later[plausible(np.broadcast_to(marks[row], (len(later), HASHES)), marks[later])]
+        if not len(near):
+            continue
+        own, others = shingled(row), [shingled(j) for j in near]
+        joined, size = np.concatenate(others), np.array([len(x) for x in others])
+        at = np.minimum(np.searchsorted(own, joined), len(own) - 1)
+        both = np.add.reduceat((own[at] == joined).astype(np.int64), np.cumsum(size) - size)
+        linked = near[100 * both >= PERCENT * (len(own) + size - both)]
+        _, first = np.unique(place[linked], return_index=True)
+        found += [(int(ids[row]), int(ids[j])) for j in linked[first]]
+    return found
+
+
 def _across(members: DataFrame) -> DataFrame:
-    """Plausible pairs between components that share a bucket, in blocks of bounded size.
+    """Confirmed links between components that share a bucket, in blocks of bounded size.
 
-    ``members``: ``band``, ``doc_id``, ``component``, ``signature`` and ``parts``, the number of
-    blocks that the bucket is cut into. Every two blocks meet in one group.
+    ``members``: ``band``, ``doc_id``, ``component``, ``signature``, ``text`` and ``parts``, the
+    number of blocks that the bucket is cut into. Every two blocks meet in one
+    group. Pairs never leave the task, only links do.
     """
     part = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
     spread = members.withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     spread = spread.select(
         "band", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
-        "doc_id", "component", "signature",
+        "doc_id", "component", "signature", "text",
     )
 
-    def pairs_of(ids: np.ndarray, component: np.ndarray, marks: np.ndarray) -> Iterator[np.ndarray]:
-        names, sizes = np.unique(component, return_counts=True)
-        main = names[sizes.argmax()]
-        order = np.argsort(component == main, kind="stable")
-        ids, component, marks = ids[order], component[order], marks[order]
-        for i in range(len(ids) - int(sizes.max())):  # each row outside the largest component meets the later ones
-            later = np.flatnonzero(component[i + 1 :] != component[i]) + i + 1
-            near = later[plausible(np.broadcast_to(marks[i], (len(later), HASHES)), marks[later])]
-            if len(near):
-                yield np.stack([np.minimum(ids[i], ids[near]), np.maximum(ids[i], ids[near])])
-
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def groups() -> Iterator[pa.Table]:
-            held: list[pa.RecordBatch] = []
-            for batch in batches:
-                keys = np.stack([batch.column(i).to_numpy() for i in range(3)])
-                cuts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1), batch.num_rows]
-                for start, end in zip(cuts, cuts[1:]):
-                    part = batch.slice(start, end - start)
-                    if held and part.num_rows and any(part.column(i)[0] != held[0].column(i)[0] for i in range(3)):
-                        yield pa.Table.from_batches(held)
-                        held = []
-                    held += [part] if part.num_rows else []
-            if held:
-                yield pa.Table.from_batches(held)
-
-        for group in groups():
+        for group in _groups(batches, 3):
             ids, component = group.column(3).to_numpy(), group.column(4).to_numpy()
-            found = list(pairs_of(ids, component, _matrix(group.column(5))))
+            found = links_across(ids, component, _matrix(group.column(5)), group.column(6))
             if found:
-                a, b = np.concatenate(found, axis=1)
-                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found)], ["a", "b"])
 
     dealt = spread.repartition("band", "low", "high").sortWithinPartitions("band", "low", "high")
-    return map_batches(dealt, compare, "a long, b long").distinct()
+    return stored(map_batches(dealt, compare, "a long, b long"), "linked")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -276,10 +299,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     open_buckets = stored(open_buckets.where("low < high").select(F.col("band").alias("open")), "open")
     left = labelled.where("doc_id <> pivot and n > 2").join(open_buckets, F.col("band") == F.col("open"), "left_semi")
     signature = chosen.select(F.col("doc_id").alias("id"), "signature")
-    left = left.join(signature, F.col("doc_id") == F.col("id")).withColumn(
-        "parts", F.expr(f"cast(n div {BLOCK_ROWS} + 1 as int)")
-    )
-    links = links.unionByName(_verify(_across(left), docs))
+    text = docs.select(F.col("doc_id").cast("long").alias("text_id"), text_bytes().alias("text"))
+    left = left.join(signature, F.col("doc_id") == F.col("id")).join(text, F.col("doc_id") == F.col("text_id"))
+    links = links.unionByName(_across(left.withColumn("parts", F.expr(f"cast(n div {BLOCK_ROWS} + 1 as int)"))))
     labels = connected_components(links)
 
     grouped = sets.join(labels, F.col("first_id") == F.col("node"), "left").select(

@@ -34,15 +34,36 @@ THRESHOLD = 0.7
 _FOLD = bytes(ord(chr(b).lower()) if b < 128 and chr(b).isalnum() else b if b >= 128 else 32 for b in range(256))
 
 
-def gram_slots(text: bytes) -> np.ndarray:
-    """Slots of all byte 5-grams of the folded text, one blank between words."""
+def gram_hashes(text: bytes) -> np.ndarray:
+    """32-bit hashes of the byte 5-grams of the folded text that lie in one word, blanks at its ends included."""
     line = np.frombuffer(b" ".join([b"", *text.translate(_FOLD).split(), b""]), np.uint8).astype(np.uint32)
     if len(line) < 5:
         return np.zeros(0, np.uint32)
     h = line[:-4]
     for i in range(1, 5):
         h = h * np.uint32(0x01000193) + line[i : len(line) - 4 + i]
-    return (h ^ (h >> np.uint32(15))) * np.uint32(0x9E3779B1) >> np.uint32(32 - SLOT_BITS)
+    h = h[(line[1:-3] != 32) & (line[2:-2] != 32) & (line[3:-1] != 32)]
+    return (h ^ (h >> np.uint32(15))) * np.uint32(0x9E3779B1)
+
+
+_SHIFT = np.uint32(32 - SLOT_BITS)
+
+
+class Vocabulary:
+    """The compared grams, at most one per slot, found by slot and confirmed by full hash."""
+
+    def __init__(self, grams: np.ndarray):
+        self.grams = np.asarray(grams, np.uint32)
+        self.lookup = np.full(SLOTS, -1, np.int16)
+        self.lookup[self.grams >> _SHIFT] = np.arange(len(self.grams))
+
+    def terms(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of the compared grams in a text, and how often each occurs."""
+        h = gram_hashes(text)
+        term = self.lookup[h >> _SHIFT]
+        known = term >= 0
+        term, h = term[known], h[known]
+        return np.unique(term[self.grams[term] == h], return_counts=True)
 
 
 class NearestExamples:
@@ -94,23 +115,18 @@ class NearestExamples:
 class ToxicityModel:
     """Compared grams with their weights, the index of examples and the calibration."""
 
-    def __init__(self, slots, idf, examples, prior: float, k: int = NEIGHBOURS):
+    def __init__(self, vocabulary: Vocabulary, idf, examples, prior: float, k: int = NEIGHBOURS):
         """examples: (doc_id, toxic, weight of its class, terms, counts)."""
-        self.lookup = np.full(SLOTS, -1, np.int16)
-        self.lookup[slots] = np.arange(len(slots))
+        self.vocabulary = vocabulary
         self.idf, self.prior, self.k = idf, prior, k
         self.ids = [e[0] for e in examples]
         self.toxic = np.array([e[1] for e in examples], float)
         self.class_weight = np.array([e[2] for e in examples], float)
         vectors = [self.vector(e[3], e[4]) for e in examples]
-        self.index = NearestExamples(vectors, max(len(slots), 1))
+        self.index = NearestExamples(vectors, max(len(vocabulary.grams), 1))
         votes = np.array([self.vote(*v, without=i)[0] for i, v in enumerate(vectors)])
         self.curve = fit_curve(votes, self.toxic, self.class_weight)
 
-    def terms(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        found = self.lookup[gram_slots(text)]
-        return np.unique(found[found >= 0], return_counts=True)
-
     def vector(self, terms: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         terms = np.asarray(terms, np.int64)
         weights = (1 + np.log(np.maximum(counts, 1))) * self.idf[terms]
@@ -126,7 +142,7 @@ class ToxicityModel:
 
     def score(self, text: bytes) -> tuple[float, list[dict]]:
         """Probability of label 1 and the five nearest examples behind it."""
-        vote, found, cosine = self.vote(*self.vector(*self.terms(text)))
+        vote, found, cosine = self.vote(*self.vector(*self.vocabulary.terms(text)))
         near = [{"doc_id": self.ids[i], "toxic": int(self.toxic[i]), "cosine": float(c)} for i, c in zip(found[:5], cosine)]
         return float(1 / (1 + np.exp(-np.polyval(self.curve, _logit(vote))))), near
 
@@ -154,7 +170,7 @@ def _slot_counts(sample: DataFrame) -> DataFrame:
         seen = np.zeros((2, SLOTS), np.int32)
         for batch in batches:
             for toxic, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                seen[toxic, np.unique(gram_slots(text))] += 1
+                seen[toxic, np.unique(gram_hashes(text) >> _SHIFT)] += 1
         slots = np.flatnonzero(seen.any(axis=0))
         yield pa.RecordBatch.from_arrays(
             [pa.array(slots.astype(np.int32)), pa.array(seen[1, slots]), pa.array(seen[0, slots])], ["slot", "bad", "good"]
@@ -164,23 +180,38 @@ def _slot_counts(sample: DataFrame) -> DataFrame:
     return counted.groupBy("slot").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
 
 
-def _document_frequencies(docs: DataFrame, slots: np.ndarray) -> tuple[np.ndarray, int]:
-    """Documents that hold each chosen gram, and all documents."""
-    lookup = np.full(SLOTS, -1, np.int16)
-    lookup[slots] = np.arange(len(slots))
-    sent = docs.sparkSession.sparkContext.broadcast(lookup)
+def _choose_grams(sample: DataFrame, slots: np.ndarray) -> Vocabulary:
+    """The commonest sampled gram of each chosen slot."""
+    chosen = np.zeros(SLOTS, bool)
+    chosen[slots] = True
+    sent = sample.sparkSession.sparkContext.broadcast(chosen)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.unique(h[sent.value[h >> _SHIFT]]) for h in map(gram_hashes, batch.column(0).to_pylist())]
+            grams, n = np.unique(np.concatenate([*found, np.zeros(0, np.uint32)]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(grams.astype(np.int64)), pa.array(n, pa.int64())], ["gram", "n"])
+
+    counted = map_batches(sample.select("text"), count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    slot = F.shiftright("gram", 32 - SLOT_BITS)
+    best = counted.groupBy(slot.alias("slot")).agg(F.max(F.struct("n", "gram")).alias("best"))
+    return Vocabulary(np.array(sorted(r[0] for r in best.select("best.gram").collect()), np.uint32))
+
+
+def _document_frequencies(docs: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray, int]:
+    """Documents that hold each compared gram, and all documents."""
+    sent, size = docs.sparkSession.sparkContext.broadcast(vocabulary), len(vocabulary.grams)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(len(slots) + 1, np.int64)
+        seen = np.zeros(size + 1, np.int64)
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                found = sent.value[gram_slots(text)]
-                seen[np.unique(found[found >= 0])] += 1
+                seen[sent.value.terms(text)[0]] += 1
                 seen[-1] += 1
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(seen), dtype=np.int32)), pa.array(seen)], ["term", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(size + 1, dtype=np.int32)), pa.array(seen)], ["term", "n"])
 
     counted = map_batches(docs.select(text_bytes().alias("text")), count, "term int, n long")
-    df = np.zeros(len(slots) + 1, np.int64)
+    df = np.zeros(size + 1, np.int64)
     for term, n in counted.groupBy("term").agg(F.sum("n")).collect():
         df[term] = n
     return df[:-1], int(df[-1])
@@ -213,17 +244,15 @@ def train_toxicity_model(
     chi = (rate_bad - rate_good) ** 2 / (spread * (1 - spread) + 1e-9) * (bad * good / max(bad + good, 1))
     telling = _slot_counts(sample).where("bad + good >= 5").select("slot", chi.alias("chi")).where("chi > 25")
     slots = np.array([r[0] for r in telling.orderBy(F.desc("chi"), "slot").limit(max_grams).collect()], np.int64)
-    df, total = _document_frequencies(docs, slots)
-    lookup = np.full(SLOTS, -1, np.int16)
-    lookup[slots] = np.arange(len(slots))
-    sent = docs.sparkSession.sparkContext.broadcast(lookup)
+    vocabulary = _choose_grams(sample, slots)
+    df, total = _document_frequencies(docs, vocabulary)
+    sent = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for text in batch.column(2).to_pylist():
-                found = sent.value[gram_slots(text)]
-                terms, counts = np.unique(found[found >= 0], return_counts=True)
+                terms, counts = sent.value.terms(text)
                 rows.append((terms.tolist(), counts.tolist()))
             both = [pa.array([r[i] for r in rows], pa.list_(pa.int32())) for i in (0, 1)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], *both], ["doc_id", "toxic", "terms", "counts"])
@@ -234,7 +263,7 @@ def train_toxicity_model(
     scale = max(min(weight.values()), 1e-9)
     examples = [(r[0], r[1], weight[r[1]] / scale, np.array(r[2], np.int64), np.array(r[3])) for r in sorted(found)]
     prior = sizes.get(1, 0) / max(sum(sizes.values()), 1)
-    return ToxicityModel(slots, np.log((1 + total) / (1 + df)) + 1, examples, prior, k)
+    return ToxicityModel(vocabulary, np.log((1 + total) / (1 + df)) + 1, examples, prior, k)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:

@@ -13,7 +13,7 @@ from array import array
 
 import regex
 
-MAX_WORDS = 250_000  # words remembered per worker, some 50 MB
+MAX_WORDS = 500_000  # words remembered per worker, some 100 MB
 _LONGEST = 64  # longer runs without a blank are not remembered
 _PLAIN = regex.compile(r"[!-~\t\n\rÀ-ÖØ-öø-ÿ]+")
 

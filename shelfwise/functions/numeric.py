@@ -32,6 +32,16 @@ def round_half_away(c, scale: int = 2) -> Column:
     return F.signum(x) * F.floor(F.abs(x) * factor + F.lit(0.5)) / F.lit(factor) + F.lit(0.0)
 
 
+def rounded_ratio(num, den, scale: int = 2, factor: int = 1) -> Column:
+    """``factor x num / den`` of counts or money, rounded half away from zero as a double.
+
+    The division is done in decimals, so exact ties round as they are written
+    (23 of 4,000 is 0.575 %, which gives 0.58). NULL on a zero or NULL denominator.
+    """
+    exact = DecimalType(20, 2)
+    return F.round(F.try_divide(_col(num).cast(exact) * F.lit(factor), _col(den).cast(exact)), scale).cast("double")
+
+
 def ratio(num, den) -> Column:
     """``num / den`` as a double, NULL when the denominator is zero or NULL."""
     return F.try_divide(_col(num).cast("double"), _col(den).cast("double"))
@@ -44,5 +54,6 @@ def ratio_or_zero(num, den) -> Column:
 
 def pct(num, den, scale: int | None = 2) -> Column:
     """100 x num / den, rounded half away from zero (unrounded when scale is None)."""
-    value = F.try_divide(F.lit(100.0) * _col(num).cast("double"), _col(den).cast("double"))
-    return value if scale is None else round_half_away(value, scale)
+    if scale is not None:
+        return rounded_ratio(num, den, scale, factor=100)
+    return F.try_divide(F.lit(100.0) * _col(num).cast("double"), _col(den).cast("double"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.numeric import MONEY, money, pct, ratio, round_half_away
+from shelfwise.functions.numeric import MONEY, money, pct, ratio, round_half_away, rounded_ratio
 from shelfwise.operators.joins import lookup_join
 from shelfwise.operators.ordering import global_row_number, global_running_sum, ntile_from_row_number
 
@@ -53,8 +53,8 @@ def executive_kpis(orders: DataFrame) -> DataFrame:
         _completed_sum("cogs_amount").alias("cogs"),
         _completed_sum("gross_margin").alias("gross_profit"),
         F.sum("item_count").cast("long").alias("total_units_ordered"),
-        F.avg(F.when(completed(), F.col("net_amount"))).alias("_aov"),
-        F.avg(F.when(completed(), F.col("delivery_days"))).alias("_delivery"),
+        F.sum(F.when(completed(), F.col("delivery_days"))).alias("_delivery"),
+        F.count(F.when(completed(), F.col("delivery_days"))).alias("_delivered"),
     )
     # One row per year: a plain window over a table bounded by the calendar.
     by_year = Window.orderBy("calendar_year")
@@ -74,11 +74,11 @@ def executive_kpis(orders: DataFrame) -> DataFrame:
         "gross_profit",
         "total_units_ordered",
         pct("gross_profit", "net_revenue").alias("gross_margin_pct"),
-        F.round("_aov", 2).cast("double").alias("aov"),
-        round_half_away(ratio("net_revenue", "active_purchasers")).alias("arpu"),
+        rounded_ratio("net_revenue", "completed_orders").alias("aov"),
+        rounded_ratio("net_revenue", "active_purchasers").alias("arpu"),
         pct("returned_orders", "total_orders_placed").alias("return_rate_pct"),
         pct("cancelled_orders", "total_orders_placed").alias("cancellation_rate_pct"),
-        round_half_away("_delivery", 1).alias("avg_delivery_days"),
+        rounded_ratio("_delivery", "_delivered", 1).alias("avg_delivery_days"),
         pct(F.col("net_revenue") - prev_rev, prev_rev).alias("yoy_net_revenue_growth_pct"),
         pct(F.col("completed_orders") - prev_orders, prev_orders).alias("yoy_order_volume_growth_pct"),
     ).orderBy("calendar_year")
@@ -130,7 +130,7 @@ def cohort_retention(orders: DataFrame, max_period: int = 12) -> DataFrame:
 def cohort_matrix(orders: DataFrame, last_cohort: str = "2025-06", max_period: int = 12) -> DataFrame:
     """Cohort x month retention matrix (1 decimal), cohorts up to ``last_cohort``; empty cells NULL."""
     retention = cohort_retention(orders, max_period).filter(F.col("cohort_month") <= last_cohort)
-    cell = round_half_away(ratio(F.col("active_customers") * 100.0, "initial_cohort_size"), 1)
+    cell = pct("active_customers", "initial_cohort_size", 1)
     wide = (
         retention.withColumn("cell", cell)
         .groupBy("cohort_month", F.col("initial_cohort_size").alias("cohort_size"))
@@ -217,9 +217,8 @@ def rfm_segments(scores: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("customer_count"),
         money(F.sum("monetary_value")).alias("total_net_revenue"),
         money(F.sum("total_gross_margin")).alias("total_gross_margin"),
-        F.avg("recency_days").alias("_recency"),
-        F.avg("frequency").alias("_orders"),
-        F.avg("monetary_value").alias("_spend"),
+        F.sum("recency_days").alias("_recency"),
+        F.sum("frequency").alias("_orders"),
     )
     everything = Window.partitionBy()  # at most nine segment rows
     return seg.select(
@@ -229,9 +228,9 @@ def rfm_segments(scores: DataFrame) -> DataFrame:
         "total_net_revenue",
         pct("total_net_revenue", F.sum("total_net_revenue").over(everything)).alias("revenue_share_pct"),
         "total_gross_margin",
-        round_half_away("_recency", 1).alias("avg_recency_days"),
-        round_half_away("_orders", 2).alias("avg_orders_per_customer"),
-        F.round("_spend", 2).cast("double").alias("avg_monetary_spend"),
+        rounded_ratio("_recency", "customer_count", 1).alias("avg_recency_days"),
+        rounded_ratio("_orders", "customer_count").alias("avg_orders_per_customer"),
+        rounded_ratio("total_net_revenue", "customer_count").alias("avg_monetary_spend"),
         pct("total_gross_margin", "total_net_revenue").alias("segment_margin_rate_pct"),
     ).orderBy(F.col("total_net_revenue").desc())
 
@@ -297,8 +296,8 @@ def product_pareto(items: DataFrame, dim_prod: DataFrame) -> DataFrame:
         realized.alias("realized_margin_pct"),
         target.alias("target_margin_pct"),
         round_half_away(realized - target, 2).alias("margin_variance_pts"),
-        round_half_away(share, 2).alias("cumulative_revenue_pct"),
-        round_half_away(ratio(F.col("_cum_profit") * 100.0, F.lit(total_profit)), 2).alias("cumulative_profit_pct"),
+        pct("_cum_rev", F.lit(total_rev)).alias("cumulative_revenue_pct"),
+        pct("_cum_profit", F.lit(total_profit)).alias("cumulative_profit_pct"),
         abc.otherwise(ABC_TAIL).alias("abc_revenue_class"),
     )
 
@@ -417,8 +416,6 @@ def channel_clv(clv: DataFrame) -> DataFrame:
         money(F.sum("total_spend")).alias("total_revenue"),
         money(F.sum("total_margin")).alias("total_gross_profit"),
         F.avg(F.col(first_col).cast("double")).alias("_first"),
-        F.avg("total_spend").alias("_rev"),
-        F.avg("total_margin").alias("_profit"),
     )
     return ch.select(
         "acquisition_channel",
@@ -430,8 +427,8 @@ def channel_clv(clv: DataFrame) -> DataFrame:
         "total_revenue",
         "total_gross_profit",
         round_half_away("_first", 2).alias("avg_first_order_value"),
-        F.round("_rev", 2).cast("double").alias("avg_clv_revenue"),
-        F.round("_profit", 2).cast("double").alias("avg_clv_profit"),
+        rounded_ratio("total_revenue", "acquired_customers").alias("avg_clv_revenue"),
+        rounded_ratio("total_gross_profit", "acquired_customers").alias("avg_clv_profit"),
         pct("total_gross_profit", "total_revenue").alias("channel_margin_rate_pct"),
     ).orderBy("acquisition_channel")
 
@@ -465,7 +462,7 @@ def discount_bands(items: DataFrame) -> DataFrame:
         _completed_sum("net_revenue").alias("realized_net_revenue"),
         _completed_sum("gross_profit").alias("realized_gross_profit"),
         F.count_if(F.col("is_returned") == 1).alias("_returns"),
-        F.avg("quantity").alias("_units"),
+        F.sum("quantity").alias("_units"),
     )
     return bands.select(
         "discount_depth_band",
@@ -476,7 +473,7 @@ def discount_bands(items: DataFrame) -> DataFrame:
         "realized_gross_profit",
         pct("realized_gross_profit", "realized_net_revenue").alias("realized_margin_pct"),
         pct("_returns", "total_line_items").alias("return_rate_pct"),
-        round_half_away("_units", 2).alias("avg_units_per_line"),
+        rounded_ratio("_units", "total_line_items").alias("avg_units_per_line"),
     ).orderBy("discount_depth_band")
 
 

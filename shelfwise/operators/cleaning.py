@@ -88,7 +88,7 @@ def clean_products(raw: DataFrame) -> DataFrame:
         "unit_cost",
         F.col("supplier_lead_time_days").cast("int").alias("supplier_lead_time_days"),
         margin.alias("standard_margin"),
-        F.round(margin / F.col("unit_price"), 4).cast(RATE).alias("standard_margin_rate"),
+        F.round(F.try_divide(margin, F.col("unit_price")), 4).try_cast(RATE).alias("standard_margin_rate"),
     )
 
 

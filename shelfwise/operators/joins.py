@@ -1,57 +1,14 @@
-"""Join helpers: lookups against tables whose size is checked before broadcasting."""
+"""Join helper for lookups of a few columns."""
 
 from __future__ import annotations
 
-import weakref
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest lookup table (rows) that is broadcast to every task. Product
-# catalogues, channel lists and calendars stay far below it.
-MAX_BROADCAST_ROWS = 2_000_000
-
-
-# Size checks already made, per DataFrame object (one check per plan object).
-_CHECKED: "weakref.WeakKeyDictionary[DataFrame, bool]" = weakref.WeakKeyDictionary()
-
-
-def bounded(df: DataFrame) -> DataFrame:
-    """Mark a table whose size is bounded by construction (channels, a calendar)."""
-    _CHECKED[df] = True
-    return df
-
-
-def is_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when the table has at most ``max_rows`` rows (checked once per DataFrame).
-
-    The check reads at most ``max_rows + 1`` rows. Tables marked ``bounded``
-    skip it.
-    """
-    small = _CHECKED.get(df)
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        _CHECKED[df] = small
-    return small
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only after checking the table's size; larger tables shuffle."""
-    return F.broadcast(df) if is_small(df, max_rows) else df
 
 
-def lookup_join(
-    df: DataFrame,
-    lookup: DataFrame,
-    on,
-    how: str = "left",
-    max_rows: int = MAX_BROADCAST_ROWS,
-    columns: list | None = None,
-) -> DataFrame:
-    """Join a (usually small) lookup table, broadcasting it when its size allows.
+def lookup_join(df: DataFrame, lookup: DataFrame, on, how: str = "left", columns: list | None = None) -> DataFrame:
+    """Join the named columns of a lookup table.
 
-    ``columns`` projects the lookup after its size check, so repeated lookups
-    into one table share one check.
+    Spark picks the join by the size of the table in bytes, and adaptive
+    execution corrects the choice at run time; nothing is counted beforehand.
     """
-    side = lookup.select(*columns) if columns else lookup
-    return df.join(F.broadcast(side) if is_small(lookup, max_rows) else side, on, how)
+    return df.join(lookup.select(*columns) if columns else lookup, on, how)

@@ -185,9 +185,7 @@ def slice_orders(
         filter_customers = True
     if filter_customers:
         out = out.join(cust.select("customer_key"), "customer_key", "left_semi")
-    return out.select(
-        "order_id", "order_key", "customer_key", "channel_key", "date_key", "order_status", "net_amount", "gross_margin"
-    )
+    return out.select(*orders.columns)
 
 
 def revenue_decomposition(

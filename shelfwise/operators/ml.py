@@ -35,9 +35,9 @@ FEATURES_VECTOR = "features"
 WEIGHT = "weight"
 PROBABILITY = "churn_probability"
 
-# Exact medians use Spark's percentile aggregate below this many rows (its
-# value->count map stays bounded); above it a distributed rank selection runs.
-EXACT_MEDIAN_AGGREGATE_ROWS = 2_000_000
+# A forest draws its samples per partition, so training rows always lie in this
+# many partitions, by customer and in order.
+FOREST_PARTITIONS = 64
 
 
 def _class_ranks(df: DataFrame, label: str, seed: int, key: str, name: str) -> tuple[DataFrame, dict]:
@@ -95,13 +95,10 @@ def stratified_folds(
 
 
 def exact_medians(df: DataFrame, cols: list[str]) -> dict[str, float | None]:
-    """Exact medians (mean of the two middle values) of several columns."""
-    n = df.count()
-    if n <= EXACT_MEDIAN_AGGREGATE_ROWS:
-        row = df.agg(*[F.median(F.col(c).cast("double")).alias(c) for c in cols]).first()
-        return {c: row[c] for c in cols}
-    # Large inputs: one distributed sort of (feature, value) pairs, then pick
-    # the middle ranks of each feature.
+    """Exact medians (mean of the two middle values) of several columns.
+
+    One distributed sort of (feature, value) pairs; the middle ranks are picked.
+    """
     stack = ", ".join(f"'{c}', CAST(`{c}` AS DOUBLE)" for c in cols)
     long = df.selectExpr(f"stack({len(cols)}, {stack}) AS (feature, value)").filter("value IS NOT NULL")
     counts = {r["feature"]: r["n"] for r in long.groupBy("feature").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -293,6 +290,7 @@ def fit_model(train: DataFrame, kind: str, seed: int = DEFAULT_SEED, **params):
         est = logistic_estimator(weighted.count())
     elif kind == "forest":
         est = forest_estimator(seed)
+        prepared = prepared.repartition(FOREST_PARTITIONS, "customer_id").sortWithinPartitions("customer_id")
     elif kind == "boosting":
         est = boosted_estimator(seed=seed, **params)
     else:

@@ -14,6 +14,7 @@ with the work spread over all tasks:
 
 from __future__ import annotations
 
+from decimal import Decimal
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -43,7 +44,7 @@ def _sorted_partitions(df: DataFrame, order_by: list, num_partitions: int | None
     return materialize(ranged)
 
 
-def _offset_lookup(totals: dict[int, int | float], num: int, zero) -> Column:
+def _offset_lookup(totals: dict[int, int | float | Decimal], num: int, zero) -> Column:
     """Literal array: element p+1 is the sum of the totals of partitions before p."""
     per_partition = [totals.get(p, zero) for p in range(num)]
     starts = [zero] + list(accumulate(per_partition))[:-1]
@@ -108,11 +109,17 @@ def global_running_sum(
 ) -> DataFrame:
     """Add running sums (including the current row) in ``order_by`` order.
 
-    ``values`` maps an output column to the column it accumulates. With
+    ``values`` maps an output column to the column it accumulates; money (decimals)
+    stays exact, so the last running sum equals the total. With
     ``group_by`` the sums restart in every group; the groups must lead
     ``order_by`` so each group is a contiguous run of the order.
     """
     group_by = group_by or []
+    kinds = dict(df.dtypes)
+
+    def amount(src: str) -> Column:
+        return F.col(src) if kinds[src].startswith("decimal") else F.col(src).cast("double")
+
     ranged = _sorted_partitions(df, order_by, num_partitions)
     tagged = ranged.withColumn("_sw_mid", F.monotonically_increasing_id()).withColumn(
         "_sw_pid", F.shiftright(F.col("_sw_mid"), _ROW_BITS).cast("int")
@@ -121,21 +128,22 @@ def global_running_sum(
         Window.unboundedPreceding, Window.currentRow
     )
     totals_rows = tagged.groupBy("_sw_pid").agg(
-        *[F.sum(F.col(src).cast("double")).alias(out) for out, src in values.items()]
+        *[F.sum(amount(src)).alias(out) for out, src in values.items()]
     ).collect()
     num = (max(r["_sw_pid"] for r in totals_rows) + 1) if totals_rows else 1
     out = tagged
     for out_name, src in values.items():
-        totals = {r["_sw_pid"]: float(r[out_name] or 0.0) for r in totals_rows}
-        starts = _offset_lookup(totals, num, 0.0)
-        running = F.sum(F.col(src).cast("double")).over(within)
+        zero = Decimal(0) if kinds[src].startswith("decimal") else 0.0
+        totals = {r["_sw_pid"]: r[out_name] or zero for r in totals_rows}
+        starts = _offset_lookup(totals, num, zero)
+        running = F.sum(amount(src)).over(within)
         out = out.withColumn(out_name, running + F.element_at(starts, F.col("_sw_pid") + 1))
     if group_by:
         # Cumulative value just before each group's first row (the id grows
         # along the global order), subtracted so the sums restart per group.
         before = out.groupBy(*group_by).agg(
             *[
-                F.min_by(F.col(o) - F.col(s).cast("double"), F.col("_sw_mid")).alias(f"_sw_before_{o}")
+                F.min_by(F.col(o) - amount(s), F.col("_sw_mid")).alias(f"_sw_before_{o}")
                 for o, s in values.items()
             ]
         )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.numeric import MONEY, money
 from shelfwise.functions.timeparse import ntz_literal
-from shelfwise.operators.joins import bounded, lookup_join
+from shelfwise.operators.joins import lookup_join
 from shelfwise.operators.ordering import global_row_number
 
 DEFAULT_CALENDAR = ("2024-01-01", "2025-12-31")
@@ -47,7 +47,7 @@ def dim_date(spark: SparkSession, start: str = DEFAULT_CALENDAR[0], end: str = D
     d = F.col("d")
     dow = (F.weekday(d) + 1).cast("int")
     month = F.month(d)
-    return bounded(days.select(
+    return days.select(
         date_key(d).alias("date_key"),
         d.alias("full_date"),
         dow.alias("day_of_week"),
@@ -60,12 +60,12 @@ def dim_date(spark: SparkSession, start: str = DEFAULT_CALENDAR[0], end: str = D
         F.date_format(d, "yyyy-MM").alias("year_month"),
         F.when(dow >= 6, 1).otherwise(0).alias("is_weekend"),
         F.when(((month == 11) & (F.dayofmonth(d) >= 15)) | (month == 12), 1).otherwise(0).alias("is_holiday_season"),
-    ))
+    )
 
 
 def dim_channel(spark: SparkSession) -> DataFrame:
     """The three canonical sales channels with their keys and platform types."""
-    return bounded(spark.createDataFrame(CHANNELS, "channel_key bigint, channel_name string, platform_type string"))
+    return spark.createDataFrame(CHANNELS, "channel_key bigint, channel_name string, platform_type string")
 
 
 def surrogate_keys(df: DataFrame, order_by: list, name: str) -> DataFrame:

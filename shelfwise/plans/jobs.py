@@ -17,6 +17,7 @@ import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import ParseException
 from pyspark.sql import functions as F
 
 from shelfwise.functions.numeric import round_half_away
@@ -108,13 +109,24 @@ def load_star_schema(
 
 
 def run_sql(spark: SparkSession, statement: str) -> DataFrame:
-    """Run a user's SELECT over the published star schema (Spark SQL dialect)."""
+    """Run a user's SELECT over the published star schema (Spark SQL dialect).
+
+    Comments are welcome. Anything that writes or changes settings is refused:
+    the statement must also be valid as a subquery, which only queries are.
+    """
     text = statement.strip().rstrip(";")
-    if not text.lower().startswith(("select", "with")):
-        raise ValueError("only SELECT statements are accepted")
+    try:
+        spark.sql(f"SELECT * FROM (\n{text}\n) LIMIT 0")
+    except ParseException as error:
+        raise ValueError("only SELECT statements are accepted") from error
     return spark.sql(text)
 
 
+def run_sql_file(spark: SparkSession, path: str) -> DataFrame:
+    """Run the SELECT in a text file that Spark can read."""
+    return run_sql(spark, spark.read.text(path, wholetext=True).first()[0])
+
+
 # ------------------------------------------------------------------ features
 
 

@@ -194,7 +194,9 @@ def rolling_revenue_90d(spark: SparkSession, folder: str, days: int = 90) -> Dat
 
 def slice_orders(spark: SparkSession, folder: str, **filters) -> DataFrame:
     m = _model(spark, folder)
-    return me.slice_orders(m.fact_orders, m.dim_channel, m.dim_customer, **filters)
+    return me.slice_orders(m.fact_orders, m.dim_channel, m.dim_customer, **filters).select(
+        "order_id", "order_key", "customer_key", "channel_key", "date_key", "order_status", "net_amount", "gross_margin"
+    )
 
 
 def revenue_decomposition(spark: SparkSession, folder: str) -> DataFrame:

@@ -105,3 +105,9 @@ def test_mart_drops_orphans_and_computes_tenure(spark):
     assert rows["O3"]["customer_tenure_days_at_order"] == -1
     assert rows["O1"]["category"] == "Home Office"
     assert mart.filter(F.col("loyalty_tier").isNull()).count() == 0
+
+
+def test_bad_prices_pass_cleaning(spark):
+    rows = [("PRD-1", "Free", "Kitchen", "Pans", "0.00", "4.00", 1.0), ("PRD-2", "Odd", "Kitchen", "Pans", "0.01", "5.00", 1.0)]
+    cleaned = cleaning.clean_products(h.products(spark, rows)).collect()
+    assert [r["standard_margin_rate"] for r in cleaned] == [None, None]

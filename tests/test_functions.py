@@ -48,3 +48,11 @@ def test_round_half_away(spark):
     assert out[3] == 0.01
     assert out[4] is None
     assert df.select(round_half_away(F.lit(12.5), 0)).first()[0] == 13.0
+
+
+def test_exact_ties_round_away_from_zero(spark):
+    from shelfwise.functions.numeric import pct, rounded_ratio
+
+    rows = spark.createDataFrame([(23, 4000), (-23, 4000), (1, 0), (1, 8)], "n long, d long")
+    got = [tuple(r) for r in rows.select(pct("n", "d"), rounded_ratio("n", "d", 2)).collect()]
+    assert got == [(0.58, 0.01), (-0.58, -0.01), (None, None), (12.5, 0.13)]

@@ -9,8 +9,8 @@ that can repeat is indexed:
    one, so a text falls into short segments.
 2. A bitmap of fixed size marks names met at least twice. Other segments are
    unique and go no further.
-3. Equal segments collapse to their first occurrence. The distinct segments of a
-   name meet in one task. They are indexed in shards; the shards' transforms are
+3. Equal segments collapse to their first occurrence, by hash and place alone. The
+   texts of names with several distinct segments then meet in one task. They are indexed in shards; the shards' transforms are
    merged by refining their interleave, one block of ``STEP`` bytes a round. After
    five rounds, rows whose common prefix reaches ``LENGTH`` bytes are neighbours, and
    all but the earliest of them repeat.
@@ -111,70 +111,163 @@ def _met(text: bytes) -> np.ndarray:
     return np.concatenate(again)
 
 
-def _repeated_names(docs: DataFrame) -> np.ndarray:
-    """Bitmap of name hashes met at least twice in the corpus."""
+def _packed(slots: np.ndarray) -> pa.RecordBatch:
+    """Ascending slots as one row per piece of the bitmap."""
     piece = 1 << PIECE_BITS
+    cuts = np.searchsorted(slots, np.arange(0, (1 << FILTER_BITS) + 1, piece))
+    low = (slots % piece).astype(np.uint32)
+    rows = [(i, low[a:b].tobytes()) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+    pieces, packed = list(zip(*rows)) or [()] * 2
+    return pa.RecordBatch.from_arrays([pa.array(pieces, pa.int32()), pa.array(packed, pa.binary())], ["piece", "slots"])
 
-    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            names = [_met(text) for text in batch.column(0).to_pylist()]
-            slot, n = np.unique(_slots(np.concatenate([*names, np.zeros(0, np.uint64)])), return_counts=True)
-            slot = np.repeat(slot, np.minimum(n, 2))
-            cuts = np.searchsorted(slot, np.arange(0, (1 << FILTER_BITS) + 1, piece))
-            low = (slot % piece).astype(np.uint32)
-            rows = [(i, low[a:b].tobytes()) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
-            pieces, packed = list(zip(*rows)) or [()] * 2
-            yield pa.RecordBatch.from_arrays([pa.array(pieces, pa.int32()), pa.array(packed, pa.binary())], ["piece", "slots"])
+
+def _bitmap(packed: DataFrame, least: int) -> np.ndarray:
+    """Bitmap of the slots that occur at least ``least`` (1 or 2) times."""
+    piece = 1 << PIECE_BITS
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, seen = None, np.zeros(piece, np.uint8)
 
         def marked() -> pa.RecordBatch:
-            bits = np.packbits(seen > 1).tobytes()
+            bits = np.packbits(seen >= least).tobytes()
             return pa.RecordBatch.from_arrays([pa.array([current], pa.int32()), pa.array([bits])], ["piece", "bits"])
 
         for batch in batches:
-            for number, packed in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for number, slots in zip(batch.column(0).to_pylist(), batch.column(1)):
                 if number != current:
                     if current is not None:
                         yield marked()
                     current, seen = number, np.zeros(piece, np.uint8)
-                slot, n = np.unique(np.frombuffer(packed.as_py(), np.uint32), return_counts=True)
+                slot, n = np.unique(np.frombuffer(slots.as_py(), np.uint32), return_counts=True)
                 seen[slot] = np.minimum(seen[slot] + n, 2)
         if current is not None:
             yield marked()
 
-    packed = map_batches(docs.select("text"), slots, "piece int, slots binary")
-    packed = packed.repartition("piece").sortWithinPartitions("piece")
+    dealt = packed.repartition("piece").sortWithinPartitions("piece")
     bitmap = np.zeros(((1 << FILTER_BITS) // piece, piece // 8), np.uint8)
-    for number, bits in map_batches(packed, combine, "piece int, bits binary").toLocalIterator():
+    for number, bits in map_batches(dealt, combine, "piece int, bits binary").collect():
         bitmap[number] = np.frombuffer(bits, np.uint8)
     return bitmap.ravel()
 
 
+def _marked(bitmap: np.ndarray, slot: np.ndarray) -> np.ndarray:
+    return (bitmap[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8)) & 1 == 1
+
+
+def _repeated_names(docs: DataFrame) -> np.ndarray:
+    """Bitmap of name hashes met at least twice in the corpus."""
+
+    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = [_met(text) for text in batch.column(0).to_pylist()]
+            slot, n = np.unique(_slots(np.concatenate([*names, np.zeros(0, np.uint64)])), return_counts=True)
+            yield _packed(np.repeat(slot, np.minimum(n, 2)))
+
+    return _bitmap(map_batches(docs.select("text"), slots, "piece int, slots binary"), 2)
+
+
+_PLACE = ["name", "content", "doc_id", "start", "windows", "inner", "copy"]
+
+
 def _candidates(docs: DataFrame) -> DataFrame:
-    """Segments that may repeat: name, key of the content, place and text."""
+    """Places of segments that may repeat, without their text.
+
+    ``content`` hashes the text, ``inner`` marks segments that may repeat within themselves,
+    and ``copy`` marks later copies within one batch, which need no further look.
+    """
     sent = docs.sparkSession.sparkContext.broadcast(_repeated_names(docs))
-    fields = [("name", pa.int64()), ("key", pa.binary()), ("doc_id", pa.int64()), ("start", pa.int64()), ("windows", pa.int64()), ("text", pa.binary())]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bitmap = sent.value
         for batch in batches:
             rows: list[tuple] = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 names, starts, sizes = segments(text)
-                slot = _slots(names)
-                keep = (bitmap[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8)) & 1 == 1
+                keep = _marked(sent.value, _slots(names))
                 for name, start, size in zip(names[keep].view(np.int64).tolist(), starts[keep].tolist(), sizes[keep].tolist()):
                     part = text[start : start + size + LENGTH - 1]
-                    rows.append((name, hashlib.blake2b(part, digest_size=16).digest(), doc_id, start, size, part))
-            columns = list(zip(*rows)) or [()] * len(fields)
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, (_, t) in zip(columns, fields)], [n for n, _ in fields])
-
-    kind = "name long, key binary, doc_id long, start long, windows long, text binary"
+                    content = int.from_bytes(hashlib.blake2b(part, digest_size=8).digest(), "little", signed=True)
+                    rows.append((name, content, doc_id, start, size, _may_repeat(part)))
+            table = np.array(rows, np.int64).reshape(-1, 6)
+            table = table[np.lexsort((table[:, 3], table[:, 2], table[:, 1], table[:, 0]))]
+            copy = np.zeros(len(table), bool)
+            copy[1:] = (table[1:, :2] == table[:-1, :2]).all(axis=1)
+            columns = [pa.array(table[:, i]) for i in range(5)] + [pa.array(table[:, 5] == 1), pa.array(copy)]
+            yield pa.RecordBatch.from_arrays(columns, _PLACE)
+
+    kind = "name long, content long, doc_id long, start long, windows long, inner boolean, copy boolean"
     return stored(map_batches(docs.select("doc_id", "text"), cut, kind), "segments")
 
 
+def _settle(found: DataFrame) -> DataFrame:
+    """Tell copies from first occurrences: ``doc_id``, ``start``, ``windows`` and ``open``.
+
+    Rows of one name stream by in order of content and place. A later row of
+    equal content is a copy. A first one stays open when its name has other
+    contents too, or when it may repeat within itself; others are dropped.
+    """
+    names = ["doc_id", "start", "windows", "open"]
+
+    def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, waiting = None, None  # last (name, content); the only first occurrence of the current name so far
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            table = np.stack([batch.column(i).to_numpy() for i in range(5)], axis=1)
+            inner = batch.column(5).to_numpy(zero_copy_only=False)
+            before = np.concatenate([[last if last is not None else ~table[0, :2]], table[:-1, :2]])
+            new_name = table[:, 0] != before[:, 0]
+            first = new_name | (table[:, 1] != before[:, 1])
+            at = np.flatnonzero(first)
+            opened = inner[at] | ~new_name[at] | np.append(~new_name[at[1:]], False)[: len(at)]
+            rows = [table[~first, 2:], table[at[opened], 2:]]
+            if len(at):
+                if waiting is not None and not new_name[at[0]]:
+                    rows.append(waiting)
+                waiting = table[at[-1:], 2:] if new_name[at[-1]] and not opened[-1] else None
+            last = table[-1, :2]
+            out = np.concatenate(rows)
+            still = np.arange(len(out)) >= len(rows[0])
+            yield pa.RecordBatch.from_arrays([*(pa.array(out[:, i]) for i in range(3)), pa.array(still)], names)
+
+    dealt = found.where("not copy").drop("copy").repartition("name")
+    dealt = dealt.sortWithinPartitions("name", "content", "doc_id", "start")
+    return stored(map_batches(dealt, stream, "doc_id long, start long, windows long, open boolean"), "settled")
+
+
+def _place_slots(doc_id: np.ndarray, start: np.ndarray) -> np.ndarray:
+    h = (doc_id.astype(np.uint64) * _MIX[0]) ^ (start.astype(np.uint64) * _MIX[1])
+    return _slots(h ^ (h >> np.uint64(32)))
+
+
+def _open_segments(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """Name, place and text of the segments at the given places.
+
+    Places are sent as a bitmap; the few others that share a bit are copies or
+    lone segments, which do not change the result.
+    """
+
+    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _packed(np.unique(_place_slots(*(c.to_numpy() for c in batch.columns))))
+
+    packed = map_batches(places.select("doc_id", "start"), slots, "piece int, slots binary")
+    sent = docs.sparkSession.sparkContext.broadcast(_bitmap(packed, 1))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows: list[tuple] = []
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                names, starts, sizes = segments(text)
+                keep = _marked(sent.value, _place_slots(np.full(len(starts), doc_id), starts))
+                for name, start, size in zip(names[keep].view(np.int64).tolist(), starts[keep].tolist(), sizes[keep].tolist()):
+                    rows.append((name, doc_id, start, text[start : start + size + LENGTH - 1]))
+            columns = list(zip(*rows)) or [()] * 4
+            types = [pa.int64()] * 3 + [pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["name", "doc_id", "start", "text"])
+
+    return stored(map_batches(docs.select("doc_id", "text"), cut, "name long, doc_id long, start long, text binary"), "open")
+
+
 def _order(key: np.ndarray) -> np.ndarray:
     """Stable sorting order; small keys carry their position, which plain sorting handles faster."""
     bits = len(key).bit_length()
@@ -323,12 +416,10 @@ def _compare_windows(distinct: DataFrame) -> DataFrame:
 def repeated_ranges(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     """Byte ranges (``doc_id``, ``start``, ``end``, overlapping) that also start earlier."""
     found = _candidates(docs)
-    first = F.min(F.struct("doc_id", "start")).alias("first")
-    distinct = found.groupBy(F.col("key").alias("content")).agg(first, F.first("name").alias("name"), F.first("text").alias("text"))
-    distinct = stored(distinct.select("content", "name", "first.*", "text"), "distinct-segments")
-    places = distinct.select("content", F.col("doc_id").alias("first_id"), F.col("start").alias("first_start"))
-    copies = found.join(places, F.col("key") == F.col("content")).where("doc_id <> first_id or start <> first_start")
+    settled = _settle(found)
+    copies = found.where("copy").select("doc_id", "start", "windows").unionByName(settled.where("not open").drop("open"))
     copies = copies.select("doc_id", "start", (F.col("start") + F.col("windows") - 1 + LENGTH).alias("end"))
+    distinct = _open_segments(docs, settled.where("open"))
     names = distinct.groupBy(F.col("name").alias("crowded")).agg(F.count(F.lit(1)).alias("n"))
     names = stored(names.where(F.col("n") > crowd).select("crowded"), "crowded")
     same = F.col("name") == F.col("crowded")

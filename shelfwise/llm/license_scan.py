@@ -24,13 +24,12 @@ WINNOW = 6
 BAND = 12
 MIN_COVERAGE = 0.7
 
-_WORD = re.compile(r"\w+")
-_FOLD = bytes(ord(chr(b).lower()) if b < 128 and chr(b).isalnum() else b if b >= 128 else 32 for b in range(256))
+_WORD = re.compile(r"[^\W_]+")
 
 
 def _gram_hashes(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the grams of the text's words joined by blanks, and the word each gram starts in."""
-    line = np.frombuffer(b" ".join(text.encode("utf-8", "replace").translate(_FOLD).split()), np.uint8)
+    line = np.frombuffer(" ".join(_WORD.findall(text)).lower().encode("utf-8", "replace"), np.uint8)
     if len(line) < GRAM:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     h = line[: len(line) - GRAM + 1].astype(np.uint64)

@@ -27,5 +27,13 @@ def test_finds_every_template_also_when_edited(spark):
         assert texts[r["doc_id"]][r["start"] : r["end"]].strip(".") == expected[r["doc_id"]][1].strip(".")
 
 
+def test_places_hold_after_marks_that_are_no_words(spark):
+    name, notice = max(TEMPLATES.items(), key=lambda item: len(item[1]))
+    text = f"{sentence(4, 200).replace(' ', ' \u2014 _ ')} {notice}"
+    (found,) = scan_licenses(frame(spark, [text])).collect()
+    assert (found["license"], found["coverage"]) == (name, 1.0)
+    assert found["start"] == len(text) - len(notice)
+
+
 def test_empty_table(spark):
     assert scan_licenses(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -2,10 +2,10 @@
 
 Each job reads its inputs from written tables and writes its outputs,
 replacing earlier output, so steps hand data on through storage and any
-step can be rerun alone. Outputs go under a folder the caller names; the
-``*_job`` wrappers used by the report registry place them under the session
-setting ``spark.shelfwise.output.dir`` or, when that is unset, under the
-session's checkpoint folder (shared storage on a cluster).
+step can be rerun alone. Outputs go under a folder the caller names. The named
+reports publish theirs as versions under the session setting
+``spark.shelfwise.output.dir`` or, when that is unset, under the session's
+checkpoint folder (shared storage on a cluster).
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
-import uuid
+from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -25,17 +25,27 @@ from shelfwise.operators import cleaning, features, ml, quality, scoring, wareho
 from shelfwise.operators.metrics import best_threshold, classification_metrics, profit_curve, ranking_metrics
 from shelfwise.operators.ordering import materialize
 from shelfwise.session import ensure_checkpoint_dir
-from shelfwise.sources.tables import read_raw, table_path, write_table
+from shelfwise.sources.tables import current_version, new_version, publish_version, read_raw, table_path, write_table
 
 STAR_TABLES = ["dim_date", "dim_channel", "dim_product", "dim_customer", "fact_orders", "fact_order_items"]
 
 
-def default_output_root(spark: SparkSession, job: str) -> str:
-    """A fresh output folder for one run of ``job`` on shared storage."""
+def output_folder(spark: SparkSession, job: str) -> str:
+    """The place on shared storage where all versions of a job's outputs lie."""
     root = spark.conf.get("spark.shelfwise.output.dir", None)
-    if not root:
-        root = os.path.join(ensure_checkpoint_dir(spark), "shelfwise-output")
-    return os.path.join(root, f"{job}-{uuid.uuid4().hex[:12]}")
+    return os.path.join(root or os.path.join(ensure_checkpoint_dir(spark), "shelfwise-output"), job)
+
+
+def publish_output(spark: SparkSession, job: str, build: Callable[[str], DataFrame]) -> tuple[DataFrame, str]:
+    """Let ``build`` write into a new version folder, then publish it; returns its result and the folder.
+
+    ``current_version(spark, output_folder(spark, job))`` finds the outputs later.
+    """
+    folder, version = output_folder(spark, job), new_version()
+    path = os.path.join(folder, version)
+    result = build(path)
+    publish_version(spark, folder, version)
+    return result, path
 
 
 # ------------------------------------------------------------------ cleaning
@@ -81,11 +91,12 @@ def load_star_schema(
 ) -> DataFrame:
     """Build the six star tables from clean tables, publish them by name, return row counts.
 
-    Tables are written under a new version folder; only after all six are
-    written do the published names (temporary views) switch to the new set.
+    Tables are written under a new version folder. Once all six are complete, one
+    commit makes them current for every session (see ``open_star_schema``).
     """
     products, customers, lines = read_clean(spark, clean_folder)
-    version = os.path.join(out_folder, "v-" + dt.datetime.now().strftime("%Y%m%d%H%M%S") + "-" + uuid.uuid4().hex[:6])
+    name_of_version = new_version()
+    version = os.path.join(out_folder, name_of_version)
     d_date = warehouse.dim_date(spark, *calendar)
     d_chan = warehouse.dim_channel(spark)
     d_prod = warehouse.dim_product(products, created_at)
@@ -102,12 +113,23 @@ def load_star_schema(
     )
     items.write.mode("overwrite").parquet(table_path(version, "fact_order_items"))
     written["fact_order_items"] = spark.read.parquet(table_path(version, "fact_order_items"))
-    for name in STAR_TABLES:
-        written[name].createOrReplaceTempView(name)
-    rows = [(name, written[name].count()) for name in STAR_TABLES]
+    publish_version(spark, out_folder, name_of_version)
+    tables = open_star_schema(spark, out_folder)
+    rows = [(name, df.count()) for name, df in tables.items()]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
+def open_star_schema(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Make the current star tables of ``folder`` known by name in this session, all of one version."""
+    version = current_version(spark, folder)
+    if version is None:
+        raise ValueError(f"no star schema has been published in {folder}")
+    tables = {name: spark.read.parquet(table_path(version, name)) for name in STAR_TABLES}
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return tables
+
+
 def run_sql(spark: SparkSession, statement: str) -> DataFrame:
     """Run a user's SELECT over the published star schema (Spark SQL dialect).
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import cleaning, warehouse
 from shelfwise.operators.ordering import materialize
-from shelfwise.sources.tables import RawTables, read_raw
+from shelfwise.sources.tables import RawTables, read_raw, table_path
 
 
 class RetailModel:
@@ -24,7 +24,7 @@ class RetailModel:
     def __init__(
         self,
         spark: SparkSession,
-        raw: RawTables,
+        raw: RawTables | None,
         calendar: tuple[str, str] = warehouse.DEFAULT_CALENDAR,
         created_at: dt.datetime | None = None,
         materialize_lines: bool = True,
@@ -39,6 +39,15 @@ class RetailModel:
     def from_folder(cls, spark: SparkSession, folder: str, fmt: str = "parquet", **kwargs) -> "RetailModel":
         return cls(spark, read_raw(spark, folder, fmt), **kwargs)
 
+    @classmethod
+    def from_clean(cls, spark: SparkSession, folder: str, **kwargs) -> "RetailModel":
+        """Start from the clean tables that the cleaning job wrote to ``folder``."""
+        model = cls(spark, None, materialize_lines=False, **kwargs)
+        model.products, model.customers, model.lines = (
+            spark.read.parquet(table_path(folder, name)) for name in ("products", "customers", "order_lines")
+        )
+        return model
+
     # clean layer
     @cached_property
     def products(self) -> DataFrame:

@@ -2,7 +2,9 @@
 
 These are the library's entry points for analysts. Each builds its whole plan
 from the three raw tables (cleaning, star schema, then the report), so its
-work grows with the data it is given.
+work grows with the data it is given. In place of ``folder`` the reports also take a
+``RetailModel``; ``RetailModel.from_clean`` starts from the clean tables that the
+cleaning job wrote, so that filters and column selection reach their files.
 """
 
 from __future__ import annotations
@@ -24,11 +26,17 @@ from shelfwise.operators.approx import approx_order_value_quantiles as _approx_q
 from shelfwise.operators.ordering import materialize
 from shelfwise.plans import incremental, jobs
 from shelfwise.plans.model import RetailModel
-from shelfwise.sources.tables import table_path, write_table
+from shelfwise.sources.tables import current_version, new_version, table_path, write_table
 
 
-def _model(spark: SparkSession, folder: str) -> RetailModel:
-    return RetailModel.from_folder(spark, folder)
+def _model(spark: SparkSession, source: str | RetailModel) -> RetailModel:
+    """The clean and star tables behind a report; its clean lines are stored once and read by every pass."""
+    return source if isinstance(source, RetailModel) else RetailModel.from_folder(spark, source)
+
+
+def _one_pass(spark: SparkSession, source: str | RetailModel) -> RetailModel:
+    """The same for reports that read the clean lines once and need no stored copy."""
+    return source if isinstance(source, RetailModel) else RetailModel.from_folder(spark, source, materialize_lines=False)
 
 
 # ------------------------------------------------------------------ cleaning
@@ -43,7 +51,7 @@ def clean_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_order_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return _model(spark, folder).lines
+    return _one_pass(spark, folder).lines
 
 
 def analytical_mart(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,7 +101,7 @@ def fact_order_items(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def executive_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    return an.executive_kpis(_model(spark, folder).orders)
+    return an.executive_kpis(_one_pass(spark, folder).orders)
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,24 +146,24 @@ def channel_clv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def discount_bands(spark: SparkSession, folder: str) -> DataFrame:
-    return an.discount_bands(_model(spark, folder).items)
+    return an.discount_bands(_one_pass(spark, folder).items)
 
 
 def monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
-    m = _model(spark, folder)
+    m = _one_pass(spark, folder)
     return an.monthly_trend(m.orders, m.dim_date)
 
 
 def headline_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    return an.headline_kpis(_model(spark, folder).lines)
+    return an.headline_kpis(_one_pass(spark, folder).lines)
 
 
 def channel_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
-    return an.channel_revenue_share(_model(spark, folder).lines)
+    return an.channel_revenue_share(_one_pass(spark, folder).lines)
 
 
 def category_margin(spark: SparkSession, folder: str) -> DataFrame:
-    m = _model(spark, folder)
+    m = _one_pass(spark, folder)
     return an.category_margin(m.lines, m.products)
 
 
@@ -163,32 +171,32 @@ def category_margin(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revenue_measures(spark: SparkSession, folder: str) -> DataFrame:
-    m = _model(spark, folder)
+    m = _one_pass(spark, folder)
     return me.revenue_measures(m.orders, m.dim_date)
 
 
 def order_measures(spark: SparkSession, folder: str) -> DataFrame:
-    m = _model(spark, folder)
+    m = _one_pass(spark, folder)
     return me.order_measures(m.orders, m.dim_date, m.dim_channel)
 
 
 def customer_measures(spark: SparkSession, folder: str) -> DataFrame:
-    m = _model(spark, folder)
+    m = _one_pass(spark, folder)
     return me.customer_measures(m.orders, m.dim_date, m.customer_lookup)
 
 
 def revenue_yoy(spark: SparkSession, folder: str) -> DataFrame:
-    m = _model(spark, folder)
+    m = _one_pass(spark, folder)
     return me.revenue_yoy(m.orders, m.dim_date)
 
 
 def revenue_mom(spark: SparkSession, folder: str) -> DataFrame:
-    m = _model(spark, folder)
+    m = _one_pass(spark, folder)
     return me.revenue_mom(m.orders, m.dim_date)
 
 
 def rolling_revenue_90d(spark: SparkSession, folder: str, days: int = 90) -> DataFrame:
-    m = _model(spark, folder)
+    m = _one_pass(spark, folder)
     return me.rolling_revenue(m.orders, m.dim_date, days)
 
 
@@ -205,7 +213,7 @@ def revenue_decomposition(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def category_discount_profile(spark: SparkSession, folder: str) -> DataFrame:
-    m = _model(spark, folder)
+    m = _one_pass(spark, folder)
     return me.category_discount_profile(m.items, m.product_lookup)
 
 
@@ -215,11 +223,11 @@ def margin_leakage(spark: SparkSession, folder: str, points: float = 5.0) -> Dat
 
 
 def approx_monthly_active_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return _approx_mac(_model(spark, folder).lines)
+    return _approx_mac(_one_pass(spark, folder).lines)
 
 
 def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    m = _model(spark, folder)
+    m = _one_pass(spark, folder)
     return _approx_q(m.orders, m.dim_channel)
 
 
@@ -232,27 +240,27 @@ def churn_features(spark: SparkSession, folder: str, cutoff: str = fe.DEFAULT_CU
 
 
 def churn_labels(spark: SparkSession, folder: str, cutoff: str = fe.DEFAULT_CUTOFF) -> DataFrame:
-    return fe.churn_labels(_model(spark, folder).lines, cutoff)
+    return fe.churn_labels(_one_pass(spark, folder).lines, cutoff)
 
 
 def customer_spend_features(spark: SparkSession, folder: str, cutoff: str = fe.DEFAULT_CUTOFF) -> DataFrame:
-    return fe.customer_spend_features(_model(spark, folder).lines, cutoff)
+    return fe.customer_spend_features(_one_pass(spark, folder).lines, cutoff)
 
 
 def customer_friction_features(spark: SparkSession, folder: str, cutoff: str = fe.DEFAULT_CUTOFF) -> DataFrame:
-    return fe.customer_friction_features(_model(spark, folder).lines, cutoff)
+    return fe.customer_friction_features(_one_pass(spark, folder).lines, cutoff)
 
 
 def customer_velocity_features(spark: SparkSession, folder: str, cutoff: str = fe.DEFAULT_CUTOFF) -> DataFrame:
-    return fe.customer_velocity_features(_model(spark, folder).lines, cutoff)
+    return fe.customer_velocity_features(_one_pass(spark, folder).lines, cutoff)
 
 
 def customer_preferences(spark: SparkSession, folder: str, cutoff: str = fe.DEFAULT_CUTOFF) -> DataFrame:
-    return fe.customer_preferences(_model(spark, folder).lines, cutoff)
+    return fe.customer_preferences(_one_pass(spark, folder).lines, cutoff)
 
 
 def category_breadth(spark: SparkSession, folder: str, cutoff: str = fe.DEFAULT_CUTOFF) -> DataFrame:
-    m = _model(spark, folder)
+    m = _one_pass(spark, folder)
     return fe.category_breadth(m.lines, m.products, cutoff)
 
 
@@ -316,8 +324,12 @@ def activation_list(spark: SparkSession, folder: str, export_folder: str | None
     rfm = an.rfm_scores(m.orders, m.customer_lookup)
     actions = sc.prescribe_actions(sc.with_stand_in_scores(fe.customer_features(m.lines, m.customers, m.products)))
     contacts = materialize(sc.activation_list(rfm, actions, m.customers))
-    write_table(contacts, export_folder or jobs.default_output_root(spark, "activation"), "activation_list", formats=("csv",))
-    return contacts
+
+    def export(out: str) -> DataFrame:
+        write_table(contacts, out, "activation_list", formats=("csv",))
+        return contacts
+
+    return export(export_folder) if export_folder else jobs.publish_output(spark, "activation", export)[0]
 
 
 def customer_360(spark: SparkSession, folder: str) -> DataFrame:
@@ -334,16 +346,16 @@ def customer_360(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------ whole jobs
 
 
+def _cleaned(spark: SparkSession, folder: str) -> tuple[DataFrame, str]:
+    return jobs.publish_output(spark, "clean", lambda out: jobs.clean_raw_data(spark, folder, out))
+
 
 def clean_raw_data(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.clean_raw_data(spark, folder, jobs.default_output_root(spark, "clean"))
+    return _cleaned(spark, folder)[0]
 
 
 def load_star_schema(spark: SparkSession, folder: str) -> DataFrame:
-    work = jobs.default_output_root(spark, "warehouse")
-    clean_dir = os.path.join(work, "clean")
-    jobs.clean_raw_data(spark, folder, clean_dir)
-    return jobs.load_star_schema(spark, clean_dir, os.path.join(work, "star"))
+    return jobs.load_star_schema(spark, _cleaned(spark, folder)[1], jobs.output_folder(spark, "warehouse"))
 
 
 # Example question for run_sql: Completed revenue and orders per year and channel.
@@ -367,10 +379,8 @@ def run_sql(spark: SparkSession, folder: str, statement: str = EXAMPLE_STAR_QUER
 
 
 def build_churn_features(spark: SparkSession, folder: str) -> DataFrame:
-    work = jobs.default_output_root(spark, "features")
-    clean_dir = os.path.join(work, "clean")
-    jobs.clean_raw_data(spark, folder, clean_dir)
-    return jobs.build_churn_features(spark, clean_dir, os.path.join(work, "features"))
+    clean = _cleaned(spark, folder)[1]
+    return jobs.publish_output(spark, "features", lambda out: jobs.build_churn_features(spark, clean, out))[0]
 
 
 # ------------------------------------------------------------------ model inputs and models
@@ -450,31 +460,36 @@ def permutation_importance(spark: SparkSession, folder: str, tuned_setting: dict
 
 
 def train_churn_model(spark: SparkSession, folder: str) -> DataFrame:
-    work = jobs.default_output_root(spark, "train")
-    feats = churn_features(spark, folder)
-    feats.write.mode("overwrite").parquet(table_path(work, "churn_features"))
-    return jobs.train_churn_model(spark, table_path(work, "churn_features"), os.path.join(work, "models"))
+    def train(out: str) -> DataFrame:
+        churn_features(spark, folder).write.parquet(table_path(out, "churn_features"))
+        return jobs.train_churn_model(spark, table_path(out, "churn_features"), out)
+
+    return jobs.publish_output(spark, "train", train)[0]
 
 
 def score_churn_batch(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Score every feature row with a saved model.
 
-    Without ``model_path`` a boosting model with the default setting is fitted
-    on the training split and saved first, then loaded back for scoring.
+    Without ``model_path`` this is the model that ``train_churn_model`` published last. Where
+    none has been trained, a boosting model with the default setting is fitted on
+    the training split and saved first, then loaded back for scoring.
     """
-    work = jobs.default_output_root(spark, "score")
-    feats = churn_features(spark, folder)
-    feats.write.mode("overwrite").parquet(table_path(work, "churn_features"))
-    if model_path is None:
-        split = materialize(ml.stratified_split(spark.read.parquet(table_path(work, "churn_features"))))
-        model = ml.fit_model(split.filter("split = 'train'"), "boosting")
-        model_path = os.path.join(work, "churn_model")
-        model.write().overwrite().save(model_path)
-    return jobs.score_churn_batch(spark, table_path(work, "churn_features"), model_path, os.path.join(work, "scored"))
+    trained = current_version(spark, jobs.output_folder(spark, "train"))
+    saved = model_path or (trained and os.path.join(trained, "churn_model"))
+
+    def score(out: str) -> DataFrame:
+        path, model = table_path(out, "churn_features"), saved or os.path.join(out, "churn_model")
+        churn_features(spark, folder).write.parquet(path)
+        if not saved:
+            split = materialize(ml.stratified_split(spark.read.parquet(path)))
+            ml.fit_model(split.filter("split = 'train'"), "boosting").write().save(model)
+        return jobs.score_churn_batch(spark, path, model, out)
+
+    return jobs.publish_output(spark, "score", score)[0]
 
 
 def run_full_batch(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.run_full_batch(spark, folder, jobs.default_output_root(spark, "batch"))
+    return jobs.publish_output(spark, "batch", lambda out: jobs.run_full_batch(spark, folder, out))[0]
 
 
 def incremental_star_refresh(spark: SparkSession, folder: str, runs: int = 4) -> DataFrame:
@@ -484,14 +499,14 @@ def incremental_star_refresh(spark: SparkSession, folder: str, runs: int = 4) ->
     same final table.
     """
     m = _model(spark, folder)
-    state = jobs.default_output_root(spark, "incremental")
+    state = os.path.join(jobs.output_folder(spark, "incremental"), new_version())
     raw = m.raw.order_lines
     shares = [i / runs for i in range(1, runs)]
     bounds = raw.agg(F.percentile_approx("ingested_at", shares, 1000).alias("b")).first()["b"] if shares else []
     uptos = list(bounds) + [None]
     for upto in uptos:
         incremental.refresh_star(spark, raw, m.products, m.customers, state, upto)
-    return incremental.read_fact_orders(spark, state).select(
+    return incremental.read_star_table(spark, state, "fact_orders").select(
         "order_key",
         "order_id",
         "customer_key",
@@ -506,7 +521,6 @@ def incremental_star_refresh(spark: SparkSession, folder: str, runs: int = 4) ->
     )
 
 
-
 def quarantined_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Raw order lines set aside because their order time is unreadable, with the reason."""
     return _model(spark, folder).cleaned_lines.quarantine

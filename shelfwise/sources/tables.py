@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.sources.schemas import RAW_SCHEMAS
 
@@ -79,19 +82,31 @@ def write_table(
     return paths
 
 
-def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], folder: str | None = None) -> dict[str, DataFrame]:
-    """Publish a set of tables under their names, replacing earlier versions.
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in whatever storage the path names."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
 
-    With ``folder`` each table is first written as Parquet (overwrite) and the
-    published view reads the written files, so readers see a complete new set;
-    without it the views point at the plans themselves.
+
+def new_version() -> str:
+    """Folder name of a new version of a set of tables; later names sort higher."""
+    return f"v-{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:6]}"
+
+
+def publish_version(spark: SparkSession, folder: str, version: str) -> None:
+    """Make a completely written version below ``folder`` the current one, for every session.
+
+    One row is added to a log, so readers find either all old tables or all new
+    ones. Earlier versions stay until their owner deletes them.
     """
-    published = {}
-    for name, df in tables.items():
-        if folder:
-            path = table_path(folder, name)
-            df.write.mode("overwrite").parquet(path)
-            df = spark.read.parquet(path)
-        df.createOrReplaceTempView(name)
-        published[name] = df
-    return published
+    row = spark.createDataFrame([(version,)], "version string")
+    row.coalesce(1).write.mode("append").parquet(os.path.join(folder, "published"))
+
+
+def current_version(spark: SparkSession, folder: str) -> str | None:
+    """Path of the version last published below ``folder``; None before the first."""
+    log = os.path.join(folder, "published")
+    if not path_exists(spark, log):
+        return None
+    version = spark.read.schema("version string").parquet(log).agg(F.max("version")).first()[0]
+    return version and os.path.join(folder, version)

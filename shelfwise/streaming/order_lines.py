@@ -7,16 +7,17 @@ restart neither loses nor repeats lines. No watermark is set, because a line
 may belong to an order of any age; at scale the state store should be the
 RocksDB provider (``spark.sql.streaming.stateStore.providerClass``).
 
-Aggregates run as stateful streaming aggregations in update mode. Their sink
-upserts the updated keys into a table partitioned by a hash bucket of the
-key, rewriting only the buckets a micro-batch touches. Each update carries
-the key's full new value, so replaying a micro-batch after a failure writes
-the same rows again (idempotent).
+Aggregates run as stateful streaming aggregations in update mode. Every
+micro-batch appends the keys it changed, each with its full new value, and
+readers take the latest value per key. A micro-batch replayed after a failure
+writes its own folder again, so nothing is counted twice. ``compact_aggregate`` folds
+the updates so far into one snapshot, which keeps reads short.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -29,8 +30,7 @@ from shelfwise.functions.timeparse import parse_order_timestamp
 from shelfwise.operators.cleaning import line_financials, parse_lines
 from shelfwise.operators.joins import lookup_join
 from shelfwise.sources.schemas import ORDER_LINE_COLUMNS, RAW_ORDER_LINES
-
-DEFAULT_BUCKETS = 16
+from shelfwise.sources.tables import current_version, publish_version
 
 STREAM_LINE_COLUMNS = [
     "order_id",
@@ -74,15 +74,6 @@ def clean_stream(raw_stream: DataFrame, products: DataFrame) -> DataFrame:
     return line_financials(costed)
 
 
-def quarantine_stream(raw_stream: DataFrame) -> DataFrame:
-    """Deduplicated lines whose order time is unreadable, with the reason."""
-    lines = deduplicated(raw_stream)
-    reason = F.when(F.col("order_timestamp").isNull(), F.lit("missing order_timestamp")).otherwise(
-        F.lit("unreadable order_timestamp")
-    )
-    return lines.filter(parse_order_timestamp("order_timestamp").isNull()).withColumn("quarantine_reason", reason)
-
-
 @dataclass
 class StreamRun:
     """Locations used by one streaming job."""
@@ -147,46 +138,34 @@ def read_appended(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop("batch_id")
 
 
-def upsert_by_key(path: str, keys: list[str], buckets: int = DEFAULT_BUCKETS) -> Callable[[DataFrame, int], None]:
-    """foreachBatch sink: replace rows of the updated keys, rewriting only touched buckets."""
-    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        updates = batch.withColumn("bucket", bucket).persist()
-        touched = [r["bucket"] for r in updates.select("bucket").distinct().collect()]
-        if not touched:
-            updates.unpersist()
-            return
-        if _path_exists(spark, path):
-            current = spark.read.parquet(path).filter(F.col("bucket").isin(touched))
-            kept = current.join(updates.select(*keys), keys, "left_anti")
-            merged = kept.unionByName(updates)
-        else:
-            merged = updates
-        # Materialise before overwriting the partitions it was read from.
-        merged = _materialize(merged)
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
-        updates.unpersist()
-
-    return write
+def _latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """The last value of every key, with the ``batch_id`` that wrote it."""
+    snapshots = os.path.join(path, "snapshots")
+    upto = current_version(spark, snapshots)
+    rows = spark.read.parquet(os.path.join(path, "updates"))
+    if upto:
+        done = int(os.path.basename(upto)[:12])
+        rows = rows.where(F.col("batch_id") > done).unionByName(spark.read.parquet(upto))
+    values = [c for c in rows.columns if c not in keys]
+    newest = F.max_by(F.struct(*values), "batch_id").alias("newest")
+    return rows.groupBy(*keys).agg(newest).select(*keys, "newest.*")
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+def read_aggregate(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """Current rows of a continuously maintained aggregate, one per key."""
+    return _latest(spark, path, AGGREGATES[kind][1]).drop("batch_id")
 
 
-def _materialize(df: DataFrame) -> DataFrame:
-    from shelfwise.operators.ordering import materialize
+def compact_aggregate(spark: SparkSession, path: str, kind: str) -> None:
+    """Write the current rows as a snapshot; later reads start from it.
 
-    return materialize(df)
-
-
-def read_upserted(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop("bucket")
+    Run it while the stream is stopped or between its micro-batches. Updates older
+    than a published snapshot are no longer read and may be deleted by their owner.
+    """
+    last = spark.read.parquet(os.path.join(path, "updates")).agg(F.max("batch_id")).first()[0]
+    snapshots, version = os.path.join(path, "snapshots"), f"{last:012d}-{uuid.uuid4().hex[:8]}"
+    _latest(spark, path, AGGREGATES[kind][1]).write.parquet(os.path.join(snapshots, version))
+    publish_version(spark, snapshots, version)
 
 
 def _completed() -> F.Column:
@@ -281,10 +260,8 @@ def start_aggregate(
     run: StreamRun,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-    buckets: int = DEFAULT_BUCKETS,
 ) -> StreamingQuery:
     """Start one continuously maintained aggregate ('daily_revenue', 'customer_activity', 'order_rollup')."""
-    build, keys = AGGREGATES[kind]
     clean = clean_stream(read_landed_lines(spark, landing_dir, max_files_per_trigger), products)
-    updates = build(clean)
-    return _start(updates, kind, run.checkpoint, "update", upsert_by_key(run.output, keys, buckets), available_now)
+    sink = append_batches(os.path.join(run.output, "updates"))
+    return _start(AGGREGATES[kind][0](clean), kind, run.checkpoint, "update", sink, available_now)

@@ -1,7 +1,8 @@
 import os
 
 from shelfwise.operators import quality
-from shelfwise.plans import jobs
+from shelfwise.plans import jobs, reports
+from shelfwise.plans.model import RetailModel
 from shelfwise.sources.tables import read_raw, write_table
 
 
@@ -29,3 +30,9 @@ def test_load_star_schema_publishes_six_tables(spark, data_dir, scratch):
     assert report["missing_table"]["table_exists"] is False
     again = {r["table_name"]: r["row_count"] for r in jobs.load_star_schema(spark, clean, os.path.join(scratch, "star")).collect()}
     assert again == counts
+    # Another session finds the same set, and reports can start from the clean tables.
+    other = spark.newSession()
+    assert {n: t.count() for n, t in jobs.open_star_schema(other, os.path.join(scratch, "star")).items()} == counts
+    from_clean = reports.discount_bands(spark, RetailModel.from_clean(spark, clean))
+    from_raw = reports.discount_bands(spark, os.path.join(data_dir, "sf0.001"))
+    assert from_clean.collect() == from_raw.collect()

@@ -1,5 +1,7 @@
 import os
 
+import pytest
+
 from shelfwise.operators import cleaning
 from shelfwise.streaming import order_lines as so
 from tests import helpers as h
@@ -27,7 +29,35 @@ def test_stream_matches_batch_across_files_and_restart(spark, scratch):
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
     assert so.read_appended(spark, run.quarantine).count() == 1
 
-    agg_run = so.StreamRun(os.path.join(scratch, "ck2"), os.path.join(scratch, "orders"))
-    so.start_aggregate(spark, "order_rollup", os.path.join(landing, "*"), products, agg_run).awaitTermination()
-    orders = {r["order_id"]: r for r in so.read_upserted(spark, agg_run.output).collect()}
-    assert orders["O1"]["line_count"] == 2 and orders["O3"]["is_returned"] == 1 and "O2" not in orders
+
+@pytest.mark.parametrize("kind", list(so.AGGREGATES))
+def test_aggregates_follow_late_and_resent_lines(spark, scratch, kind):
+    products = cleaning.clean_products(h.simple_catalogue(spark))
+    waves = [
+        [h.line("O1", "C1", "2024-03-01 10:00:00", "PRD-1"), h.line("O2", "C2", "2024-03-02 09:00:00", "PRD-2")],
+        [
+            h.line("O1", "C1", "2024-03-01 10:00:00", "PRD-1"),  # re-sent
+            h.line("O1", "C1", "2024-03-01 10:00:00", "PRD-3"),
+            h.line("O3", "C1", "2024-01-15 08:00:00", "PRD-2"),  # late
+        ],
+        [h.line("O4", "C2", "2024-03-02 11:00:00", "PRD-1", status="Returned")],
+    ]
+    landing, run = os.path.join(scratch, "landing"), so.StreamRun(os.path.join(scratch, "state"), os.path.join(scratch, "out"))
+    for number, wave in enumerate(waves):
+        h.lines(spark, wave).coalesce(1).write.parquet(os.path.join(landing, str(number)))
+        so.start_aggregate(spark, kind, os.path.join(landing, "*"), products, run).awaitTermination()
+        if number == 1:
+            so.compact_aggregate(spark, run.output, kind)
+    found = {r[0]: r.asDict() for r in so.read_aggregate(spark, run.output, kind).collect()}
+    if kind == "daily_revenue":
+        days = {str(day): (r["completed_lines"], r["completed_orders"], str(r["net_revenue"])) for day, r in found.items()}
+        assert days == {"2024-03-01": (2, 1, "20.00"), "2024-03-02": (1, 1, "10.00"), "2024-01-15": (1, 1, "10.00")}
+    elif kind == "customer_activity":
+        assert {k: (r["completed_orders"], str(r["completed_net_revenue"])) for k, r in found.items()} == {
+            "C1": (2, "30.00"),
+            "C2": (1, "10.00"),
+        }
+        assert str(found["C2"]["last_order_at"]) == "2024-03-02 11:00:00"
+        assert str(found["C2"]["last_completed_at"]) == "2024-03-02 09:00:00"
+    else:
+        assert {k: r["line_count"] for k, r in found.items()} == {"O1": 2, "O2": 1, "O3": 1, "O4": 1}

@@ -16,6 +16,7 @@ import itertools
 import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
@@ -38,6 +39,7 @@ PROBABILITY = "churn_probability"
 # A forest draws its samples per partition, so training rows always lie in this
 # many partitions, by customer and in order.
 FOREST_PARTITIONS = 64
+BACKTEST_PARTITIONS = 16
 
 
 def _class_ranks(df: DataFrame, label: str, seed: int, key: str, name: str) -> tuple[DataFrame, dict]:
@@ -363,6 +365,35 @@ def benchmark_models(
     return agg.select("model", *[round_half_away(c, 4).alias(c) for c in cols]).orderBy("model")
 
 
+def backtest_churn_model(features_at: dict[str, DataFrame], kind: str = "boosting", seed: int = DEFAULT_SEED) -> DataFrame:
+    """Quality of a churn model on the customers of the next cutoff, one row per scored cutoff.
+
+    ``features_at`` has the labelled features of each cutoff, in order of time. Each table
+    but the last trains a model, which then scores the table after it.
+    """
+    # A fixed row order, so that the same features always give the same trees.
+    tables = [
+        (cutoff, materialize(t.repartition(BACKTEST_PARTITIONS, "customer_id").sortWithinPartitions("customer_id")))
+        for cutoff, t in features_at.items()
+    ]
+
+    def score(step) -> DataFrame:
+        (_, before), (cutoff, now) = step
+        scored = churn_probability(fit_model(before, kind, seed), now).select(LABEL, PROBABILITY)
+        return scored.withColumn("cutoff", F.lit(cutoff).cast("date"))
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        scores = materialize(reduce(DataFrame.unionByName, pool.map(score, itertools.pairwise(tables))))
+    counts = scores.groupBy("cutoff").agg(F.count(F.lit(1)).alias("customers"), F.avg(LABEL).alias("churn_rate"))
+    ranking = ranking_metrics(scores, LABEL, PROBABILITY, ["cutoff"])
+    errors = classification_metrics(scores, 0.5, LABEL, PROBABILITY, ["cutoff"])
+    return (
+        counts.join(ranking, "cutoff")
+        .join(errors, "cutoff")
+        .select("cutoff", "customers", "churn_rate", "roc_auc", "average_precision", "brier")
+    )
+
+
 # Boosting search grid. The fourth axis stands in for an L2 leaf penalty,
 # which Spark's gradient-boosted trees lack: minimum training rows per leaf.
 TUNING_GRID = {

@@ -88,13 +88,18 @@ def load_star_schema(
     out_folder: str,
     calendar: tuple[str, str] = warehouse.DEFAULT_CALENDAR,
     created_at: dt.datetime | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Build the six star tables from clean tables, publish them by name, return row counts.
 
+    With ``strict`` a failed data check stops the load first, and the published tables stay as they are.
+
     Tables are written under a new version folder. Once all six are complete, one
     commit makes them current for every session (see ``open_star_schema``).
     """
     products, customers, lines = read_clean(spark, clean_folder)
+    if strict:
+        quality.require_quality(quality.quality_gate(products, customers, lines))
     name_of_version = new_version()
     version = os.path.join(out_folder, name_of_version)
     d_date = warehouse.dim_date(spark, *calendar)

@@ -21,9 +21,11 @@ from shelfwise.operators import metrics as mt
 from shelfwise.operators import ml
 from shelfwise.operators import quality as qa
 from shelfwise.operators import scoring as sc
+from shelfwise.operators import trends as tr
 from shelfwise.operators.approx import approx_monthly_active_customers as _approx_mac
 from shelfwise.operators.approx import approx_order_value_quantiles as _approx_q
 from shelfwise.operators.ordering import materialize
+from shelfwise.operators.recommend import recommend_products as _recommend
 from shelfwise.plans import incremental, jobs
 from shelfwise.plans.model import RetailModel
 from shelfwise.sources.tables import current_version, new_version, table_path, write_table
@@ -78,6 +80,15 @@ def reconcile_line_financials(spark: SparkSession, folder: str) -> DataFrame:
     return qa.reconcile_line_financials(_model(spark, folder).lines)
 
 
+def quality_gate(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """All data checks on the clean tables; with ``strict`` a failed one raises ``QualityError``."""
+    m = _model(spark, folder)
+    gate = materialize(qa.quality_gate(m.products, m.customers, m.lines))
+    if strict:
+        qa.require_quality(gate)
+    return gate
+
+
 # ------------------------------------------------------------------ star schema
 
 
@@ -167,6 +178,27 @@ def category_margin(spark: SparkSession, folder: str) -> DataFrame:
     return an.category_margin(m.lines, m.products)
 
 
+def payment_method_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return tr.payment_method_mix(_one_pass(spark, folder).lines)
+
+
+def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return tr.late_arrival_profile(_one_pass(spark, folder).raw.order_lines)
+
+
+def repurchase_curve(spark: SparkSession, folder: str, days: int = 365) -> DataFrame:
+    return tr.repurchase_curve(_one_pass(spark, folder).lines, days)
+
+
+def discount_cap_what_if(spark: SparkSession, folder: str, cap: float = 0.20) -> DataFrame:
+    return tr.discount_cap_what_if(_one_pass(spark, folder).lines, cap)
+
+
+def recommend_products(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    m = _one_pass(spark, folder)
+    return _recommend(m.lines, m.products, k)
+
+
 # ------------------------------------------------------------------ BI measures
 
 
@@ -444,6 +476,18 @@ def benchmark_models(spark: SparkSession, folder: str) -> DataFrame:
     return ml.benchmark_models(_folds(spark, folder))
 
 
+# First day of each quarter with 90 days of outcomes after it.
+BACKTEST_CUTOFFS = ("2024-10-01", "2025-01-01", "2025-04-01", "2025-07-01", "2025-10-01")
+
+
+def backtest_churn_model(spark: SparkSession, folder: str, cutoffs: tuple[str, ...] = BACKTEST_CUTOFFS) -> DataFrame:
+    """Train on each cutoff's customers and score those of the next; cutoffs lie at least 90 days apart."""
+    m = _model(spark, folder)
+    return ml.backtest_churn_model(
+        {day: fe.customer_features(m.lines, m.customers, m.products, f"{day} 00:00:00") for day in cutoffs}
+    )
+
+
 def tune_model(spark: SparkSession, folder: str) -> DataFrame:
     return ml.tune_model(_folds(spark, folder))
 

@@ -14,6 +14,7 @@ import datetime as dt
 import json
 import os
 from collections.abc import Callable
+from pathlib import Path
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,15 @@ from shelfwise.operators import cleaning, features, ml, quality, scoring, wareho
 from shelfwise.operators.metrics import best_threshold, classification_metrics, profit_curve, ranking_metrics
 from shelfwise.operators.ordering import materialize
 from shelfwise.session import ensure_checkpoint_dir
-from shelfwise.sources.tables import current_version, new_version, publish_version, read_raw, table_path, write_table
+from shelfwise.sources.tables import (
+    current_version,
+    new_version,
+    publish_version,
+    read_raw,
+    read_texts,
+    table_path,
+    write_table,
+)
 
 STAR_TABLES = ["dim_date", "dim_channel", "dim_product", "dim_customer", "fact_orders", "fact_order_items"]
 
@@ -154,6 +163,25 @@ def run_sql_file(spark: SparkSession, path: str) -> DataFrame:
     return run_sql(spark, spark.read.text(path, wholetext=True).first()[0])
 
 
+# Reports over the star tables that come with the library; a folder of other files works alike.
+STAR_REPORTS = Path(__file__).with_name("star_reports").as_uri()
+
+
+def run_report_files(spark: SparkSession, star_folder: str, out_folder: str, sql_folder: str = STAR_REPORTS) -> DataFrame:
+    """Run each ``.sql`` file of a folder over the published star tables and write its result.
+
+    Returns one row per file: ``report`` and ``row_count``. All files are checked first, so one
+    that holds anything but a SELECT stops the job before any report runs.
+    """
+    open_star_schema(spark, star_folder)
+    results = {name: run_sql(spark, text) for name, text in read_texts(spark, sql_folder, ".sql").items()}
+    rows = []
+    for name, result in results.items():
+        write_table(result, out_folder, name, formats=("parquet",))
+        rows.append((name, spark.read.parquet(table_path(out_folder, name)).count()))
+    return spark.createDataFrame(rows, "report string, row_count bigint")
+
+
 # ------------------------------------------------------------------ features
 
 

@@ -410,6 +410,13 @@ def run_sql(spark: SparkSession, folder: str, statement: str = EXAMPLE_STAR_QUER
     return jobs.run_sql(spark, statement)
 
 
+def run_report_files(spark: SparkSession, folder: str, sql_folder: str = jobs.STAR_REPORTS) -> DataFrame:
+    """Load the star schema, then refresh the SQL reports of ``sql_folder`` over it."""
+    load_star_schema(spark, folder)
+    star = jobs.output_folder(spark, "warehouse")
+    return jobs.publish_output(spark, "reports", lambda out: jobs.run_report_files(spark, star, out, sql_folder))[0]
+
+
 def build_churn_features(spark: SparkSession, folder: str) -> DataFrame:
     clean = _cleaned(spark, folder)[1]
     return jobs.publish_output(spark, "features", lambda out: jobs.build_churn_features(spark, clean, out))[0]

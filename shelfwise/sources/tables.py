@@ -88,6 +88,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
 
 
+def read_texts(spark: SparkSession, folder: str, suffix: str) -> dict[str, str]:
+    """Small text files of a folder by name without ``suffix``, in order; read by the driver, from any storage."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    texts = {}
+    for found in sorted(status.getPath().toString() for status in files.listStatus(path)):
+        if found.endswith(suffix):
+            stream = files.open(spark._jvm.org.apache.hadoop.fs.Path(found))
+            try:
+                texts[os.path.basename(found).removesuffix(suffix)] = spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            finally:
+                stream.close()
+    return texts
+
+
 def new_version() -> str:
     """Folder name of a new version of a set of tables; later names sort higher."""
     return f"v-{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:6]}"

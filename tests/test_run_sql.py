@@ -2,7 +2,9 @@ import os
 
 import pytest
 
-from shelfwise.plans.jobs import run_sql, run_sql_file
+from shelfwise.plans import reports
+from shelfwise.plans.jobs import STAR_TABLES, run_report_files, run_sql, run_sql_file
+from shelfwise.sources.tables import publish_version, table_path
 
 
 def test_comments_and_files_run_and_writes_do_not(spark, scratch):
@@ -17,3 +19,39 @@ def test_comments_and_files_run_and_writes_do_not(spark, scratch):
         with pytest.raises(ValueError):
             run_sql(spark, write)
     assert spark.table("numbers").count() == 5
+
+
+def test_report_files_replace_results_and_refuse_writes(spark, scratch):
+    star, sql, out = (os.path.join(scratch, name) for name in ("star", "sql", "out"))
+    for name in STAR_TABLES:
+        spark.range(3).write.parquet(table_path(os.path.join(star, "v-1"), name))
+    publish_version(spark, star, "v-1")
+    os.mkdir(sql)
+
+    def save(name, text):
+        with open(os.path.join(sql, name), "w") as file:
+            file.write(text)
+
+    save("orders.sql", "-- all orders\nSELECT * FROM fact_orders")
+    assert [tuple(r) for r in run_report_files(spark, star, out, sql).collect()] == [("orders", 3)]
+    save("orders.sql", "SELECT * FROM fact_orders WHERE id > 0")
+    assert run_report_files(spark, star, out, sql).first()["row_count"] == 2
+    save("orders.sql", "SELECT 1 AS one")
+    save("zz.sql", "DROP VIEW fact_orders")
+    with pytest.raises(ValueError):
+        run_report_files(spark, star, out, sql)
+    assert spark.read.parquet(table_path(out, "orders")).count() == 2
+
+
+def test_reports_over_the_star_tables_agree_with_the_named_reports(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    rows = {r["report"]: r["row_count"] for r in reports.run_report_files(spark, folder).collect()}
+    named = {
+        "01_executive_kpis": reports.executive_kpis,
+        "02_cohort_retention_analysis": reports.cohort_retention,
+        "03_rfm_customer_segmentation": reports.rfm_segments,
+        "04_product_pareto_margin": reports.abc_summary,
+        "05_channel_performance_clv": reports.channel_clv,
+        "06_discount_elasticity_profitability": reports.discount_bands,
+    }
+    assert rows == {name: report(spark, folder).count() for name, report in named.items()}

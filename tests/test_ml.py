@@ -104,3 +104,10 @@ def test_permutation_importance_finds_recency(spark):
     model2 = ml.fit_model(const.filter("split = 'train'"), "forest")
     imp2 = {r["feature"]: r for r in ml.permutation_importance(model2, const.filter("split = 'test'"), repeats=2, top=24).collect()}
     assert imp2["avg_discount_received"]["importance"] == 0.0
+
+
+def test_backtest_scores_each_cutoff_with_the_model_before(spark):
+    tables = {day: _planted(spark, n=400, seed=i) for i, day in enumerate(("2024-10-01", "2025-01-01", "2025-04-01"))}
+    rows = ml.backtest_churn_model(tables, kind="logistic").orderBy("cutoff").collect()
+    assert [str(r["cutoff"]) for r in rows] == ["2025-01-01", "2025-04-01"]
+    assert all(r["customers"] == 400 and r["roc_auc"] > 0.8 and 0 < r["brier"] < 0.25 for r in rows)

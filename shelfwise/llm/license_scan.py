@@ -4,6 +4,7 @@ Templates are reduced to winnowed fingerprints (the smallest hash of every
 ``WINNOW`` neighbouring ``GRAM``-byte grams) in an inverted index. A document's grams are
 looked up there; hits along one diagonal name a template and a place. A banded
 alignment of words then measures how much of the template is there and where.
+Words that name a licence and its version have to be there unchanged.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.common import map_batches, read
-from shelfwise.llm.license_templates import TEMPLATES
+from shelfwise.llm.license_templates import NAMED_BY, TEMPLATES
 
 GRAM = 10
 WINNOW = 6
@@ -27,6 +28,11 @@ MIN_COVERAGE = 0.7
 _WORD = re.compile(r"[^\W_]+")
 
 
+def _plain(text: str) -> str:
+    """The words in lower case, each between blanks."""
+    return f" {' '.join(_WORD.findall(text.lower()))} "
+
+
 def _gram_hashes(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the grams of the text's words joined by blanks, and the word each gram starts in."""
     line = np.frombuffer(" ".join(_WORD.findall(text)).lower().encode("utf-8", "replace"), np.uint8)
@@ -42,7 +48,8 @@ def _gram_hashes(text: str) -> tuple[np.ndarray, np.ndarray]:
 class TemplateIndex:
     """Inverted index from fingerprints to (template, word position)."""
 
-    def __init__(self, templates: dict[str, str]):
+    def __init__(self, templates: dict[str, str], named_by: dict[str, tuple[str, ...]] = NAMED_BY):
+        self.named_by = {name: [_plain(p) for p in named_by.get(name, ())] for name in templates}
         self.words = {name: _WORD.findall(text.lower()) for name, text in templates.items()}
         self.places: dict[int, set[tuple[str, int]]] = {}
         for name, text in templates.items():
@@ -102,7 +109,8 @@ def find_licenses(text: str, index: TemplateIndex, min_coverage: float = MIN_COV
     for name, begin in candidates:
         n, first, last = align(index.words[name], words, begin)
         coverage = n / max(len(index.words[name]), 1)
-        if coverage >= min_coverage:
+        notice = f" {' '.join(words[first : last + 1])} "
+        if coverage >= min_coverage and all(phrase in notice for phrase in index.named_by[name]):
             found.append((-n, -coverage, name, spans[first][0], spans[last][1]))
     chosen: list[tuple] = []
     for n, coverage, name, start, end in sorted(found):

@@ -42,3 +42,15 @@ TEMPLATES = {
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."
     ),
 }
+
+#: Phrases that tell a licence and its version from others with much the same wording.
+NAMED_BY = {
+    "Apache-2.0 line": ("Apache License", "Version 2.0"),
+    "MIT line": ("MIT License",),
+    "GPL-3.0 line": ("GNU General Public License", "version 3"),
+    "CC-BY-NC-4.0 line": ("CC BY-NC 4.0",),
+    "CC-BY-4.0": ("Creative Commons Attribution 4.0",),
+    "CC-BY-SA-4.0": ("Creative Commons Attribution-ShareAlike 4.0",),
+    "Apache-2.0 notice": ("Apache License", "Version 2.0"),
+    "GPL-3.0 notice": ("GNU General Public License", "version 3"),
+}

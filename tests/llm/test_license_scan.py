@@ -35,5 +35,18 @@ def test_places_hold_after_marks_that_are_no_words(spark):
     assert found["start"] == len(text) - len(notice)
 
 
+def test_other_licences_do_not_get_the_name_of_a_similar_one(spark):
+    texts = [
+        "Released under the BSD License.",
+        "Licensed under CC BY 4.0.",
+        "Licensed under CC BY-NC-SA 4.0.",
+        "This work is licensed under the GNU General Public License, version 2.",
+        TEMPLATES["GPL-3.0 notice"].replace("version 3", "version 2"),
+        TEMPLATES["GPL-3.0 notice"].replace("GNU General", "GNU Affero General"),
+    ]
+    wrong = {"MIT line", "CC-BY-NC-4.0 line", "GPL-3.0 line", "GPL-3.0 notice"}
+    assert not wrong & {r["license"] for r in scan_licenses(frame(spark, texts)).collect()}
+
+
 def test_empty_table(spark):
     assert scan_licenses(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -10,6 +10,8 @@ Words that name a licence and its version have to be there unchanged.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +26,7 @@ GRAM = 10
 WINNOW = 6
 BAND = 12
 MIN_COVERAGE = 0.7
+SHARED = 0.8
 
 _WORD = re.compile(r"[^\W_]+")
 
@@ -51,6 +54,7 @@ class TemplateIndex:
     def __init__(self, templates: dict[str, str], named_by: dict[str, tuple[str, ...]] = NAMED_BY):
         self.named_by = {name: [_plain(p) for p in named_by.get(name, ())] for name in templates}
         self.words = {name: _WORD.findall(text.lower()) for name, text in templates.items()}
+        self.counts = {name: Counter(words) for name, words in self.words.items()}
         self.places: dict[int, set[tuple[str, int]]] = {}
         for name, text in templates.items():
             h, word = _gram_hashes(text)
@@ -60,42 +64,111 @@ class TemplateIndex:
         self.known = np.zeros(1 << 16, bool)
         self.known[[h >> 48 for h in self.places]] = True
 
-    def candidates(self, text: str) -> list[tuple[str, int]]:
-        """(template, word where it would begin), one per template and place."""
+    def candidates(self, text: str) -> dict[str, list[tuple[int, int, int]]]:
+        """By template, (word where it would begin, first hit, last hit) per place, most hits first."""
         h, word = _gram_hashes(text)
-        found = set()
+        found: dict[str, set[tuple[int, int]]] = {}
         for i in np.flatnonzero(self.known[h >> np.uint64(48)]):
             for name, at in self.places.get(int(h[i]), ()):
-                found.add((name, int(word[i]) - at))
-        chosen: list[tuple[str, int]] = []
-        for name, begin in sorted(found):
-            if not chosen or chosen[-1][0] != name or begin - chosen[-1][1] > BAND // 2:
-                chosen.append((name, begin))
-        return chosen
+                found.setdefault(name, set()).add((int(word[i]) - at, int(word[i])))
+        return {name: _places(hits) for name, hits in found.items()}
 
 
-def align(template: list[str], words: list[str], begin: int, band: int = BAND) -> tuple[int, int, int]:
-    """(matched words, first, last) of the best alignment within ``band`` of the diagonal.
+def _places(hits: set[tuple[int, int]]) -> list[tuple[int, int, int]]:
+    """Hits whose diagonals lie close together, taken as one place."""
+    groups: list[list[tuple[int, int]]] = []
+    for hit in sorted(hits):
+        if not groups or hit[0] - groups[-1][0][0] > BAND // 2:
+            groups.append([])
+        groups[-1].append(hit)
+    groups.sort(key=len, reverse=True)
+    return [(g[0][0], min(word for _, word in g), max(word for _, word in g)) for g in groups]
 
-    A longest common subsequence; each cell keeps where its matches begin and end.
+
+def align(template: list[str], words: list[str], *begins: int, band: int = BAND) -> tuple[int, int, int]:
+    """(matched words, first, last) of the best alignment within ``band`` of the diagonals from ``begins``.
+
+    A longest common subsequence, built from the equal words only: of all
+    subsequences of one length, the one that ends first is kept. Stray words at
+    either end, which any text shares, are left out.
     """
-    row: dict[int, tuple[int, int, int]] = {}
-    none = (0, 0, 0)
-    for i, wanted in enumerate(template):
-        new: dict[int, tuple[int, int, int]] = {}
-        for j in range(max(begin + i - band, 0), min(begin + i + band + 1, len(words))):
-            best = max(row.get(j, none), new.get(j - 1, none), key=lambda cell: (cell[0], cell[1] - cell[2]))
-            if words[j] == wanted:
-                n, first, _ = row.get(j - 1, none)
-                match = (n + 1, first if n else j, j)
-                best = max(best, match, key=lambda cell: (cell[0], cell[1] - cell[2]))
-            new[j] = best
-        # Cells left of the band stay reachable for the next row.
-        edge = begin + i - band - 1
-        if edge in row and edge not in new:
-            new[edge] = row[edge]
-        row = new
-    return max(row.values(), default=none, key=lambda cell: (cell[0], cell[1] - cell[2]))
+    places: dict[str, list[int]] = {}
+    for j in range(max(min(begins) - band, 0), min(max(begins) + len(template) + band, len(words))):
+        places.setdefault(words[j], []).append(j)
+    bands: list[list[int]] = []
+    for begin in sorted(begins):
+        if bands and begin - band <= bands[-1][1] + 1:
+            bands[-1][1] = begin + band
+        else:
+            bands.append([begin - band, begin + band])
+
+    def near(i: int) -> list[int]:
+        at = places.get(template[i], [])
+        return [j for low, high in bands for j in at[bisect_left(at, i + low) : bisect_right(at, i + high)]]
+
+    ends: list[int] = []
+    chains: list[tuple] = []
+    for i in range(len(template)):
+        for j in reversed(near(i)):
+            k = bisect_left(ends, j)
+            ends[k : k + 1] = [j]
+            chains[k : k + 1] = [(i, chains[k - 1] if k else None)]
+    if not ends:
+        return 0, 0, 0
+    matched, chain = [ends[-1]], chains[-1][1]
+    while chain:  # from the end, the latest equal word keeps the notice together
+        i, chain = chain
+        matched.append(max(j for j in near(i) if j < matched[-1]))
+    return _without_strays(matched[::-1], min(band, len(template) // 2))
+
+
+def _without_strays(matched: list[int], widest: int) -> tuple[int, int, int]:
+    """The stretch whose matches most outweigh its gaps; gaps count half, and up to ``widest`` words."""
+    best, score, start, kept = 0.0, 0.0, 0, (0, 0, 0)
+    for k, j in enumerate(matched):
+        score -= min(j - matched[k - 1] - 1, widest) / 2 if k else 0
+        if score <= 0:
+            score, start = 0.0, k
+        score += 1
+        if score > best:
+            best, kept = score, (k - start + 1, matched[start], j)
+    return kept
+
+
+def _gap(a: tuple[int, int, int], b: tuple[int, int, int]) -> int:
+    """Words between two alignments; less than 1 where they touch or overlap."""
+    return max(a[1] - b[2], b[1] - a[2])
+
+
+def _notices(
+    template: list[str], words: list[str], places: list[tuple[int, int, int]], least: float
+) -> list[tuple[int, int, int]]:
+    """Alignments of one template; parts that follow each other in template and text become one.
+
+    Text put into a notice may be as long as the notice itself. Parts that
+    cannot come to ``least`` matched words together are not joined.
+    """
+    parts: list[tuple[tuple[int, int, int], int]] = []
+    for begin, low, high in places:
+        if not any(first <= low and high <= last for (_, first, last), _ in parts):
+            parts.append((align(template, words, begin), begin))
+    parts.sort(reverse=True)
+    found = []
+    while parts and sum(part[0] for part, _ in parts) >= least:
+        (whole, begin), *parts = parts
+        begins = [begin]
+        nearest = sorted(parts, key=lambda p, seed=whole: _gap(p[0], seed))
+        for part, begin in nearest if whole[0] < len(template) else ():
+            if _gap(part, whole) > len(template) or whole[1] <= part[1] and part[2] <= whole[2]:
+                continue
+            both = align(template, words, *begins, begin)
+            # Two copies of a notice match the same words of the template, two parts of it do not.
+            if both[0] > max(whole[0], part[0]) and both[0] >= SHARED * (whole[0] + part[0]):
+                whole = both
+                begins.append(begin)
+        found.append(whole)
+        parts = [p for p in parts if p[0][1] < whole[1] or p[0][2] > whole[2]]
+    return found
 
 
 def find_licenses(text: str, index: TemplateIndex, min_coverage: float = MIN_COVERAGE) -> list[tuple]:
@@ -105,13 +178,19 @@ def find_licenses(text: str, index: TemplateIndex, min_coverage: float = MIN_COV
         return []
     spans = [m.span() for m in _WORD.finditer(text)]
     words = [text[a:b].lower() for a, b in spans]
+    counts = Counter(words)
     found = []
-    for name, begin in candidates:
-        n, first, last = align(index.words[name], words, begin)
-        coverage = n / max(len(index.words[name]), 1)
-        notice = f" {' '.join(words[first : last + 1])} "
-        if coverage >= min_coverage and all(phrase in notice for phrase in index.named_by[name]):
-            found.append((-n, -coverage, name, spans[first][0], spans[last][1]))
+    for name, places in candidates.items():
+        template = index.words[name]
+        least = min_coverage * len(template)
+        # No alignment matches more words than text and template have in common.
+        if sum(min(n, counts[word]) for word, n in index.counts[name].items()) < least:
+            continue
+        for n, first, last in _notices(template, words, places, least):
+            coverage = n / len(template)
+            notice = f" {' '.join(words[first : last + 1])} "
+            if coverage >= min_coverage and all(phrase in notice for phrase in index.named_by[name]):
+                found.append((-n, -coverage, name, spans[first][0], spans[last][1]))
     chosen: list[tuple] = []
     for n, coverage, name, start, end in sorted(found):
         if all(end <= c[2] or start >= c[3] for c in chosen):

@@ -48,5 +48,19 @@ def test_other_licences_do_not_get_the_name_of_a_similar_one(spark):
     assert not wrong & {r["license"] for r in scan_licenses(frame(spark, texts)).collect()}
 
 
+def test_finds_notices_cut_off_at_the_end_or_parted_by_other_text(spark):
+    texts, expected = [], []
+    for name in ("MIT", "BSD", "GPL-3.0 notice", "Apache-2.0 notice"):
+        words = TEMPLATES[name].split()
+        cut = " ".join(words[: len(words) * 3 // 4])
+        half = len(words) // 2
+        parted = " ".join(words[:half] + sentence(5, 20).split() + words[half:])
+        texts += [f"{sentence(6, 30)} {cut}", f"{parted} {sentence(7, 300)}", f"{parted}\n{parted}"]
+        expected += [(name, cut), (name, parted), (name, parted), (name, parted)]
+    rows = sorted(scan_licenses(frame(spark, texts)).collect(), key=lambda r: (r["doc_id"], r["start"]))
+    found = [(r["license"], texts[r["doc_id"]][r["start"] : r["end"]].strip('.,"()')) for r in rows]
+    assert found == [(name, notice.strip('.,"()')) for name, notice in expected]
+
+
 def test_empty_table(spark):
     assert scan_licenses(spark.createDataFrame([], SCHEMA)).count() == 0

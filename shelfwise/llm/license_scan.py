@@ -32,13 +32,13 @@ _WORD = re.compile(r"[^\W_]+")
 
 
 def _plain(text: str) -> str:
-    """The words in lower case, each between blanks."""
-    return f" {' '.join(_WORD.findall(text.lower()))} "
+    """The words in lower case, joined by blanks."""
+    return " ".join(_WORD.findall(text)).lower()
 
 
-def _gram_hashes(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the grams of the text's words joined by blanks, and the word each gram starts in."""
-    line = np.frombuffer(" ".join(_WORD.findall(text)).lower().encode("utf-8", "replace"), np.uint8)
+def _gram_hashes(plain: str) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the grams of words joined by blanks, and the word each gram starts in."""
+    line = np.frombuffer(plain.encode("utf-8", "replace"), np.uint8)
     if len(line) < GRAM:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     h = line[: len(line) - GRAM + 1].astype(np.uint64)
@@ -52,26 +52,44 @@ class TemplateIndex:
     """Inverted index from fingerprints to (template, word position)."""
 
     def __init__(self, templates: dict[str, str], named_by: dict[str, tuple[str, ...]] = NAMED_BY):
-        self.named_by = {name: [_plain(p) for p in named_by.get(name, ())] for name in templates}
+        self.named_by = {
+            name: [[f" {_plain(spelling)} " for spelling in phrase.split("|")] for phrase in named_by.get(name, ())]
+            for name in templates
+        }
         self.words = {name: _WORD.findall(text.lower()) for name, text in templates.items()}
         self.counts = {name: Counter(words) for name, words in self.words.items()}
-        self.places: dict[int, set[tuple[str, int]]] = {}
-        for name, text in templates.items():
-            h, word = _gram_hashes(text)
-            for i in range(max(len(h) - WINNOW + 1, min(len(h), 1))):
-                at = i + int(h[i : i + WINNOW].argmin())
-                self.places.setdefault(int(h[at]), set()).add((name, int(word[at])))
-        self.known = np.zeros(1 << 16, bool)
-        self.known[[h >> 48 for h in self.places]] = True
+        self.names = list(templates)
+        prints, places = [np.zeros(0, np.uint64)], [np.zeros((0, 2), np.int64)]
+        for number, text in enumerate(templates.values()):
+            h, word = _gram_hashes(_plain(text))
+            if len(h):
+                windows = np.lib.stride_tricks.sliding_window_view(h, min(WINNOW, len(h)))
+                at = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
+                prints.append(h[at])
+                places.append(np.stack([np.full(len(at), number), word[at]], axis=1))
+        order = np.argsort(np.concatenate(prints), kind="stable")
+        self.prints, self.places = np.concatenate(prints)[order], np.concatenate(places)[order]
+        self.known = np.zeros(1 << 20, bool)
+        self.known[self.prints >> np.uint64(44)] = True
+
+    def named(self, name: str, plain: str) -> bool:
+        """Whether the phrases that tell this template from others are in a text of plain words."""
+        padded = f" {plain} "
+        return all(any(spelling in padded for spelling in phrase) for phrase in self.named_by[name])
 
     def candidates(self, text: str) -> dict[str, list[tuple[int, int, int]]]:
         """By template, (word where it would begin, first hit, last hit) per place, most hits first."""
-        h, word = _gram_hashes(text)
-        found: dict[str, set[tuple[int, int]]] = {}
-        for i in np.flatnonzero(self.known[h >> np.uint64(48)]):
-            for name, at in self.places.get(int(h[i]), ()):
-                found.setdefault(name, set()).add((int(word[i]) - at, int(word[i])))
-        return {name: _places(hits) for name, hits in found.items()}
+        plain = _plain(text)
+        h, word = _gram_hashes(plain)
+        hits = np.flatnonzero(self.known[h >> np.uint64(44)])
+        low, high = (np.searchsorted(self.prints, h[hits], side) for side in ("left", "right"))
+        places: dict[int, set[tuple[int, int]]] = {}
+        for i in np.flatnonzero(high > low):
+            at = int(word[hits[i]])
+            for number, before in self.places[low[i] : high[i]].tolist():
+                places.setdefault(number, set()).add((at - before, at))
+        found = {self.names[number]: of_template for number, of_template in places.items()}
+        return {name: _places(of_template) for name, of_template in found.items() if self.named(name, plain)}
 
 
 def _places(hits: set[tuple[int, int]]) -> list[tuple[int, int, int]]:
@@ -184,12 +202,11 @@ def find_licenses(text: str, index: TemplateIndex, min_coverage: float = MIN_COV
         template = index.words[name]
         least = min_coverage * len(template)
         # No alignment matches more words than text and template have in common.
-        if sum(min(n, counts[word]) for word, n in index.counts[name].items()) < least:
+        if len(words) < least or sum(min(n, counts[word]) for word, n in index.counts[name].items()) < least:
             continue
         for n, first, last in _notices(template, words, places, least):
             coverage = n / len(template)
-            notice = f" {' '.join(words[first : last + 1])} "
-            if coverage >= min_coverage and all(phrase in notice for phrase in index.named_by[name]):
+            if coverage >= min_coverage and index.named(name, " ".join(words[first : last + 1])):
                 found.append((-n, -coverage, name, spans[first][0], spans[last][1]))
     chosen: list[tuple] = []
     for n, coverage, name, start, end in sorted(found):

@@ -48,6 +48,24 @@ def test_other_licences_do_not_get_the_name_of_a_similar_one(spark):
     assert not wrong & {r["license"] for r in scan_licenses(frame(spark, texts)).collect()}
 
 
+def test_tells_common_licences_and_versions_apart(spark):
+    expected = {
+        "All rights reserved.": "All rights reserved",
+        "Released under the BSD License.": "BSD line",
+        "Licensed under CC BY 4.0.": "CC-BY-4.0 line",
+        "Licensed under CC BY-NC-SA 4.0.": "CC-BY-NC-SA-4.0 line",
+        "Licensed under the Apache 2.0 license.": "Apache-2.0 line",
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0 line",
+        "This work is licensed under the GNU General Public License.": "GPL line",
+        "// SPDX-License-Identifier: LGPL-2.1-or-later": "LGPL-2.1 identifier",
+        TEMPLATES["GPL-3.0 notice"].replace("either version 3", "either version 2"): "GPL-2.0 notice",
+        TEMPLATES["GPL-3.0 notice"].replace("GNU General", "GNU Affero General"): "AGPL-3.0 notice",
+        TEMPLATES["MPL-2.0"].replace("\n", "\n# "): "MPL-2.0",
+    }
+    rows = scan_licenses(frame(spark, list(expected))).collect()
+    assert [r["license"] for r in sorted(rows)] == list(expected.values())
+
+
 def test_finds_notices_cut_off_at_the_end_or_parted_by_other_text(spark):
     texts, expected = [], []
     for name in ("MIT", "BSD", "GPL-3.0 notice", "Apache-2.0 notice"):

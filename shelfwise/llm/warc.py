@@ -17,6 +17,7 @@ import base64
 import hashlib
 import zlib
 from collections.abc import Iterable, Iterator
+from datetime import UTC, datetime
 from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
@@ -46,6 +47,13 @@ def url_key(url: str) -> str:
     return f"{','.join(reversed(labels))}){parts.path or '/'}{query}"
 
 
+def warc_date(moment: datetime) -> str:
+    """UTC with six decimals, so that dates sort as text; a time without a zone counts as UTC."""
+    if moment.tzinfo is not None:
+        moment = moment.astimezone(UTC).replace(tzinfo=None)
+    return f"{moment.isoformat(timespec='microseconds')}Z"
+
+
 def record(page_id: str, url: str | None, payload: bytes, refers_to: str | None, captured_at: str) -> bytes:
     """One WARC record holding an HTTP response; a revisit keeps only the HTTP header."""
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=UTF-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
@@ -87,18 +95,31 @@ def write_archives(
     revisit_bytes: int = 0,
     captured_at: str = CAPTURED_AT,
     records_per_file: int = RECORDS_PER_FILE,
+    time_column: str | None = None,
 ) -> None:
     """Write one record per page as gzipped WARC files below ``folder``.
 
-    Of equal payloads of at least ``revisit_bytes`` bytes, the smallest page_id
-    is stored and the others refer to it. Null html is an empty payload, a null
-    url leaves out the target. Other columns are ignored.
+    Capture times come from the timestamps in ``time_column``; pages without one
+    get ``captured_at``. Of equal payloads of at least ``revisit_bytes`` bytes, the
+    earliest capture, or of several the smallest page_id, is stored and the others
+    refer to it. Null html is an empty payload, a null url leaves out the target.
+    Other columns are ignored.
     """
     html = text_bytes("html")
+    moment, earliest = F.lit(None).cast("timestamp"), F.min("page_id")
+    if time_column is not None:
+        moment = F.coalesce(F.col(time_column), F.lit(captured_at).cast(pages.schema[time_column].dataType))
+        earliest = F.min(F.struct("moment", "page_id"))["page_id"]
     narrow = stored(
-        pages.select("page_id", F.unhex(F.sha1(html)).alias("digest"), F.octet_length(html).alias("size")), "payloads"
+        pages.select(
+            "page_id",
+            F.unhex(F.sha1(html)).alias("digest"),
+            F.octet_length(html).alias("size"),
+            moment.alias("moment"),
+        ),
+        "payloads",
     ).where(F.col("size") >= revisit_bytes)
-    first = narrow.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n"))
+    first = narrow.groupBy("digest").agg(earliest.alias("refers_to"), F.count(F.lit(1)).alias("n"))
     first = stored(first.where("n > 1"), "first-pages")  # as a plain table, so that the join can split a large group
     revisits = (
         narrow.join(first, "digest")
@@ -106,18 +127,19 @@ def write_archives(
         .select(F.col("page_id").alias("revisit_id"), "refers_to")
         .distinct()
     )
-    rows = pages.select("page_id", "url", html.alias("html"))
+    rows = pages.select("page_id", "url", html.alias("html"), moment.alias("moment"))
     rows = rows.join(revisits, rows["page_id"] == revisits["revisit_id"], "left").select(
-        "page_id", "url", "html", "refers_to"
+        "page_id", "url", "html", "refers_to", "moment"
     )
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
                 built = []
-                for page_id, url, payload, refers_to in zip(*(c.to_pylist() for c in part.columns)):
+                for page_id, url, payload, refers_to, at in zip(*(c.to_pylist() for c in part.columns)):
                     names = ["" if x is None else str(x) for x in (page_id, refers_to)]
-                    whole = record(names[0], url, payload, None if refers_to is None else names[1], captured_at)
+                    date = captured_at if at is None else warc_date(at)
+                    whole = record(names[0], url, payload, None if refers_to is None else names[1], date)
                     built.append(whole[:-1].decode())
                 yield pa.RecordBatch.from_arrays([pa.array(built, pa.string())], ["value"])
 
@@ -243,7 +265,7 @@ def merge_captures(captures: DataFrame) -> DataFrame:
     return map_batches(index.repartitionByRange("url_key", "captured_at", "page_id"), merge, CAPTURE)
 
 
-def archive(pages: DataFrame, revisit_bytes: int = 0) -> DataFrame:
+def archive(pages: DataFrame, revisit_bytes: int = 0, time_column: str | None = None) -> DataFrame:
     """Write pages as WARC files, read them back and return the merged capture index.
 
     One row per page with its full payload's size and digest, whether it is
@@ -251,7 +273,7 @@ def archive(pages: DataFrame, revisit_bytes: int = 0) -> DataFrame:
     time, file and offset. An empty table gives an empty index.
     """
     folder = work_folder(pages.sparkSession, "warc")
-    write_archives(pages, folder, revisit_bytes)
+    write_archives(pages, folder, revisit_bytes, time_column=time_column)
     return merge_captures(read_captures(pages.sparkSession, folder))
 
 

@@ -30,6 +30,20 @@ def test_archives_give_back_every_payload(spark):
         assert keys == sorted(keys)
 
 
+def test_captures_of_one_url_are_ordered_by_time(spark):
+    times = ["2024-03-01 10:00:00.5", None, "2023-05-01 00:00:00", "2024-03-01 10:00:00"]
+    rows = [(i, "http://a.example/", "same", t) for i, t in enumerate(times)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string, seen string")
+    table = table.withColumn("seen", table["seen"].cast("timestamp_ntz"))
+    found = archive(table, time_column="seen").collect()
+    assert [(r["page_id"], r["captured_at"], r["refers_to"]) for r in found] == [
+        (2, "2023-05-01T00:00:00.000000Z", None),
+        (1, "2024-01-01T00:00:00.000000Z", 2),
+        (3, "2024-03-01T10:00:00.000000Z", 2),
+        (0, "2024-03-01T10:00:00.500000Z", 2),
+    ]
+
+
 def test_empty_table(spark):
     assert archive(pages(spark, [])).count() == 0
 

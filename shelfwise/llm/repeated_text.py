@@ -284,22 +284,29 @@ def _ranks(key: np.ndarray) -> np.ndarray:
     return ranks
 
 
+def _suffix_order(symbols: np.ndarray, following: np.ndarray) -> np.ndarray:
+    """Sorting order of one shard's suffixes, ends of strings first."""
+    span = max(len(symbols), int(symbols.max(initial=0))) + 2  # symbols are numbered over all shards
+    rank, step = symbols, following
+    for _ in range(3):  # eight symbols: whole strings
+        rank = _ranks(rank * span + np.where(symbols > 0, rank[step], 0))
+        step = np.where(symbols[step] > 0, following[step], step)
+    return _order((symbols > 0) * span + rank)
+
+
 def merged_classes(symbols: np.ndarray, following: np.ndarray, shard: np.ndarray, rounds: int) -> np.ndarray:
     """Number the suffixes so that those alike in their first ``rounds`` symbols share a number.
 
     ``symbols[i]`` (0: end of string) heads suffix ``i``, and ``following[i]`` is the next
-    suffix of its string. ``shard`` is ascending. Each shard's suffixes are sorted once.
+    suffix of its string. ``shard`` is ascending. Each shard's suffixes are sorted once, by themselves.
     The shards are then merged from their transforms alone: starting from the
     shards one after another, every round deals the rows out by their preceding
     symbol, which refines the interleave by one symbol. Ends of strings keep
     their place.
     """
     n = len(symbols)
-    rank, step = symbols, following
-    for _ in range(3):  # eight symbols: whole strings
-        rank = _ranks(rank * (n + 2) + np.where(symbols > 0, rank[step], 0))
-        step = np.where(symbols[step] > 0, following[step], step)
-    order = _order((shard * 2 + (symbols > 0)) * (n + 2) + rank)
+    cuts = [0, *(np.flatnonzero(np.diff(shard)) + 1).tolist(), n]
+    order = np.concatenate([a + _suffix_order(symbols[a:b], following[a:b] - a) for a, b in zip(cuts, cuts[1:])])
     before = np.zeros(n, np.int64)  # the symbol that precedes a suffix; 0 at the start of a string
     inner = symbols > 0
     before[following[inner]] = symbols[inner]

@@ -1,6 +1,9 @@
 import hashlib
 import random
 
+import numpy as np
+
+from shelfwise.llm import repeated_text
 from shelfwise.llm.repeated_text import remove_repeats, repeated_windows
 from tests.llm.documents import SCHEMA, frame, odd_texts, sentence
 
@@ -51,5 +54,18 @@ def test_merged_shards_equal_a_plain_search():
             seen.add(text[i : i + 100])
 
 
+def test_shards_are_sorted_by_themselves_and_then_merged(monkeypatch):
+    sizes, ranks = [], repeated_text._ranks
+    monkeypatch.setattr(repeated_text, "_ranks", lambda key: sizes.append(len(key)) or ranks(key))
+    rng = random.Random(1)
+    strings = [[rng.choice((1, 2, 900)) for _ in range(5)] + [0] for _ in range(60)]
+    symbols = np.array(sum(strings, []))
+    following = np.arange(len(symbols)) + (symbols > 0)
+    classes = repeated_text.merged_classes(symbols, following, np.arange(len(symbols)) // 120, 5)
+    assert max(sizes) == 120
+    whole = [(tuple(s), int(classes[6 * i])) for i, s in enumerate(strings)]
+    assert len({s for s, _ in whole}) == len({c for _, c in whole}) == len(set(whole))
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -88,15 +88,17 @@ def collocations(docs: DataFrame, top: int = TOP, least: int = LEAST) -> DataFra
     words = every.where(F.col("a") >= least)
     frequent = frequent_words(words)
     pairs = stored(count_phrases(texts, 2, frequent).where(F.col("a") >= least).withColumn("size", F.lit(2)), "pairs")
-    pairs_scored = stored(scored(pairs, words), "scored-pairs")
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.col("score").desc(), "phrase"))
+    pairs_scored = scored(pairs, words)
+    running = F.sum("pairs").over(Window.partitionBy("lang").orderBy(F.col("score").desc()))
+    per_score = pairs_scored.groupBy("lang", "score").agg(F.count(F.lit(1)).alias("pairs"))  # a million scores at most
+    ranked = stored(per_score.select("lang", "score", running.alias("above")), "pair-ranks")
 
     grams = pairs
     grown = spark.createDataFrame([], "lang string, phrase string")
     bars = pairs.select("lang").distinct().withColumns({"bar": F.lit(None).cast("long"), "reach": F.lit(2 * top).cast("long")})
     while True:
-        ranked = pairs_scored.select("lang", "score", place.alias("place"))
-        at_reach = ranked.join(bars.select("lang", "reach"), "lang").where("place = reach").select("lang", F.col("score").alias("at"))
+        in_reach = ranked.join(bars.select("lang", "reach"), "lang").where("above >= reach")
+        at_reach = in_reach.groupBy("lang").agg(F.max("score").alias("at"))
         bars = stored(
             bars.join(at_reach, "lang", "left").select(
                 "lang", F.when(F.col("bar").isNull(), F.coalesce("at", F.lit(0))).otherwise(F.col("bar")).alias("bar"), "reach"

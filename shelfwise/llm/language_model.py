@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from shelfwise.llm.common import held_out, map_batches, read, stored, text_bytes
 from shelfwise.llm.ngram_trie import NgramTrie, decode_monotone, encode_monotone, relative_triples
 
-BLOCK_TOKENS = 2_000_000  # some 200 MB in a task
+BLOCK_TOKENS = 1_000_000  # some 200 MB in a task
 RANGE_TOKENS = 2_000_000  # of all blocks, per range of hashes
 PRIOR = {2: 500.0, 3: 20.0}  # weight of the shorter context's probability, in occurrences
 _KEY_BITS = {1: 56, 2: 40, 3: 40}
@@ -129,30 +129,15 @@ class _Grams:
     def __init__(self, block: dict, range_bits: int):
         self.hashes = np.frombuffer(block["hashes"], np.uint64)
         self.words, self.tokens = len(self.hashes), unpack(block["tokens"])
-        self.start, self.range_bits = block["context"], range_bits
-        t = self.tokens
-        # Contexts of each token but the context itself; none reaches across an end.
-        self.third = t[self.start :]
-        self.second = t[self.start - 1 : -1]
-        before = np.concatenate([[_END], t])[self.start - 1 : -2]
-        known = np.arange(len(self.third)) + self.start >= 2
-        self.first = np.where(known & (self.second != _END), before, -1)
-        self.pairs, self.pair_of = np.unique(self.second * self.words + self.third, return_inverse=True)
-        self.with_two = np.flatnonzero(self.first >= 0)
-        triples = self._pair_before() * len(self.pairs) + self.pair_of[self.with_two]
+        self.range_bits, start, t = range_bits, block["context"], self.tokens
+        self.third, second = t[start:], t[start - 1 : -1]
+        self.pairs, ending_here = np.unique(t[:-1] * self.words + t[1:], return_inverse=True)
+        self.pair_of = ending_here[start - 1 :]
+        # A token has two words before it unless its text, or the task's first block, starts with the second.
+        self.with_two = np.flatnonzero((second != _END) & (np.arange(len(second)) + start >= 2))
+        triples = ending_here[self.with_two + start - 2] * len(self.pairs) + self.pair_of[self.with_two]
         self.triples, self.triple_of = np.unique(triples, return_inverse=True)
 
-    def _pair_before(self) -> np.ndarray:
-        """Number of the pair (first, second), past the known pairs where it lies before the block."""
-        keys = self.first[self.with_two] * self.words + self.second[self.with_two]
-        at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
-        outside = self.pairs[at] != keys
-        if outside.any():  # only the pair that ends the text before this block
-            self.pairs = np.union1d(self.pairs, keys[outside])
-            self.pair_of = np.searchsorted(self.pairs, self.second * self.words + self.third)
-            at = np.searchsorted(self.pairs, keys)
-        return at
-
     def counts(self, size: int, train: np.ndarray) -> np.ndarray:
         """Occurrences of each n-gram in training texts."""
         places, number = {
@@ -170,7 +155,7 @@ class _Grams:
             h = _mixed(h[self.pairs // self.words], second)
         if size > 2:
             h = _mixed(h[self.triples // len(self.pairs)], second[self.triples % len(self.pairs)])
-        order = np.argsort(h, kind="stable")
+        order = np.argsort(h)
         h = h[order]
         ranges = (h >> np.uint64(63 - self.range_bits) >> np.uint64(1)).astype(np.int64)
         keys = (h << np.uint64(self.range_bits) >> np.uint64(64 - _KEY_BITS[size])).astype(np.int64)
@@ -250,6 +235,16 @@ def _model_slice(grams: _Grams, totals: dict[int, np.ndarray], tokens: int, word
     return NgramTrie(single, grams.pairs, pair_p, triples, triple_p)
 
 
+def _token_scores(grams: _Grams, model: NgramTrie) -> np.ndarray:
+    """log10 probability of each token; equal n-grams are looked up once, in the order of the trie."""
+    first, second = np.divmod(grams.pairs, grams.words)
+    places = model.find_pairs(first, second)
+    scores = model.log10(second, places)[grams.pair_of]
+    before, last = np.divmod(grams.triples, len(grams.pairs))
+    scores[grams.with_two] = model.log10(second[last], places[last], places[before])[grams.triple_of]
+    return scores
+
+
 def _scored(blocks: DataFrame, answers: DataFrame, range_bits: int, tokens: int, words: int) -> DataFrame:
     def score(texts: pa.Table, counts: pa.Table) -> pa.Table:
         block = texts.to_pylist()[0]
@@ -265,7 +260,7 @@ def _scored(blocks: DataFrame, answers: DataFrame, range_bits: int, tokens: int,
             np.ones(len(seen)),
             seen > 0,
             np.log10((seen + 0.5) / (tokens + 0.5 * (words + 1))),
-            _model_slice(grams, totals, tokens, words).log10(grams.first, grams.second, grams.third),
+            _token_scores(grams, _model_slice(grams, totals, tokens, words)),
         ]
         doc = np.repeat(np.arange(len(block["lengths"])), block["lengths"])
         sums = [np.bincount(doc, x) for x in per_token]

@@ -88,15 +88,22 @@ class NgramTrie:
     def _level(self, i: int) -> np.ndarray:
         return self.map[self.ends[i] : self.ends[i + 1]]
 
-    def log10(self, first: np.ndarray, second: np.ndarray, third: np.ndarray) -> np.ndarray:
-        """log10 p(third | first, second) from the longest context known; first -1: none."""
-        pairs, triples = decode_monotone(self._level(0)), decode_monotone(self._level(1))
+    def find_pairs(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """Place of each pair of words, or -1. Queries in rising order are fastest."""
+        return find(decode_monotone(self._level(0)), first * self.words + second)
+
+    def log10(self, word: np.ndarray, last: np.ndarray, before: np.ndarray | None = None) -> np.ndarray:
+        """log10 probability of each word from the longest context known.
+
+        ``last`` is the place of the pair that ends with the word, ``before`` that of the
+        pair of words before it; -1 where unknown.
+        """
         single, pair_p, triple_p = (np.frombuffer(self._level(i), np.uint16) for i in (2, 3, 4))
-        steps = single[third]
-        last = find(pairs, second * self.words + third)
+        steps = single[word]
         steps[last >= 0] = pair_p[last[last >= 0]]
-        before = np.where(first >= 0, find(pairs, first * self.words + second), -1)
-        places = np.flatnonzero((last >= 0) & (before >= 0))
-        found = find(triples, relative_triples(pairs, self.words, before[places], last[places]))
-        steps[places[found >= 0]] = triple_p[found[found >= 0]]
+        if before is not None:
+            pairs, triples = decode_monotone(self._level(0)), decode_monotone(self._level(1))
+            both = np.flatnonzero((last >= 0) & (before >= 0))
+            found = find(triples, relative_triples(pairs, self.words, before[both], last[both]))
+            steps[both[found >= 0]] = triple_p[found[found >= 0]]
         return steps * (_LOWEST / _STEPS)

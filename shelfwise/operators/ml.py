@@ -18,6 +18,8 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -26,9 +28,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.numeric import round_half_away
+from shelfwise.operators import boosting
 from shelfwise.operators.features import CATEGORICAL_FEATURES, LABEL, MODEL_INPUTS, NUMERIC_FEATURES
 from shelfwise.operators.metrics import classification_metrics, ranking_metrics
 from shelfwise.operators.ordering import global_row_number, materialize
+from shelfwise.session import share_package
 
 DEFAULT_SEED = 42
 UNKNOWN_LEVEL = "Unknown"
@@ -41,6 +45,9 @@ PROBABILITY = "churn_probability"
 FOREST_PARTITIONS = 64
 BACKTEST_PARTITIONS = 16
 
+# Tuned models are fitted on at most this many training rows, some 20 MB.
+SAMPLE_ROWS = 100_000
+
 
 def _class_ranks(df: DataFrame, label: str, seed: int, key: str, name: str) -> tuple[DataFrame, dict]:
     """Rank rows 1..n_c within each label class in seeded hash order; return class sizes."""
@@ -280,12 +287,17 @@ def fit_baseline(train: DataFrame, seed: int = DEFAULT_SEED) -> PriorBaseline:
 def fit_model(train: DataFrame, kind: str, seed: int = DEFAULT_SEED, **params):
     """Fit preprocessing and one classifier on training rows; return a scorer.
 
-    ``kind`` is 'baseline', 'logistic', 'forest' or 'boosting'. Non-baseline
-    results are ``PipelineModel``s (preprocessing stages + classifier).
+    ``kind`` is 'baseline', 'logistic', 'forest', 'boosting' or 'histogram'. Results
+    of the middle three are ``PipelineModel``s (preprocessing stages + classifier);
+    'histogram' gives a ``HistogramModel``, whose settings ``tune_model`` searches.
     """
     if kind == "baseline":
         return fit_baseline(train, seed)
     prep = fit_preprocessing(train)
+    if kind == "histogram":
+        sample = _training_sample(train, prep, params.pop("rows", SAMPLE_ROWS))
+        row = boosting.fit_many(train.sparkSession, [sample], [params | {"sample": 0}]).first()
+        return boosting.HistogramModel(PipelineModel(prep.stages()), boosting.trees_of(row, params["rounds"]), PROBABILITY)
     weighted = balanced_weights(train)
     prepared = prep.transform(weighted)
     if kind == "logistic":
@@ -301,10 +313,14 @@ def fit_model(train: DataFrame, kind: str, seed: int = DEFAULT_SEED, **params):
     return PipelineModel([*prep.stages(), model])
 
 
+def _training_sample(train: DataFrame, prep: Preprocessing, rows: int) -> boosting.Sample:
+    return boosting.sample_rows(prep.transform(balanced_weights(train)), "customer_id", LABEL, rows)
+
+
 def churn_probability(scorer, df: DataFrame) -> DataFrame:
     """Score rows: probability of churn_90d = 1 as a double column."""
     out = scorer.transform(df)
-    if isinstance(scorer, PriorBaseline):
+    if isinstance(scorer, (PriorBaseline, boosting.HistogramModel)):
         return out
     prob = vector_to_array(F.col("probability"))[1]
     keep = [c for c in df.columns]
@@ -394,110 +410,96 @@ def backtest_churn_model(features_at: dict[str, DataFrame], kind: str = "boostin
     )
 
 
-# Boosting search grid. The fourth axis stands in for an L2 leaf penalty,
-# which Spark's gradient-boosted trees lack: minimum training rows per leaf.
+# Boosting search grid; regularisation is the L2 penalty on leaf values.
 TUNING_GRID = {
     "rounds": [100, 150, 200],
     "learning_rate": [0.03, 0.05, 0.1],
     "max_depth": [4, 6, 8],
-    "regularisation": [20, 40, 80],
+    "regularisation": [0.0, 1.0, 5.0],
 }
+SETTING = ["rounds", "learning_rate", "max_depth", "regularisation"]
 
 
 def grid_settings(grid: dict | None = None) -> list[dict]:
     grid = grid or TUNING_GRID
-    keys = ["rounds", "learning_rate", "max_depth", "regularisation"]
-    return [dict(zip(keys, values)) for values in itertools.product(*[grid[k] for k in keys])]
+    return [dict(zip(SETTING, values)) for values in itertools.product(*[grid[k] for k in SETTING])]
 
 
-def _prefix_margins(model, df: DataFrame, rounds: list[int]) -> DataFrame:
-    """Boosting margins of the first r trees for each r in ``rounds``.
+def _fold_margins(held: DataFrame, models: list[tuple[dict, boosting.Trees]], rounds: list[int]) -> DataFrame:
+    """Margins of held-out rows under every model and round count, one row each.
 
-    Gradient boosting without subsampling is deterministic, so the first r
-    trees of a longer fit are the r-round model; its margin orders rows the
-    same way as its probability, which is all ranking metrics need.
+    Boosting is deterministic, so the first trees of a longer fit are the shorter
+    fit; its margin orders rows like its probability, which is all that ranking needs.
     """
-    trees, weights = model.trees, model.treeWeights
-    out = df
-    for i, tree in enumerate(trees[: max(rounds)]):
-        out = tree.setPredictionCol(f"_t{i}").transform(out)
-    cols = []
-    for r in rounds:
-        terms = [F.col(f"_t{i}") * float(weights[i]) for i in range(r)]
-        cols.append(sum(terms[1:], terms[0]).alias(f"_m{r}"))
-    return out.select(LABEL, *cols)
-
-
-def tune_model(
-    folds: DataFrame, k: int = 5, seed: int = DEFAULT_SEED, grid: dict | None = None, parallelism: int = 8
-) -> DataFrame:
+    share_package(held.sparkSession)
+    sent = held.sparkSession.sparkContext.broadcast(models)
+
+    def score(batches):
+        for batch in batches:
+            labels = batch.column(0).to_numpy()
+            x = batch.column(1).flatten().to_numpy().reshape(len(labels), -1).astype(np.float64)
+            for shape, trees in sent.value:
+                for r, margin in zip(rounds, trees.margins(x, rounds)):
+                    values = [labels, margin, *(np.full(len(labels), v) for v in (r, *shape.values()))]
+                    yield pa.RecordBatch.from_arrays([pa.array(v) for v in values], [LABEL, PROBABILITY, *SETTING])
+
+    rows = held.select(F.col(LABEL).cast("long"), vector_to_array(FEATURES_VECTOR, "float32"))
+    schema = f"{LABEL} long, {PROBABILITY} double, rounds long, learning_rate double, max_depth long, regularisation double"
+    return rows.mapInArrow(score, schema)
+
+
+def tune_model(folds: DataFrame, k: int = 5, grid: dict | None = None, rows: int = SAMPLE_ROWS) -> DataFrame:
     """Mean cross-validated average precision of every boosting setting; best marked.
 
-    Fold preprocessing is fitted once per fold and shared by all settings. For
-    each (learning rate, depth, leaf size, fold) one fit with the largest
-    round count is made; smaller round counts are scored from its leading
-    trees. Fits run concurrently as separate Spark jobs.
+    Each (learning rate, depth, penalty, fold) is one fit with the largest round count, in a
+    Spark task of its own, on at most ``rows`` training rows; smaller round counts are its
+    leading trees. All held-out rows are scored.
     """
     spark = folds.sparkSession
     grid = grid or TUNING_GRID
-    settings = grid_settings(grid)
     rounds = sorted(grid["rounds"])
-    prepared = []
-    for f, tr, va in _fold_sets(folds, k):
+    shapes = [dict(zip(SETTING[1:], v)) for v in itertools.product(*[grid[c] for c in SETTING[1:]])]
+    samples, held = [], []
+    for _, tr, va in _fold_sets(folds, k):
         prep = fit_preprocessing(tr)
-        tr_p = materialize(prep.transform(balanced_weights(tr)).select(FEATURES_VECTOR, LABEL, WEIGHT))
-        va_p = materialize(prep.transform(va).select(FEATURES_VECTOR, LABEL))
-        prepared.append((f, tr_p, va_p))
-    shapes = sorted({(s["learning_rate"], s["max_depth"], s["regularisation"]) for s in settings})
-
-    def run(job):
-        (rate, depth, leaf), (f, tr_p, va_p) = job
-        model = boosted_estimator(rounds[-1], rate, depth, int(leaf), seed).fit(tr_p)
-        margins = _prefix_margins(model, va_p, rounds)
-        parts = [
-            margins.select(LABEL, F.col(f"_m{r}").alias(PROBABILITY)).withColumns(
-                {
-                    "rounds": F.lit(r),
-                    "learning_rate": F.lit(float(rate)),
-                    "max_depth": F.lit(depth),
-                    "regularisation": F.lit(float(leaf)),
-                    "fold": F.lit(f),
-                }
-            )
-            for r in rounds
-        ]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return materialize(out)
-
-    jobs = [(shape, p) for shape in shapes for p in prepared]
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        parts = list(pool.map(run, jobs))
-    scores = parts[0]
-    for p in parts[1:]:
-        scores = scores.unionByName(p)
-    keys = ["rounds", "learning_rate", "max_depth", "regularisation"]
-    ap = ranking_metrics(scores, LABEL, PROBABILITY, [*keys, "fold"])
-    per_setting = ap.groupBy(*keys).agg(F.avg("average_precision").alias("_ap"))
+        samples.append(_training_sample(tr, prep, rows))
+        held.append(prep.transform(va))
+    jobs = [
+        {"sample": f, "rounds": rounds[-1], "learning_rate": s["learning_rate"], "max_depth": s["max_depth"], "l2": s["regularisation"]}
+        for s in sorted(shapes, key=lambda s: -s["max_depth"])  # long fits first
+        for f in range(k)
+    ]
+    fitted = materialize(boosting.fit_many(spark, samples, jobs))
+    scores = []
+    for f in range(k):
+        models = []
+        for row in fitted.where(F.col("setting").isin([i for i, job in enumerate(jobs) if job["sample"] == f])).collect():
+            job = jobs[row["setting"]]
+            shape = {"learning_rate": float(job["learning_rate"]), "max_depth": job["max_depth"], "regularisation": float(job["l2"])}
+            models.append((shape, boosting.trees_of(row, rounds[-1])))
+        scores.append(_fold_margins(held[f], models, rounds).withColumn("fold", F.lit(f)))
+    scores = materialize(reduce(DataFrame.unionByName, scores))
+    ap = ranking_metrics(scores, LABEL, PROBABILITY, [*SETTING, "fold"])
+    per_setting = ap.groupBy(*SETTING).agg(F.avg("average_precision").alias("_ap"))
     table = spark.createDataFrame(
-        [(i, s["rounds"], float(s["learning_rate"]), s["max_depth"], float(s["regularisation"])) for i, s in enumerate(settings)],
+        [(i, s["rounds"], float(s["learning_rate"]), s["max_depth"], float(s["regularisation"])) for i, s in enumerate(grid_settings(grid))],
         "setting int, rounds int, learning_rate double, max_depth int, regularisation double",
     )
-    out = table.join(per_setting, keys, "left").withColumn("cv_average_precision", round_half_away("_ap", 4))
+    out = table.join(per_setting, SETTING, "left").withColumn("cv_average_precision", round_half_away("_ap", 4))
     # One row per setting (81 by default): a plain window ranks them.
-    best_first = Window.orderBy(F.col("_ap").desc_nulls_last(), F.col("setting").asc())
+    best_first = Window.orderBy(F.col("cv_average_precision").desc_nulls_last(), F.col("setting").asc())
     out = out.withColumn("is_best", F.row_number().over(best_first) == 1)
-    return out.orderBy("setting").select(*keys, "cv_average_precision", "is_best")
+    return out.orderBy("setting").select(*SETTING, "cv_average_precision", "is_best")
 
 
 def best_setting(tuned: DataFrame) -> dict:
+    """The best row of ``tune_model`` as settings of ``fit_model(..., "histogram")``."""
     row = tuned.filter("is_best").first()
     return {
         "rounds": row["rounds"],
         "learning_rate": row["learning_rate"],
         "max_depth": row["max_depth"],
-        "min_rows_per_leaf": int(row["regularisation"]),
+        "l2": row["regularisation"],
     }
 
 
@@ -505,7 +507,7 @@ def best_setting(tuned: DataFrame) -> dict:
 
 
 def permutation_importance(
-    model: PipelineModel,
+    model: PipelineModel | boosting.HistogramModel,
     test: DataFrame,
     repeats: int = 10,
     top: int = 15,

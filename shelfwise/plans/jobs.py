@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.numeric import round_half_away
 from shelfwise.operators import cleaning, features, ml, quality, scoring, warehouse
+from shelfwise.operators.boosting import HistogramModel
 from shelfwise.operators.metrics import best_threshold, classification_metrics, profit_curve, ranking_metrics
 from shelfwise.operators.ordering import materialize
 from shelfwise.session import ensure_checkpoint_dir
@@ -208,6 +209,18 @@ def _metric_rows(section: str, row, names: list[str]) -> list[tuple[str, str, fl
     return [(section, n, None if row[n] is None else round(float(row[n]), 4)) for n in names]
 
 
+def tune_churn_model(
+    folds: DataFrame, model_folder: str, seed: int = ml.DEFAULT_SEED, grid: dict | None = None, k: int = 5
+) -> tuple[DataFrame, HistogramModel]:
+    """Search the boosting settings, refit the best on all folds and save it with the search results."""
+    spark = folds.sparkSession
+    write_table(ml.tune_model(folds, k=k, grid=grid), model_folder, "tuning_results", formats=("parquet",))
+    tuned = spark.read.parquet(table_path(model_folder, "tuning_results"))
+    model = ml.fit_model(folds, "histogram", seed, **ml.best_setting(tuned))
+    model.save(spark, os.path.join(model_folder, "churn_model"))
+    return tuned, model
+
+
 def train_churn_model(
     spark: SparkSession,
     features_path: str,
@@ -219,9 +232,9 @@ def train_churn_model(
 ) -> DataFrame:
     """Split, benchmark four classifiers, tune boosting, evaluate on the holdout, save.
 
-    Writes the fitted ``PipelineModel`` (preprocessing and classifier) to
-    ``model_folder/churn_model`` and the metrics report as JSON; returns the
-    report as (section, metric, value) rows.
+    Writes the tuned model (preprocessing and trees) to ``model_folder/churn_model``,
+    a new folder, and the metrics report as JSON; returns the report as (section,
+    metric, value) rows.
     """
     feats = materialize(spark.read.parquet(features_path))
     split = materialize(ml.stratified_split(feats, seed=seed))
@@ -234,12 +247,7 @@ def train_churn_model(
     for r in bench.collect():
         rows += _metric_rows(f"benchmark:{r['model']}", r, [c for c in bench.columns if c != "model"])
 
-    tuned = ml.tune_model(folds, k=k, seed=seed, grid=grid, parallelism=parallelism)
-    write_table(tuned, model_folder, "tuning_results", formats=("parquet",))
-    best = ml.best_setting(tuned)
-    model = ml.fit_model(train, "boosting", seed, **best)
-    model.write().overwrite().save(os.path.join(model_folder, "churn_model"))
-
+    tuned, model = tune_churn_model(folds, model_folder, seed, grid, k)
     scored = materialize(ml.churn_probability(model, test))
     rank = ranking_metrics(scored).first()
     cls = classification_metrics(scored).first()
@@ -264,7 +272,7 @@ def train_churn_model(
     write_table(report, model_folder, "evaluation_metrics", formats=("parquet",))
     summary = {
         "metrics": [{"section": s, "metric": m, "value": v} for s, m, v in rows],
-        "best_setting": best,
+        "best_setting": ml.best_setting(tuned),
         "numeric_features": features.NUMERIC_FEATURES,
         "categorical_features": features.CATEGORICAL_FEATURES,
     }
@@ -277,7 +285,7 @@ def train_churn_model(
 # ------------------------------------------------------------------ scoring
 
 
-def score_customers(model: PipelineModel, feats: DataFrame) -> DataFrame:
+def score_customers(model: PipelineModel | HistogramModel, feats: DataFrame) -> DataFrame:
     """Churn probability (4 decimals), risk tier and action for every feature row."""
     scored = ml.churn_probability(model, feats)
     scored = scored.withColumn("churn_probability", round_half_away("churn_probability", 4))
@@ -286,7 +294,7 @@ def score_customers(model: PipelineModel, feats: DataFrame) -> DataFrame:
 
 def score_churn_batch(spark: SparkSession, features_path: str, model_path: str, out_folder: str) -> DataFrame:
     """Load the saved model, score every feature row and write the scored table."""
-    model = PipelineModel.load(model_path)
+    model = HistogramModel.load(spark, model_path)
     scored = score_customers(model, spark.read.parquet(features_path))
     write_table(scored, out_folder, "scored_customers")
     out = spark.read.parquet(table_path(out_folder, "scored_customers"))

@@ -9,6 +9,7 @@ cleaning job wrote, so that filters and column selection reach their files.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ from shelfwise.operators import ml
 from shelfwise.operators import quality as qa
 from shelfwise.operators import scoring as sc
 from shelfwise.operators import trends as tr
+from shelfwise.operators.boosting import HistogramModel
 from shelfwise.operators.approx import approx_monthly_active_customers as _approx_mac
 from shelfwise.operators.approx import approx_order_value_quantiles as _approx_q
 from shelfwise.operators.ordering import materialize
@@ -495,19 +497,29 @@ def backtest_churn_model(spark: SparkSession, folder: str, cutoffs: tuple[str, .
     )
 
 
+def _tuned_models(folder: str) -> str:
+    """Where the tuned models of one raw folder are published."""
+    return os.path.join("models", hashlib.sha256(folder.encode()).hexdigest()[:16])
+
+
 def tune_model(spark: SparkSession, folder: str) -> DataFrame:
-    return ml.tune_model(_folds(spark, folder))
+    """Search the boosting settings; the best is refitted on all training rows and published."""
+    folds = _folds(spark, folder)
+    return jobs.publish_output(spark, _tuned_models(folder), lambda out: jobs.tune_churn_model(folds, out)[0])[0]
 
 
-def permutation_importance(spark: SparkSession, folder: str, tuned_setting: dict | None = None) -> DataFrame:
-    """Permutation importance of the boosting model on the holdout.
+def _tuned_model(spark: SparkSession, folder: str) -> str:
+    """Path of the model last tuned on this folder; tunes one where there is none."""
+    published = jobs.output_folder(spark, _tuned_models(folder))
+    if current_version(spark, published) is None:
+        tune_model(spark, folder)
+    return os.path.join(current_version(spark, published), "churn_model")
 
-    ``tuned_setting`` is the best setting found by ``tune_model``; without it
-    the default boosting setting is used.
-    """
-    split = _split(spark, folder)
-    model = ml.fit_model(split.filter("split = 'train'"), "boosting", **(tuned_setting or {}))
-    return ml.permutation_importance(model, split.filter("split = 'test'"))
+
+def permutation_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """Permutation importance of the tuned model's inputs on the holdout."""
+    model = HistogramModel.load(spark, _tuned_model(spark, folder))
+    return ml.permutation_importance(model, _split(spark, folder).filter("split = 'test'"))
 
 
 def train_churn_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -515,26 +527,17 @@ def train_churn_model(spark: SparkSession, folder: str) -> DataFrame:
         churn_features(spark, folder).write.parquet(table_path(out, "churn_features"))
         return jobs.train_churn_model(spark, table_path(out, "churn_features"), out)
 
-    return jobs.publish_output(spark, "train", train)[0]
+    return jobs.publish_output(spark, _tuned_models(folder), train)[0]
 
 
 def score_churn_batch(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
-    """Score every feature row with a saved model.
-
-    Without ``model_path`` this is the model that ``train_churn_model`` published last. Where
-    none has been trained, a boosting model with the default setting is fitted on
-    the training split and saved first, then loaded back for scoring.
-    """
-    trained = current_version(spark, jobs.output_folder(spark, "train"))
-    saved = model_path or (trained and os.path.join(trained, "churn_model"))
+    """Score every feature row with a saved model, by default the one last tuned on this folder."""
+    saved = model_path or _tuned_model(spark, folder)
 
     def score(out: str) -> DataFrame:
-        path, model = table_path(out, "churn_features"), saved or os.path.join(out, "churn_model")
+        path = table_path(out, "churn_features")
         churn_features(spark, folder).write.parquet(path)
-        if not saved:
-            split = materialize(ml.stratified_split(spark.read.parquet(path)))
-            ml.fit_model(split.filter("split = 'train'"), "boosting").write().save(model)
-        return jobs.score_churn_batch(spark, path, model, out)
+        return jobs.score_churn_batch(spark, path, saved, out)
 
     return jobs.publish_output(spark, "score", score)[0]
 

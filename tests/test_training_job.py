@@ -1,9 +1,9 @@
 import os
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from shelfwise.operators import ml
+from shelfwise.operators.boosting import HistogramModel
 from shelfwise.plans import jobs
 from tests.test_ml import _planted
 
@@ -14,14 +14,14 @@ SMALL_GRID = {"rounds": [10, 20], "learning_rate": [0.1], "max_depth": [3], "reg
 def test_tune_prefix_scores_equal_separate_fits(spark):
     df = _planted(spark, n=300)
     folds = ml.stratified_folds(df, k=2, seed=3)
-    tuned = {r["rounds"]: r for r in ml.tune_model(folds, k=2, grid=SMALL_GRID, parallelism=2).collect()}
+    tuned = {r["rounds"]: r for r in ml.tune_model(folds, k=2, grid=SMALL_GRID).collect()}
     assert sum(r["is_best"] for r in tuned.values()) == 1
     # The 10-round setting scored from the leading trees of a 20-round fit
     # equals a separate 10-round fit.
     scores = []
     for f in range(2):
         tr, va = folds.filter(F.col("fold") != f), folds.filter(F.col("fold") == f)
-        model = ml.fit_model(tr, "boosting", rounds=10, learning_rate=0.1, max_depth=3, min_rows_per_leaf=5)
+        model = ml.fit_model(tr, "histogram", rounds=10, learning_rate=0.1, max_depth=3, l2=5.0)
         scored = ml.churn_probability(model, va)
         from shelfwise.operators.metrics import ranking_metrics
 
@@ -42,6 +42,6 @@ def test_training_job_writes_report_and_reloadable_model(spark, scratch):
     assert os.path.isdir(os.path.join(scratch, "models", "evaluation_report.json"))
     scored = jobs.score_churn_batch(spark, path, os.path.join(scratch, "models", "churn_model"), os.path.join(scratch, "scored"))
     assert scored.count() == 300
-    again = jobs.score_customers(PipelineModel.load(os.path.join(scratch, "models", "churn_model")), feats)
+    again = jobs.score_customers(HistogramModel.load(spark, os.path.join(scratch, "models", "churn_model")), feats)
     joined = scored.join(again.select("customer_id", F.col("churn_probability").alias("p2")), "customer_id")
     assert joined.filter(F.col("churn_probability") != F.col("p2")).count() == 0

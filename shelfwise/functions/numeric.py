@@ -8,6 +8,8 @@ on doubles does not).
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -42,6 +44,20 @@ def rounded_ratio(num, den, scale: int = 2, factor: int = 1) -> Column:
     return F.round(F.try_divide(_col(num).cast(exact) * F.lit(factor), _col(den).cast(exact)), scale).cast("double")
 
 
+def rounded_mean(c, scale: int = 2) -> Column:
+    """Mean of money or rounded figures, rounded half away from zero as a double.
+
+    Taken in decimals, so the mean of 1.00 and 1.01 gives 1.01.
+    """
+    return F.round(F.avg(_col(c).cast(DecimalType(26, 12))), scale).cast("double")
+
+
+def share_at_most(part, total, percent: float) -> Column:
+    """Whether ``part`` is at most ``percent`` % of ``total``, compared exactly; NULL without a total."""
+    limit = _col(total).cast(DecimalType(24, 2)) * F.lit(Decimal(str(percent))).cast(DecimalType(8, 4))
+    return F.when(_col(total) != 0, _col(part).cast(DecimalType(24, 2)) * F.lit(100) <= limit)
+
+
 def ratio(num, den) -> Column:
     """``num / den`` as a double, NULL when the denominator is zero or NULL."""
     return F.try_divide(_col(num).cast("double"), _col(den).cast("double"))

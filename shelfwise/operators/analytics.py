@@ -9,10 +9,12 @@ ordering helper; plain windows appear only over tables bounded by design
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.numeric import MONEY, money, pct, ratio, round_half_away, rounded_ratio
+from shelfwise.functions.numeric import MONEY, money, pct, ratio, round_half_away, rounded_mean, rounded_ratio, share_at_most
 from shelfwise.operators.joins import lookup_join
 from shelfwise.operators.ordering import global_row_number, global_running_sum, ntile_from_row_number
 
@@ -281,8 +283,9 @@ def product_pareto(items: DataFrame, dim_prod: DataFrame) -> DataFrame:
         [F.col("realized_gross_profit").desc(), F.col("product_id").asc()],
         {"_cum_profit": "realized_gross_profit"},
     )
-    share = ratio(F.col("_cum_rev") * 100.0, F.lit(total_rev))
-    abc = F.when(share <= ABC_CLASSES[0][0], ABC_CLASSES[0][1]).when(share <= ABC_CLASSES[1][0], ABC_CLASSES[1][1])
+    (first, class_a), (second, class_b) = ABC_CLASSES
+    within = [share_at_most("_cum_rev", F.lit(total_rev), limit) for limit in (first, second)]
+    abc = F.when(within[0], class_a).when(within[1], class_b)
     realized = pct("realized_gross_profit", "net_revenue")
     target = (F.col("standard_margin_rate") * 100).cast("double")
     return running.select(
@@ -308,7 +311,7 @@ def abc_summary(pareto: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("sku_count"),
         money(F.sum("net_revenue")).alias("class_total_revenue"),
         money(F.sum("realized_gross_profit")).alias("class_total_profit"),
-        F.avg("margin_variance_pts").alias("_erosion"),
+        rounded_mean("margin_variance_pts").alias("avg_margin_erosion_points"),
     )
     everything = Window.partitionBy()  # at most three class rows
     return cls.select(
@@ -318,7 +321,7 @@ def abc_summary(pareto: DataFrame) -> DataFrame:
         pct("class_total_revenue", F.sum("class_total_revenue").over(everything)).alias("revenue_share_pct"),
         "class_total_profit",
         pct("class_total_profit", "class_total_revenue").alias("class_margin_rate_pct"),
-        round_half_away("_erosion", 2).alias("avg_margin_erosion_points"),
+        "avg_margin_erosion_points",
     ).orderBy("abc_revenue_class")
 
 
@@ -339,7 +342,8 @@ def pareto_curve(items: DataFrame, dim_prod: DataFrame, cut: float = 80.0) -> Da
         {"_cum": "sku_net_revenue", "_rank": "_one"},
     ).withColumn("sku_rank", F.col("_rank").cast("long"))
     running = running.withColumn("cumulative_revenue_pct", ratio(F.col("_cum") * 100.0, F.lit(total)))
-    first = running.filter(F.col("cumulative_revenue_pct") >= cut).agg(F.min("sku_rank").alias("r")).first()
+    below = share_at_most("_cum", F.lit(total), cut) & (F.col("_cum") * 100 != F.lit(total) * F.lit(Decimal(str(cut))))
+    first = running.filter(~below).agg(F.min("sku_rank").alias("r")).first()
     cut_rank = first["r"] if first else None
     return running.select(
         "product_id",
@@ -398,7 +402,7 @@ def customer_lifetime_value(dim_cust: DataFrame, orders: DataFrame, keep_exact:
         money(F.round(first_exact, 2)).alias("first_order_net_amount"),
     ]
     if keep_exact:
-        cols.append(first_exact.cast("double").alias("first_order_net_exact"))
+        cols.append(first_exact.alias("first_order_net_exact"))
     return out.select(*cols)
 
 
@@ -415,7 +419,7 @@ def channel_clv(clv: DataFrame) -> DataFrame:
         F.count_if(F.col("total_orders") >= 2).alias("repeat_customers"),
         money(F.sum("total_spend")).alias("total_revenue"),
         money(F.sum("total_margin")).alias("total_gross_profit"),
-        F.avg(F.col(first_col).cast("double")).alias("_first"),
+        rounded_mean(first_col).alias("avg_first_order_value"),
     )
     return ch.select(
         "acquisition_channel",
@@ -426,7 +430,7 @@ def channel_clv(clv: DataFrame) -> DataFrame:
         pct("repeat_customers", "converting_customers").alias("repeat_purchase_rate_pct"),
         "total_revenue",
         "total_gross_profit",
-        round_half_away("_first", 2).alias("avg_first_order_value"),
+        "avg_first_order_value",
         rounded_ratio("total_revenue", "acquired_customers").alias("avg_clv_revenue"),
         rounded_ratio("total_gross_profit", "acquired_customers").alias("avg_clv_profit"),
         pct("total_gross_profit", "total_revenue").alias("channel_margin_rate_pct"),

@@ -18,7 +18,7 @@ from pathlib import Path
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import ParseException
+from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import functions as F
 
 from shelfwise.functions.numeric import round_half_away
@@ -145,18 +145,27 @@ def open_star_schema(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return tables
 
 
-def run_sql(spark: SparkSession, statement: str) -> DataFrame:
-    """Run a user's SELECT over the published star schema (Spark SQL dialect).
+def require_select(spark: SparkSession, statement: str) -> str:
+    """The statement without its final semicolon; an error unless it is a query.
 
-    Comments are welcome. Anything that writes or changes settings is refused:
-    the statement must also be valid as a subquery, which only queries are.
+    Only queries are also valid as a subquery. Its tables need not exist yet.
     """
     text = statement.strip().rstrip(";")
     try:
         spark.sql(f"SELECT * FROM (\n{text}\n) LIMIT 0")
     except ParseException as error:
         raise ValueError("only SELECT statements are accepted") from error
-    return spark.sql(text)
+    except AnalysisException:
+        pass  # names are checked when the statement runs
+    return text
+
+
+def run_sql(spark: SparkSession, statement: str) -> DataFrame:
+    """Run a user's SELECT over the published star schema (Spark SQL dialect).
+
+    Comments are welcome. Anything that writes or changes settings is refused.
+    """
+    return spark.sql(require_select(spark, statement))
 
 
 def run_sql_file(spark: SparkSession, path: str) -> DataFrame:
@@ -168,6 +177,12 @@ def run_sql_file(spark: SparkSession, path: str) -> DataFrame:
 STAR_REPORTS = Path(__file__).with_name("star_reports").as_uri()
 
 
+def check_report_files(spark: SparkSession, sql_folder: str = STAR_REPORTS) -> None:
+    """Raise an error if a ``.sql`` file of the folder holds anything but a SELECT."""
+    for text in read_texts(spark, sql_folder, ".sql").values():
+        require_select(spark, text)
+
+
 def run_report_files(spark: SparkSession, star_folder: str, out_folder: str, sql_folder: str = STAR_REPORTS) -> DataFrame:
     """Run each ``.sql`` file of a folder over the published star tables and write its result.
 

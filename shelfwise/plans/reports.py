@@ -413,7 +413,11 @@ def run_sql(spark: SparkSession, folder: str, statement: str = EXAMPLE_STAR_QUER
 
 
 def run_report_files(spark: SparkSession, folder: str, sql_folder: str = jobs.STAR_REPORTS) -> DataFrame:
-    """Load the star schema, then refresh the SQL reports of ``sql_folder`` over it."""
+    """Load the star schema, then refresh the SQL reports of ``sql_folder`` over it.
+
+    A file that holds anything but a SELECT stops the job before a new schema is published.
+    """
+    jobs.check_report_files(spark, sql_folder)
     load_star_schema(spark, folder)
     star = jobs.output_folder(spark, "warehouse")
     return jobs.publish_output(spark, "reports", lambda out: jobs.run_report_files(spark, star, out, sql_folder))[0]

@@ -113,3 +113,35 @@ def test_mom_uses_calendar_months(spark):
     assert rolling["rolling_net_revenue"] == Decimal("150.00")
     rolling = measures.rolling_revenue(orders, warehouse.dim_date(spark)).filter(F.col("full_date") == "2024-04-09").first()
     assert rolling["rolling_net_revenue"] == Decimal("50.00")
+
+
+def _sold(spark, prices):
+    """Items and products where each product has sold once, for the given price."""
+    catalogue = h.products(spark, [(f"PRD-{i}", "N", "C", "S", "9.00", "1.00", None) for i in range(len(prices))])
+    rows = [h.line(f"O{i}", "C1", "2025-05-01 10:00:00", f"PRD-{i}", price=p) for i, p in enumerate(prices)]
+    _, _, items, _, d_prod = _model(spark, rows, products=catalogue)
+    return items, d_prod
+
+
+def test_shares_at_exactly_a_limit(spark):
+    sold = _sold(spark, ["4.36", "1.09"])
+    classes = {r["product_id"]: r["abc_revenue_class"][:7] for r in an.product_pareto(*sold).collect()}
+    assert classes == {"PRD-0": "Class A", "PRD-1": "Class C"}
+    assert [r["product_id"] for r in an.pareto_curve(*sold).collect() if r["is_cut_point"]] == ["PRD-0"]
+    single = an.pareto_curve(*_sold(spark, ["91670247.29"]), cut=100).collect()
+    assert [r["is_cut_point"] for r in single] == [True]
+
+
+def test_means_round_exact_ties_away_from_zero(spark):
+    pareto = spark.createDataFrame(
+        [("A", Decimal(1), Decimal(1), 1.0), ("A", Decimal(1), Decimal(1), 1.01)],
+        "abc_revenue_class string, net_revenue decimal(18,2), realized_gross_profit decimal(18,2), margin_variance_pts double",
+    )
+    assert an.abc_summary(pareto).first()["avg_margin_erosion_points"] == 1.01
+    rows = [h.line("O1", "C1", "2025-05-01 10:00:00", "PRD-1", price="1.00"), h.line("O2", "C2", "2025-05-01 10:00:00", "PRD-1", price="1.01")]
+    people = h.customers(
+        spark, [(c, "A", "B", "a@b.example", 30.0, None, "R", "Direct", "2024-01-01", "Gold") for c in ("C1", "C2")]
+    )
+    _, orders, _, d_cust, _ = _model(spark, rows, customers=people)
+    clv = an.customer_lifetime_value(d_cust, orders, keep_exact=True)
+    assert an.channel_clv(clv).first()["avg_first_order_value"] == 1.01

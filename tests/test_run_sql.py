@@ -43,6 +43,13 @@ def test_report_files_replace_results_and_refuse_writes(spark, scratch):
     assert spark.read.parquet(table_path(out, "orders")).count() == 2
 
 
+def test_a_refused_file_stops_the_job_before_anything_is_read_or_published(spark, scratch):
+    with open(os.path.join(scratch, "a.sql"), "w") as file:
+        file.write("DROP VIEW fact_orders")
+    with pytest.raises(ValueError, match="only SELECT"):  # the raw folder does not even exist
+        reports.run_report_files(spark, os.path.join(scratch, "no-such-folder"), scratch)
+
+
 def test_reports_over_the_star_tables_agree_with_the_named_reports(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     rows = {r["report"]: r["row_count"] for r in reports.run_report_files(spark, folder).collect()}

@@ -91,10 +91,13 @@ def churn_labels(lines: DataFrame, cutoff: str = DEFAULT_CUTOFF, horizon_days: i
 
 def order_level_history(lines: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """History rolled up to (customer, order): line counts and Completed line sums."""
-    cut = _ts(cutoff)
-    ts = F.col("order_timestamp")
+    return history(lines, cutoff).groupBy("customer_id", "order_id").agg(*_line_sums())
+
+
+def _line_sums() -> list[F.Column]:
+    """Line counts and Completed line sums, which add up over any split of an order's lines."""
     done = _completed()
-    return history(lines, cutoff).groupBy("customer_id", "order_id").agg(
+    return [
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if(F.col("is_return")).alias("n_return_lines"),
         F.count_if(F.col("order_status") == "Cancelled").alias("n_cancel_lines"),
@@ -104,10 +107,8 @@ def order_level_history(lines: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataF
         F.sum(F.when(done, F.col("realized_gross_margin"))).alias("c_margin"),
         F.sum(F.when(done, F.col("quantity"))).alias("c_qty"),
         F.sum(F.when(done, F.col("discount_percent"))).alias("c_disc"),
-        F.max(F.when(done, ts)).alias("c_last"),
-        F.max(done & (ts >= cut - F.expr("INTERVAL 30 DAYS"))).alias("c_in_30d"),
-        F.max(done & (ts >= cut - F.expr("INTERVAL 90 DAYS"))).alias("c_in_90d"),
-    )
+        F.max(F.when(done, F.col("order_timestamp"))).alias("c_last"),
+    ]
 
 
 def customer_history_stats(lines: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
@@ -115,7 +116,13 @@ def customer_history_stats(lines: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> Da
 
     Spend columns are NULL for customers without a Completed history line.
     """
-    per_order = order_level_history(lines, cutoff)
+    return _history_stats(order_level_history(lines, cutoff), cutoff)
+
+
+def _history_stats(per_order: DataFrame, cutoff: str) -> DataFrame:
+    def since(days: int) -> F.Column:
+        return F.col("c_last") >= _ts(cutoff) - F.expr(f"INTERVAL {days} DAYS")
+
     agg = per_order.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("_orders"),
         F.sum("n_return_lines").alias("_returns"),
@@ -128,8 +135,8 @@ def customer_history_stats(lines: DataFrame, cutoff: str = DEFAULT_CUTOFF) -> Da
         F.sum("c_qty").alias("_c_qty"),
         F.sum("c_disc").alias("_c_disc"),
         F.max("c_last").alias("last_completed_at"),
-        F.count_if(F.col("c_in_30d")).alias("orders_last_30d"),
-        F.count_if(F.col("c_in_90d")).alias("orders_last_90d"),
+        F.count_if(since(30)).alias("orders_last_30d"),
+        F.count_if(since(90)).alias("orders_last_90d"),
     )
     has = F.col("_c_lines") > 0
     c_lines = F.col("_c_lines").cast("double")
@@ -255,11 +262,68 @@ def customer_features(
     customers). Every input is keyed by customer_id, so the joins line up
     on one hash partitioning.
     """
+    return _joined_features(
+        customer_history_stats(lines, cutoff),
+        customer_preferences(lines, cutoff),
+        category_breadth(lines, products, cutoff),
+        churn_labels(lines, cutoff, horizon_days),
+        customers,
+        cutoff,
+    )
+
+
+def daily_activity(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Sums per customer, order and day, from which the features of any day's start follow.
+
+    One pass over the lines serves all cutoffs. A day ends with its last midnight, like
+    the history before a cutoff; an order's lines lie in one day unless they name several.
+    """
+    known = lookup_join(lines, products, "product_id", columns=["product_id", "category"])
+    day = F.to_date(F.col("order_timestamp") - F.expr("INTERVAL 1 SECOND")).alias("day")
+    return known.groupBy("customer_id", "order_id", day, "channel", "payment_method").agg(
+        *_line_sums(), F.sort_array(F.collect_set("category")).alias("categories")
+    )
+
+
+def _most_frequent(history_days: DataFrame, column: str, name: str) -> DataFrame:
+    """The value on most lines of each customer; ties to the smallest."""
+    counts = history_days.where(F.col(column).isNotNull()).groupBy("customer_id", column).agg(F.sum("n_lines").alias("n"))
+    first = F.min(F.struct((-F.col("n")).alias("n"), F.col(column).alias("value")))["value"]
+    return counts.groupBy("customer_id").agg(first.alias(name))
+
+
+def features_at(
+    activity: DataFrame, customers: DataFrame, day: str, horizon_days: int = DEFAULT_HORIZON_DAYS
+) -> DataFrame:
+    """``customer_features`` at the start of ``day``, from ``daily_activity`` instead of the lines."""
+    start = F.lit(day).cast("date")
+    before = activity.where(F.col("day") < start)
+    sums = ["n_lines", "n_return_lines", "n_cancel_lines", "c_lines", "c_net", "c_margin", "c_qty", "c_disc"]
+    per_order = before.groupBy("customer_id", "order_id").agg(
+        *[F.sum(c).alias(c) for c in sums], *[F.max(c).alias(c) for c in ("c_net_max", "c_last")]
+    )
+    everyone = before.groupBy("customer_id").agg(
+        F.size(F.array_distinct(F.flatten(F.collect_set("categories")))).alias("distinct_categories")
+    )
+    prefs = everyone.select("customer_id")
+    for column, name, default in (
+        ("channel", "primary_channel", DEFAULT_PRIMARY_CHANNEL),
+        ("payment_method", "primary_payment", DEFAULT_PRIMARY_PAYMENT),
+    ):
+        prefs = prefs.join(_most_frequent(before, column, name), "customer_id", "left")
+        prefs = prefs.withColumn(name, F.coalesce(name, F.lit(default)))
+    after = activity.where((F.col("day") >= start) & (F.col("day") < F.date_add(start, horizon_days)) & (F.col("c_lines") > 0))
+    active = after.select("customer_id").distinct().withColumn("active", F.lit(0))
+    labels = everyone.select("customer_id").join(active, "customer_id", "left")
+    labels = labels.select("customer_id", F.coalesce("active", F.lit(1)).alias(LABEL))
+    cutoff = f"{day} 00:00:00"
+    return _joined_features(_history_stats(per_order, cutoff), prefs, everyone, labels, customers, cutoff)
+
+
+def _joined_features(
+    stats: DataFrame, prefs: DataFrame, breadth: DataFrame, labels: DataFrame, customers: DataFrame, cutoff: str
+) -> DataFrame:
     cut = _ts(cutoff)
-    stats = customer_history_stats(lines, cutoff)
-    prefs = customer_preferences(lines, cutoff)
-    breadth = category_breadth(lines, products, cutoff)
-    labels = churn_labels(lines, cutoff, horizon_days)
     demo = customers.select(
         "customer_id", "acquisition_date", "age", "income_bracket", "region", "acquisition_channel", "loyalty_tier"
     )

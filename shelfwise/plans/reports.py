@@ -495,10 +495,9 @@ BACKTEST_CUTOFFS = ("2024-10-01", "2025-01-01", "2025-04-01", "2025-07-01", "202
 
 def backtest_churn_model(spark: SparkSession, folder: str, cutoffs: tuple[str, ...] = BACKTEST_CUTOFFS) -> DataFrame:
     """Train on each cutoff's customers and score those of the next; cutoffs lie at least 90 days apart."""
-    m = _model(spark, folder)
-    return ml.backtest_churn_model(
-        {day: fe.customer_features(m.lines, m.customers, m.products, f"{day} 00:00:00") for day in cutoffs}
-    )
+    m = _one_pass(spark, folder)
+    activity = materialize(fe.daily_activity(m.lines, m.products))
+    return ml.backtest_churn_model({day: fe.features_at(activity, m.customers, day) for day in cutoffs})
 
 
 def _tuned_models(folder: str) -> str:

@@ -82,6 +82,27 @@ def test_lines_after_cutoff_change_no_feature(spark):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def test_daily_activity_serves_every_cutoff(spark):
+    """Features from stored sums equal those from the lines, also around midnight and for split orders."""
+    statuses, channels = ["Completed", "Returned", "Completed", "Cancelled"], ["Web", "In-Store", None]
+    times = ["2025-07-01 00:00:00", "2025-07-01 00:00:01", "2025-06-30 23:59:59", "2025-09-29 00:00:00", "2025-09-29 00:00:01",
+             "2025-06-01 00:00:00", "2025-05-31 23:59:59", "2025-04-02 00:00:00", "2025-03-15 12:00:00"]
+    rows = [
+        h.line(f"O{i // 2}", f"C{i % 5}", times[i * 7 % 9], f"PRD-{i % 4}", qty=1 + i % 3, price=f"{i + 1}.37", disc="0.1500",
+               status=statuses[i % 4], channel=channels[i % 3], payment=[None, "PayPal", "Gift Card"][i * 5 % 3])
+        for i in range(60)
+    ]
+    lines, products = _lines(spark, rows)
+    customers = cleaning.clean_customers(h.simple_customers(spark))
+    activity = features.daily_activity(lines, products)
+    for day in ("2025-04-01", "2025-07-01"):
+        found = features.features_at(activity, customers, day)
+        expected = features.customer_features(lines, customers, products, f"{day} 00:00:00")
+        assert found.dtypes == expected.dtypes
+        assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
+        assert found.count() > 0
+
+
 def test_check_features_flags(spark):
     rows = [h.line("O1", "C1", "2025-09-01 10:00:00", "PRD-1")]
     lines, products = _lines(spark, rows)

@@ -75,7 +75,7 @@ def commit_changes(spark: SparkSession, store: str, batch_id: str, changes: Data
     ``changes`` has the key columns and signed ``documents`` and ``tokens``. Null keys are
     groups of their own; null amounts count as 0.
     """
-    batch = "batch-" + quote(batch_id, safe="").replace("%", "_")
+    batch = "batch-" + quote(batch_id, safe="").replace("_", "%5F").replace("%", "_")
     if _committed(spark, store, batch):
         return False
     deltas = changes.groupBy(*KEYS).agg(

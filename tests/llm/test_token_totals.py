@@ -26,6 +26,13 @@ def test_changes_add_up_and_commit_once(spark, scratch):
     assert totals(spark, scratch) == {("web", "en", "v1"): (1, 1), ("web", "en", "v2"): (1, 4)}
 
 
+def test_batch_ids_never_share_a_folder(spark, scratch):
+    counts = spark.createDataFrame([(1, "web", "en", "v1", 5)], COUNTS)
+    ids = ["day/1", "day_2F1", "day_1", "day%1"]
+    assert all(commit_changes(spark, scratch, batch, inserted(counts)) for batch in ids)
+    assert totals(spark, scratch) == {("web", "en", "v1"): (4, 20)}
+
+
 def test_unfinished_attempts_do_not_count(spark, scratch):
     counts = spark.createDataFrame([(1, "web", "en", "v1", 5)], COUNTS)
     os.makedirs(os.path.join(scratch, "batch-a", "attempt-0"))

@@ -1,9 +1,13 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts are compared by TF-IDF cosine over byte 5-grams of folded words. Only
-grams that separate the two labels in a bounded sample of labelled documents
-are compared; their document frequencies come from all documents. The examples
-form an inverted index in blocks. For each gram and block the index keeps the
+Texts are compared by TF-IDF cosine over byte 5-grams of folded words. Whole
+texts resemble each other by subject, not by insults, so only grams that tell
+about the labels are compared; their number is not limited. They are found in a
+bounded sample of labelled documents, in two steps: grams whose rates differ
+clearly between the labels, then, in toxic examples that none of these explains,
+rare grams that several such examples share and few other documents hold.
+Document frequencies come from all documents. The examples form an inverted
+index in blocks. For each gram and block the index keeps the
 largest weight, which bounds what any example of the block can reach, so that
 whole blocks are passed over and the nearest examples are still exact.
 
@@ -25,9 +29,9 @@ from shelfwise.llm.common import held_out, map_batches, read, stored, text_bytes
 SLOT_BITS = 20
 SLOTS = 1 << SLOT_BITS
 MAX_PER_LABEL = 4_000
-MAX_GRAMS = 4_096
 NEIGHBOURS = 25
 BLOCK = 64
+FALSE_GRAMS = 0.1  # accepted share of chance finds among the rare grams
 THRESHOLD = 0.7
 
 #: ASCII letters in lower case, digits and other bytes as they are, ASCII marks as blanks.
@@ -50,18 +54,19 @@ _SHIFT = np.uint32(32 - SLOT_BITS)
 
 
 class Vocabulary:
-    """The compared grams, at most one per slot, found by slot and confirmed by full hash."""
+    """The compared grams in ascending order; a table of slots passes over most others."""
 
     def __init__(self, grams: np.ndarray):
-        self.grams = np.asarray(grams, np.uint32)
-        self.lookup = np.full(SLOTS, -1, np.int16)
-        self.lookup[self.grams >> _SHIFT] = np.arange(len(self.grams))
+        self.grams = np.unique(np.asarray(grams, np.uint32))
+        self.slots = np.zeros(SLOTS, bool)
+        self.slots[self.grams >> _SHIFT] = True
 
     def terms(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of the compared grams in a text, and how often each occurs."""
         h = gram_hashes(text)
-        term = self.lookup[h >> _SHIFT]
-        known = term >= 0
+        h = h[self.slots[h >> _SHIFT]]
+        term = np.searchsorted(self.grams, h)
+        known = term < len(self.grams)
         term, h = term[known], h[known]
         return np.unique(term[self.grams[term] == h], return_counts=True)
 
@@ -180,7 +185,7 @@ def _slot_counts(sample: DataFrame) -> DataFrame:
     return counted.groupBy("slot").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
 
 
-def _choose_grams(sample: DataFrame, slots: np.ndarray) -> Vocabulary:
+def _choose_grams(sample: DataFrame, slots: np.ndarray) -> np.ndarray:
     """The commonest sampled gram of each chosen slot."""
     chosen = np.zeros(SLOTS, bool)
     chosen[slots] = True
@@ -189,13 +194,60 @@ def _choose_grams(sample: DataFrame, slots: np.ndarray) -> Vocabulary:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [np.unique(h[sent.value[h >> _SHIFT]]) for h in map(gram_hashes, batch.column(0).to_pylist())]
-            grams, n = np.unique(np.concatenate([*found, np.zeros(0, np.uint32)]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(grams.astype(np.int64)), pa.array(n, pa.int64())], ["gram", "n"])
+            yield _gram_counts(found)
 
     counted = map_batches(sample.select("text"), count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     slot = F.shiftright("gram", 32 - SLOT_BITS)
     best = counted.groupBy(slot.alias("slot")).agg(F.max(F.struct("n", "gram")).alias("best"))
-    return Vocabulary(np.array(sorted(r[0] for r in best.select("best.gram").collect()), np.uint32))
+    return np.array([r[0] for r in best.select("best.gram").collect()], np.uint32)
+
+
+def _gram_counts(found: list[np.ndarray]) -> pa.RecordBatch:
+    grams, n = np.unique(np.concatenate([*found, np.zeros(0, np.uint32)]), return_counts=True)
+    return pa.RecordBatch.from_arrays([pa.array(grams.astype(np.int64)), pa.array(n, pa.int64())], ["gram", "n"])
+
+
+def _rare_grams(sample: DataFrame, insults: np.ndarray, good: int) -> tuple[np.ndarray, np.ndarray, int, int]:
+    """Grams shared by toxic examples that hold none of the known insults' grams.
+
+    Returns the grams in at least two such examples and relatively rarer in the
+    ``good`` examples of label 0, how many of those examples hold each, the number
+    of those examples and of all their grams.
+    """
+    sent = sample.sparkSession.sparkContext.broadcast(Vocabulary(insults))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(1).to_pylist()
+            yield batch.filter(pa.array([not t or not len(sent.value.terms(x)[0]) for t, x in zip(batch[0].to_pylist(), texts)], pa.bool_()))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _gram_counts([np.unique(gram_hashes(text)) for text in batch.column(0).to_pylist()])
+
+    left = stored(map_batches(sample.select("toxic", "text"), keep, "toxic int, text binary"), "unexplained")
+    open_cases = left.where("toxic = 1").select("text")
+    size = open_cases.count()
+    if size < 2:
+        return np.zeros(0, np.uint32), np.zeros(0, np.int64), size, 0
+    held = map_batches(open_cases, count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    held = stored(held, "unexplained-grams")
+    usual = map_batches(left.where("toxic = 0").select("text"), count, "gram long, n long")
+    usual = usual.groupBy("gram").agg(F.sum("n").alias("usual"))
+    rare = held.where("n > 1").join(usual, "gram", "left").where(F.col("n") * max(good, 1) > 5 * size * F.coalesce("usual", F.lit(0)))
+    found = rare.select("gram", "n").toPandas().sort_values("gram")
+    return found["gram"].to_numpy(np.uint32), found["n"].to_numpy(np.int64), size, held.count()
+
+
+def _unlikely(n: np.ndarray, expected: np.ndarray, tested: int) -> np.ndarray:
+    """Which counts exceed a Poisson expectation, at a false discovery rate of ``FALSE_GRAMS`` among ``tested``."""
+    factorials = np.concatenate([[0.0], np.cumsum(np.log(np.arange(1, n.max(initial=0) + 1)))])
+    expected = np.maximum(expected, 1e-12)
+    tail = np.exp(n * np.log(expected) - expected - factorials[n]) / np.maximum(1 - expected / (n + 1), 1e-12)
+    chance = np.where(n > expected, np.minimum(tail, 1), 1.0)
+    ranked = np.sort(chance)
+    passed = ranked[ranked <= FALSE_GRAMS * np.arange(1, len(n) + 1) / max(tested, 1)]
+    return chance <= passed.max(initial=-1.0)
 
 
 def _document_frequencies(docs: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray, int]:
@@ -221,12 +273,12 @@ def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     max_per_label: int = MAX_PER_LABEL,
-    max_grams: int = MAX_GRAMS,
     k: int = NEIGHBOURS,
 ) -> ToxicityModel:
     """Learn from about ``max_per_label`` documents of each label (``toxic`` 0 or 1).
 
-    Labels that are null or name no document are left out; texts count once.
+    Labels that are null or name no document are left out. Equal texts count once,
+    as toxic if any of them is labelled so.
     """
     known = labels.where("toxic in (0, 1)").select(F.col("doc_id").alias("label_id"), F.col("toxic").cast("int"))
     sizes = {r[0]: r[1] for r in known.groupBy("toxic").count().collect()}
@@ -234,7 +286,8 @@ def train_toxicity_model(
     size = F.when(F.col("toxic") == 1, sizes.get(1, 0)).otherwise(sizes.get(0, 0))
     chosen = known.where(draw * size < max_per_label)  # bounded by max_per_label, so it may be broadcast
     sample = docs.select("doc_id", text_bytes().alias("text")).join(F.broadcast(chosen), F.col("doc_id") == F.col("label_id"))
-    sample = stored(sample.select("doc_id", "toxic", "text").dropDuplicates(["text"]), "labelled")
+    first = F.min(F.struct((-F.col("toxic")).alias("order"), "doc_id", "toxic")).alias("first")
+    sample = stored(sample.groupBy("text").agg(first).select("first.doc_id", "first.toxic", "text"), "labelled")
     drawn = {r[0]: r[1] for r in sample.groupBy("toxic").count().collect()}
     bad, good = drawn.get(1, 0), drawn.get(0, 0)
 
@@ -242,10 +295,18 @@ def train_toxicity_model(
     rate_bad, rate_good = F.col("bad") / max(bad, 1), F.col("good") / max(good, 1)
     spread = (F.col("bad") + F.col("good")) / max(bad + good, 1)
     chi = (rate_bad - rate_good) ** 2 / (spread * (1 - spread) + 1e-9) * (bad * good / max(bad + good, 1))
-    telling = _slot_counts(sample).where("bad + good >= 5").select("slot", chi.alias("chi")).where("chi > 25")
-    slots = np.array([r[0] for r in telling.orderBy(F.desc("chi"), "slot").limit(max_grams).collect()], np.int64)
-    vocabulary = _choose_grams(sample, slots)
+    insult = (rate_bad > 20 * rate_good).alias("insult")
+    telling = _slot_counts(sample).where("bad + good >= 5").where(chi > 25).select("slot", insult).toPandas()
+    common = _choose_grams(sample, telling["slot"].to_numpy(np.int64))
+    strong = np.isin(common >> _SHIFT, telling["slot"][telling["insult"]].to_numpy(np.int64))
+    rare, shared, cases, tested = _rare_grams(sample, common[strong], good)
+    vocabulary = Vocabulary(np.concatenate([common, rare]))
     df, total = _document_frequencies(docs, vocabulary)
+
+    # A rare gram stays if far more unexplained examples hold it than its frequency in all documents suggests.
+    expected = df[np.searchsorted(vocabulary.grams, rare)] * cases / max(total, 1)
+    kept = np.isin(vocabulary.grams, np.concatenate([common, rare[_unlikely(shared, expected, tested)]]))
+    vocabulary, df = Vocabulary(vocabulary.grams[kept]), df[kept]
     sent = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,11 +1,12 @@
 """Classifiers on made-up documents: accuracy on held-out rows, and odd rows."""
 
 import random
+import zlib
 
 import numpy as np
 
 from shelfwise.llm.language_id import drop_undetermined, identify_languages, predict_languages, train_language_model
-from shelfwise.llm.toxicity import NearestExamples, toxicity
+from shelfwise.llm.toxicity import NearestExamples, toxicity, train_toxicity_model
 from tests.llm.documents import SCHEMA, frame, odd_texts
 
 SOUNDS = {"aa": ["ka", "lo", "mi", "ru"], "bb": ["sch", "ung", "ber", "ein"], "cc": ["eau", "ille", "ou", "ré"]}
@@ -57,6 +58,30 @@ def test_toxicity_of_unseen_documents(spark):
     assert [(r["doc_id"], r["score"], r["evidence"]) for r in scored if r["doc_id"] >= 900 and r["predicted"]] == []
 
 
+def test_insults_in_only_five_documents(spark):
+    rng = random.Random(5)
+    trained = [i for i in range(1_500) if zlib.crc32(str(i).encode()) % 3 != 1]
+    unseen = [i for i in range(1_500) if zlib.crc32(str(i).encode()) % 3 == 1]
+    insult = {}
+    for n in range(60):  # made-up insults, each in three labelled and two unseen documents
+        word = "".join(rng.choice("bdgkpt") + rng.choice("xyzqw") for _ in range(4))
+        insult |= dict.fromkeys(trained[3 * n : 3 * n + 3] + unseen[2 * n : 2 * n + 2], word)
+    insult |= {i: rng.choice(["grobblak", "snirfelk"]) for i in trained[180:260] + unseen[120:160]}
+    rows = [(i, f"{text(rng, SOUNDS['aa'])} {insult.get(i, '')} {text(rng, SOUNDS['aa'])}", "aa", None, None, "x") for i in range(1_500)]
+    known = spark.createDataFrame([(i, int(i in insult)) for i in range(1_500)], "doc_id long, toxic int")
+    found = {r["doc_id"]: r["predicted"] for r in toxicity(spark.createDataFrame(rows, SCHEMA), known).collect()}
+    assert sum(found[i] for i in unseen[:120]) >= 0.9 * 120
+    assert sum(found[i] for i in unseen[120:160]) >= 0.9 * 40
+    assert sum(found[i] for i in unseen[160:]) <= 0.01 * len(unseen[160:])
+
+
+def test_equal_texts_with_different_labels_count_as_toxic(spark):
+    docs = spark.createDataFrame([(i, f"same words {i // 2}") for i in range(8)], "doc_id long, text string")
+    known = spark.createDataFrame([(i, i % 2) for i in range(8)], "doc_id long, toxic int")
+    model = train_toxicity_model(docs, known)
+    assert sorted(model.ids) == [1, 3, 5, 7] and model.toxic.all()
+
+
 def test_toxicity_without_labels(spark):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     assert toxicity(frame(spark, odd_texts()), none).count() == len(odd_texts())

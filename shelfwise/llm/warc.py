@@ -14,8 +14,10 @@ in global order without sorting them again.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
-import zlib
+import io
+import re
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from urllib.parse import quote, urlsplit
@@ -161,8 +163,15 @@ _CAPTURE = pa.schema(
 
 
 def _page_id(name: str | None) -> int | None:
-    number = (name or "").removeprefix("<urn:page:").removesuffix(">")
-    return int(number) if number else None
+    """The page a record id names; ids that other writers gave name none."""
+    number = re.fullmatch(r"<urn:page:(-?\d+)>", name or "")
+    return int(number[1]) if number else None
+
+
+def _payload_size(http: bytes) -> int | None:
+    """The payload's size as its HTTP header states it."""
+    stated = re.search(rb"(?im)^content-length:[ \t]*(\d+)[ \t]*\r?$", http)
+    return int(stated[1]) if stated else None
 
 
 def _order(capture: dict) -> tuple:
@@ -171,21 +180,33 @@ def _order(capture: dict) -> tuple:
 
 
 def read_captures(spark: SparkSession, folder: str) -> DataFrame:
-    """Captures of all archives below ``folder``; each file gives one sorted run."""
+    """Captures of all archives below ``folder``; each file gives one sorted run.
+
+    Files may be compressed as a whole or record by record. Captures are records of
+    type ``response`` and ``revisit``; others, such as ``warcinfo``, are passed over.
+    Records with ids from other writers have a null ``page_id``. A response without a
+    SHA-1 digest gets its own; one with a wrong digest raises an error.
+    """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content in zip(*batch.columns):
                 name, run = path.as_py().rsplit("/", 1)[-1], []
-                for offset, headers, block in records(zlib.decompress(content.as_py(), 31)):
+                for offset, headers, block in records(gzip.GzipFile(fileobj=io.BytesIO(content.as_py())).read()):
+                    if headers["warc-type"] not in ("response", "revisit"):
+                        continue
                     http, _, payload = block.partition(b"\r\n\r\n")
-                    digest = headers["warc-payload-digest"].removeprefix("sha1:")
-                    if headers["warc-type"] == "response" and payload_digest(payload) != digest:
-                        raise ValueError(f"damaged payload in {name} at byte {offset}")
+                    kind, _, digest = headers.get("warc-payload-digest", "").partition(":")
+                    digest, size = digest if kind.lower() == "sha1" else None, _payload_size(http)
+                    if headers["warc-type"] == "response":
+                        found, size = payload_digest(payload), len(payload)
+                        if digest not in (None, found):
+                            raise ValueError(f"damaged payload in {name} at byte {offset}")
+                        digest = found
                     run.append(
                         {
                             "page_id": _page_id(headers["warc-record-id"]),
-                            "payload_bytes": int(http.rpartition(b"Content-Length:")[2]),
+                            "payload_bytes": size,
                             "payload_digest": digest,
                             "record_type": headers["warc-type"],
                             "refers_to": _page_id(headers.get("warc-refers-to")),

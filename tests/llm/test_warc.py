@@ -1,10 +1,12 @@
 import base64
+import gzip
 import hashlib
+import os
 
 from hypothesis import given
 from hypothesis import strategies as st
 
-from shelfwise.llm.warc import LoserTree, archive, url_key
+from shelfwise.llm.warc import LoserTree, archive, merge_captures, read_captures, record, url_key
 from tests.llm.documents import odd_texts
 
 
@@ -44,6 +46,22 @@ def test_captures_of_one_url_are_ordered_by_time(spark):
     ]
 
 
+def test_reads_archives_of_other_writers(spark, scratch):
+    info = b"WARC/1.0\r\nWARC-Type: warcinfo\r\nWARC-Record-ID: <urn:uuid:1>\r\nContent-Length: 4\r\n\r\na: b\r\n\r\n"
+    http = b"HTTP/1.1 200 OK\r\ncontent-length: 2\r\nServer: x\r\n\r\nhi"
+    plain = (
+        b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:2>\r\nWARC-Date: 2020-01-01T00:00:00Z\r\n"
+        b"WARC-Target-URI: http://a.example/\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (len(http), http)
+    )
+    ours = [record(str(i), "http://b.example/", b"x" * i, None if i else "7", "2024-01-01T00:00:00Z") for i in range(3)]
+    with open(os.path.join(scratch, "made-up.warc.gz"), "wb") as file:
+        file.write(b"".join(gzip.compress(part) for part in [info, plain, *ours]))
+    found = merge_captures(read_captures(spark, scratch)).collect()
+    assert [(r["page_id"], r["payload_bytes"], r["record_type"], r["refers_to"]) for r in found] == [
+        (None, 2, "response", None), (0, 0, "revisit", 7), (1, 1, "response", None), (2, 2, "response", None),
+    ]
+
+
 def test_empty_table(spark):
     assert archive(pages(spark, [])).count() == 0
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.numeric import MONEY, money, pct, ratio, round_half_away, rounded_mean, rounded_ratio, share_at_most
 from shelfwise.operators.joins import lookup_join
-from shelfwise.operators.ordering import global_row_number, global_running_sum, ntile_from_row_number
+from shelfwise.operators.ordering import global_row_number, global_running_sum, materialize, ntile_from_row_number
 
 
 
@@ -89,39 +89,36 @@ def executive_kpis(orders: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- cohorts
 
 
-def cohort_activity(orders: DataFrame) -> DataFrame:
-    """Distinct (customer, month) pairs with a Completed order, tagged with the cohort."""
-    month_index = (F.floor(F.col("date_key") / 10000) * 12 + F.floor(F.col("date_key") / 100) % 100).cast("int")
-    active = (
+def active_months(orders: DataFrame) -> DataFrame:
+    """Months in which each known customer completed an order, as an array of month numbers.
+
+    A month's number is year * 12 + month - 1, so calendars of any length fit; the
+    array has at most one entry per month of the calendar.
+    """
+    month = (F.floor(F.col("date_key") / 10000) * 12 + F.floor(F.col("date_key") / 100) % 100 - 1).cast("int")
+    return (
         orders.filter(completed() & F.col("customer_key").isNotNull())
-        .select(
-            "customer_key",
-            month_index.alias("month_index"),
-            F.date_format(F.to_date(F.col("date_key").cast("string"), "yyyyMMdd"), "yyyy-MM").alias("year_month"),
-        )
-        .distinct()
-    )
-    cohorts = active.groupBy("customer_key").agg(
-        F.min("month_index").alias("cohort_index"), F.min("year_month").alias("cohort_month")
-    )
-    return active.join(cohorts, "customer_key").withColumn(
-        "month_number", (F.col("month_index") - F.col("cohort_index")).cast("int")
+        .groupBy("customer_key")
+        .agg(F.collect_set(month).alias("months"))
     )
 
 
 def cohort_retention(orders: DataFrame, max_period: int = 12) -> DataFrame:
-    """Share of each first-purchase cohort active in each of the next ``max_period`` months."""
-    activity = cohort_activity(orders)
-    sizes = activity.filter(F.col("month_number") == 0).groupBy("cohort_month").agg(
-        F.count(F.lit(1)).alias("initial_cohort_size")
-    )
+    """Share of each first-purchase cohort active in each of the next ``max_period`` months.
+
+    Customers are aggregated once; a cohort's size is its number of customers active in month 0.
+    """
+    first = active_months(orders).withColumn("cohort", F.array_min("months"))
     active = (
-        activity.filter(F.col("month_number").between(0, max_period))
-        .groupBy("cohort_month", "month_number")
+        first.select("cohort", F.explode("months").alias("month"))
+        .withColumn("month_number", F.col("month") - F.col("cohort"))
+        .filter(F.col("month_number") <= max_period)
+        .groupBy("cohort", "month_number")
         .agg(F.count(F.lit(1)).alias("active_customers"))
     )
-    return active.join(sizes, "cohort_month").select(
-        "cohort_month",
+    size = F.max(F.when(F.col("month_number") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort"))
+    return active.withColumn("initial_cohort_size", size).select(
+        F.format_string("%04d-%02d", F.floor(F.col("cohort") / 12), F.col("cohort") % 12 + 1).alias("cohort_month"),
         "initial_cohort_size",
         "month_number",
         "active_customers",
@@ -273,6 +270,7 @@ def product_pareto(items: DataFrame, dim_prod: DataFrame) -> DataFrame:
         how="inner",
         columns=["product_key", "product_id", "product_name", "category", "subcategory", "standard_margin_rate"],
     )
+    sales = materialize(sales)  # one row per SKU, read by both totals and the first sort
     total_rev = _total(sales, "net_revenue")
     total_profit = _total(sales, "realized_gross_profit")
     running = global_running_sum(
@@ -334,6 +332,7 @@ def pareto_curve(items: DataFrame, dim_prod: DataFrame, cut: float = 80.0) -> Da
         how="inner",
         columns=["product_key", "product_id", "category"],
     ).withColumn("_one", F.lit(1))
+    sales = materialize(sales)
     total = _total(sales, "sku_net_revenue")
     n = sales.count()
     running = global_running_sum(

@@ -103,7 +103,7 @@ def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return _model(spark, folder).fact_orders
+    return _one_pass(spark, folder).fact_orders
 
 
 def fact_order_items(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,11 +118,11 @@ def executive_kpis(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
-    return an.cohort_retention(_model(spark, folder).orders)
+    return an.cohort_retention(_one_pass(spark, folder).orders)
 
 
 def cohort_matrix(spark: SparkSession, folder: str, last_cohort: str = "2025-06") -> DataFrame:
-    return an.cohort_matrix(_model(spark, folder).orders, last_cohort)
+    return an.cohort_matrix(_one_pass(spark, folder).orders, last_cohort)
 
 
 def rfm_scores(spark: SparkSession, folder: str, snapshot: str = "2025-12-31 00:00:00") -> DataFrame:
@@ -135,7 +135,7 @@ def rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_pareto(spark: SparkSession, folder: str) -> DataFrame:
-    m = _model(spark, folder)
+    m = _one_pass(spark, folder)
     return an.product_pareto(m.items, m.product_lookup)
 
 
@@ -144,7 +144,7 @@ def abc_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pareto_curve(spark: SparkSession, folder: str, cut: float = 80.0) -> DataFrame:
-    m = _model(spark, folder)
+    m = _one_pass(spark, folder)
     return an.pareto_curve(m.items, m.product_lookup, cut)
 
 

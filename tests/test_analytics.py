@@ -145,3 +145,13 @@ def test_means_round_exact_ties_away_from_zero(spark):
     _, orders, _, d_cust, _ = _model(spark, rows, customers=people)
     clv = an.customer_lifetime_value(d_cust, orders, keep_exact=True)
     assert an.channel_clv(clv).first()["avg_first_order_value"] == 1.01
+
+
+def test_cohorts_of_a_calendar_longer_than_64_months(spark):
+    rows = [("C1", 20100115), ("C1", 20100120), ("C1", 20171201), ("C2", 20100131), ("C2", 20100301), ("C3", 20171231), (None, 20100101)]
+    orders = spark.createDataFrame([(c, d, "Completed") for c, d in rows], "customer_key string, date_key int, order_status string")
+    found = {tuple(r)[:4] for r in an.cohort_retention(orders, max_period=95).collect()}
+    assert found == {
+        ("2010-01", 2, 0, 2), ("2010-01", 2, 2, 1), ("2010-01", 2, 95, 1), ("2017-12", 1, 0, 1),
+    }
+    assert {r["month_number"] for r in an.cohort_retention(orders).collect()} == {0, 2}

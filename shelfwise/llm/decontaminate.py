@@ -6,9 +6,8 @@ of a benchmark item is a pattern. One Aho-Corasick automaton over all patterns
 reads each document once; matches are mapped back to words and to character
 offsets of the original text.
 
-The benchmark is a stated test set and is sent to the workers. Its patterns are
-built into automata of at most ``automaton_patterns`` patterns, so the memory of
-a worker stays bounded; a larger benchmark is searched automaton by automaton.
+The benchmark is a stated test set and is sent to the workers, each of which builds
+the automaton once. It takes some kilobytes of memory per pattern.
 """
 
 from __future__ import annotations
@@ -24,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.llm.common import map_batches, read, text_bytes
 
 WINDOW = 10
-AUTOMATON_PATTERNS = 50_000
 
 #: Bytes of words as they are compared; every other ASCII byte separates words.
 _FOLD = bytes(ord(chr(b).lower()) if b < 128 and chr(b).isalnum() else b if b >= 128 else 32 for b in range(256))
@@ -47,11 +45,11 @@ def _patterns(items: list[tuple[str, bytes]], window: int) -> list[tuple[str, in
     return [(pattern, n, tuple(ids)) for pattern, (n, ids) in found.items()]
 
 
-_BUILT: dict[tuple, object] = {}
+_BUILT: dict[str, object] = {}
 
 
-def _automaton(key: tuple, patterns: list[tuple[str, int, tuple[str, ...]]]):
-    """The worker's automaton over some patterns; the last one is kept."""
+def _automaton(key: str, patterns: list[tuple[str, int, tuple[str, ...]]]):
+    """The worker's automaton over all patterns; that of the last benchmark is kept."""
     if key not in _BUILT:
         import ahocorasick
 
@@ -83,9 +81,7 @@ REPORT = (
 )
 
 
-def contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, automaton_patterns: int = AUTOMATON_PATTERNS
-) -> DataFrame:
+def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """One row per document with the benchmark passages it holds.
 
     ``n_words``, ``n_hit`` (words inside a match), ``n_items`` and ``items``
@@ -102,8 +98,7 @@ def contamination(
         for r in benchmark.select("item_id", text_bytes("text")).toLocalIterator()
     ]
     patterns = _patterns(items, window)
-    blocks = [patterns[i : i + automaton_patterns] for i in range(0, len(patterns), automaton_patterns)]
-    sent, name = spark.sparkContext.broadcast(blocks), uuid.uuid4().hex
+    sent, name = spark.sparkContext.broadcast(patterns), uuid.uuid4().hex
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -111,17 +106,16 @@ def contamination(
             hits: list[dict[int, int]] = [{} for _ in texts]
             held: list[set[str]] = [set() for _ in texts]
             counts = [0] * len(texts)
-            for number, block in enumerate(sent.value or [[]]):
-                automaton = _automaton((name, number), block)
-                for i, text in enumerate(texts):
-                    words = words_of(text)
-                    counts[i] = len(words)
-                    if not words or not block:
-                        continue
-                    line = b" " + b" ".join(words) + b" "
-                    for end, (n, ids) in automaton.iter(line.decode("latin-1")):
-                        hits[i][end] = max(n, hits[i].get(end, 0))
-                        held[i].update(ids)
+            automaton = _automaton(name, sent.value) if sent.value else None
+            for i, text in enumerate(texts):
+                words = words_of(text)
+                counts[i] = len(words)
+                if not words or automaton is None:
+                    continue
+                line = b" " + b" ".join(words) + b" "
+                for end, (n, ids) in automaton.iter(line.decode("latin-1")):
+                    hits[i][end] = max(n, hits[i].get(end, 0))
+                    held[i].update(ids)
             rows = []
             for doc_id, text, n_words, ends, ids in zip(batch.column(0).to_pylist(), texts, counts, hits, held):
                 n_hit, spans = 0, []

@@ -38,13 +38,12 @@ def inputs():
 def test_equals_a_plain_search(spark):
     texts, items = inputs()
     bench = spark.createDataFrame(items, "item_id int, text string")
-    for patterns in (50_000, 7):  # one automaton, and many small ones
-        rows = contamination(frame(spark, texts), bench, automaton_patterns=patterns).collect()
-        assert len(rows) == len(texts)
-        for r in rows:
-            assert tuple(r)[1:6] == by_hand(texts[r["doc_id"]], items)
-            text = texts[r["doc_id"]] or ""
-            assert sum(len(words(text[s["start"] : s["end"]])) for s in r["spans"]) == r["n_hit"]
+    rows = contamination(frame(spark, texts), bench).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        assert tuple(r)[1:6] == by_hand(texts[r["doc_id"]], items)
+        text = texts[r["doc_id"]] or ""
+        assert sum(len(words(text[s["start"] : s["end"]])) for s in r["spans"]) == r["n_hit"]
 
 
 def test_clean_documents_stay(spark):

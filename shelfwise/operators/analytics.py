@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.numeric import MONEY, money, pct, ratio, round_half_away, rounded_mean, rounded_ratio, share_at_most
 from shelfwise.operators.joins import lookup_join
-from shelfwise.operators.ordering import global_row_number, global_running_sum, materialize, ntile_from_row_number
+from shelfwise.operators.ordering import global_row_number, global_running_sum, materialize
+from shelfwise.operators.selection import with_ntiles
 
 
 
@@ -182,16 +183,12 @@ def rfm_scores(orders: DataFrame, dim_cust: DataFrame, snapshot: str = "2025-12-
     )
     seconds = F.timestamp_diff("SECOND", F.col("_last"), snap)
     base = base.withColumn("recency_days", round_half_away(seconds / 86400.0, 0).cast("long"))
-    total = base.count()
-    scored = base
-    for score, order in (
-        ("r_score", [F.col("recency_days").desc(), F.col("customer_id").asc()]),
-        ("f_score", [F.col("frequency").asc(), F.col("customer_id").asc()]),
-        ("m_score", [F.col("monetary_value").asc(), F.col("customer_id").asc()]),
-    ):
-        scored = global_row_number(scored, order, "_rn").withColumn(
-            score, ntile_from_row_number("_rn", F.lit(total), 5)
-        ).drop("_rn")
+    orders_by = {
+        "r_score": [-F.col("recency_days"), F.col("customer_id")],
+        "f_score": [F.col("frequency"), F.col("customer_id")],
+        "m_score": [F.col("monetary_value"), F.col("customer_id")],
+    }
+    scored = with_ntiles(materialize(base), orders_by, 5)
     return scored.select(
         "customer_id",
         "region",

@@ -32,6 +32,7 @@ from shelfwise.operators import boosting
 from shelfwise.operators.features import CATEGORICAL_FEATURES, LABEL, MODEL_INPUTS, NUMERIC_FEATURES
 from shelfwise.operators.metrics import classification_metrics, ranking_metrics
 from shelfwise.operators.ordering import global_row_number, materialize
+from shelfwise.operators.selection import keys_at_ranks
 from shelfwise.session import share_package
 
 DEFAULT_SEED = 42
@@ -106,22 +107,11 @@ def stratified_folds(
 def exact_medians(df: DataFrame, cols: list[str]) -> dict[str, float | None]:
     """Exact medians (mean of the two middle values) of several columns.
 
-    One distributed sort of (feature, value) pairs; the middle ranks are picked.
+    NULL and NaN are left out; a column without values has the median None.
     """
-    stack = ", ".join(f"'{c}', CAST(`{c}` AS DOUBLE)" for c in cols)
-    long = df.selectExpr(f"stack({len(cols)}, {stack}) AS (feature, value)").filter("value IS NOT NULL")
-    counts = {r["feature"]: r["n"] for r in long.groupBy("feature").agg(F.count(F.lit(1)).alias("n")).collect()}
-    numbered = global_row_number(long, ["feature", "value"], "_rn")
-    starts, acc, wanted = {}, 0, []
-    for c in sorted(counts):
-        starts[c] = acc
-        m = counts[c]
-        wanted += [acc + (m + 1) // 2, acc + (m + 2) // 2]
-        acc += m
-    picked = numbered.filter(F.col("_rn").isin(sorted(set(wanted)))).groupBy("feature").agg(F.avg("value").alias("m"))
-    out = {c: None for c in cols}
-    out.update({r["feature"]: r["m"] for r in picked.collect()})
-    return out
+    values = {c: [F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double"))] for c in cols}
+    middle = keys_at_ranks(df, values, lambda n: [(n + 1) // 2, (n + 2) // 2] if n else [])
+    return {c: (min(found.values())[0] + max(found.values())[0]) / 2 if found else None for c, found in middle.items()}
 
 
 def _sql_str(value: str) -> str:

@@ -15,7 +15,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.operators import activity as act
 from shelfwise.operators import analytics as an
+from shelfwise.operators import drift
 from shelfwise.operators import features as fe
 from shelfwise.operators import measures as me
 from shelfwise.operators import metrics as mt
@@ -23,6 +25,7 @@ from shelfwise.operators import ml
 from shelfwise.operators import quality as qa
 from shelfwise.operators import scoring as sc
 from shelfwise.operators import trends as tr
+from shelfwise.operators import warehouse
 from shelfwise.operators.boosting import HistogramModel
 from shelfwise.operators.approx import approx_monthly_active_customers as _approx_mac
 from shelfwise.operators.approx import approx_order_value_quantiles as _approx_q
@@ -428,6 +431,24 @@ def build_churn_features(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.publish_output(spark, "features", lambda out: jobs.build_churn_features(spark, clean, out))[0]
 
 
+def build_dashboard_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh the table behind the sales dashboard; a new version replaces the last one."""
+    m = _model(spark, folder)
+    customers = materialize(m.dim_customer)
+    orders = materialize(warehouse.fact_orders(m.lines, customers, m.dim_channel, with_order_key=False))
+
+    def build(out: str) -> DataFrame:
+        write_table(act.customer_words(orders, m.dim_channel), out, "customer_words", formats=("parquet",))
+        words = spark.read.parquet(table_path(out, "customer_words"))
+        extract = act.dashboard_extract(
+            act.sliced_sums(orders, m.dim_channel, customers), act.sliced_customers(words, customers)
+        )
+        write_table(extract, out, "dashboard_extract", formats=("parquet",))
+        return spark.read.parquet(table_path(out, "dashboard_extract"))
+
+    return jobs.publish_output(spark, "dashboard", build)[0]
+
+
 # ------------------------------------------------------------------ model inputs and models
 
 
@@ -500,6 +521,15 @@ def backtest_churn_model(spark: SparkSession, folder: str, cutoffs: tuple[str, .
     return ml.backtest_churn_model({day: fe.features_at(activity, m.customers, day) for day in cutoffs})
 
 
+def feature_drift(
+    spark: SparkSession, folder: str, baseline: str = "2025-10-01", current: str = "2025-12-31"
+) -> DataFrame:
+    """Move of every model input between the feature rows of two days, from one pass over the lines."""
+    m = _one_pass(spark, folder)
+    activity = materialize(fe.daily_activity(m.lines, m.products))
+    return drift.feature_drift(*[materialize(fe.features_at(activity, m.customers, day)) for day in (baseline, current)])
+
+
 def _tuned_models(folder: str) -> str:
     """Where the tuned models of one raw folder are published."""
     return os.path.join("models", hashlib.sha256(folder.encode()).hexdigest()[:16])

@@ -4,24 +4,28 @@ Texts are equal when they agree after removing ASCII white space. Two passes
 over a Bloom filter keep the shuffle small:
 
 1. Every text sets two slots of a counting filter; slots hit at least twice are
-   kept as 64-bit words. The filter has a fixed number of slots, so it can be
-   broadcast whatever the size of the corpus.
+   kept as 64-bit words, few enough to be broadcast.
 2. A text whose two slots are not both marked is certainly unique and passes
    straight through. Only the others are shuffled by digest and grouped exactly.
 
-More texts than slots only make the filter less selective, never the result
-wrong.
+A filter tells texts apart while it has many more slots than texts. The digests are
+therefore split into as many ranges as the corpus needs, each with a filter of its own.
 """
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.common import read, stored
+from shelfwise.llm.common import read, stored, work_folder
+from shelfwise.sources.tables import path_exists
 
 WHITE_SPACE = " \t\n\x0b\f\r"
-FILTER_BITS = 26  # 2^26 slots: at most 2^20 words of 64 slots, some 30 MB when broadcast
+FILTER_BITS = 29  # slots of a filter as a power of two; its marked words take some 100 MB when broadcast
+SLOTS_PER_TEXT = 16  # two of them set: about one unique text in 70 meets two marked slots by chance
+TASK_TEXTS = 1 << 24
 
 
 def text_digests(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -53,6 +57,41 @@ def repeated_slots(slotted: DataFrame) -> DataFrame:
     return hits.groupBy(F.expr("slot div 64").alias("word")).agg(F.bit_or(bit).alias("bits"))
 
 
+def _tested(digests: DataFrame, filter_bits: int) -> DataFrame:
+    """Digests with ``suspect``, false only where no other text can be equal."""
+    slotted = _with_slots(digests, filter_bits)
+    marks = stored(repeated_slots(slotted), "filter")
+    tested = slotted
+    for slot in ("slot_a", "slot_b"):
+        side = F.broadcast(marks.select(F.col("word").alias(f"{slot}_word"), F.col("bits").alias(f"{slot}_bits")))
+        tested = tested.join(side, F.expr(f"{slot} div 64") == F.col(f"{slot}_word"), "left")
+    marked = [
+        F.coalesce(F.expr(f"getbit({slot}_bits, cast({slot} & 63 as int)) = 1"), F.lit(False))
+        for slot in ("slot_a", "slot_b")
+    ]
+    return tested.select("doc_id", "chars", "digest", (marked[0] & marked[1]).alias("suspect"))
+
+
+def with_suspects(digests: DataFrame, filter_bits: int = FILTER_BITS) -> DataFrame:
+    """Test stored digests range by range, so that no filter gets more texts than it can tell apart.
+
+    Digests are sorted into ranges inside tasks of some ``TASK_TEXTS`` texts, without a shuffle.
+    """
+    spark, texts = digests.sparkSession, digests.count()
+    ranges = ceil(texts * SLOTS_PER_TEXT / (1 << filter_bits))
+    if ranges <= 1:
+        return _tested(digests, filter_bits)
+    parts, results = work_folder(spark, "digest-ranges"), work_folder(spark, "tested")
+    part = F.pmod(F.xxhash64("digest", F.lit(2)), F.lit(ranges)).alias("part")
+    digests.coalesce(ceil(texts / TASK_TEXTS)).select("*", part).write.partitionBy("part").parquet(parts)
+    for number in range(ranges):
+        path = f"{parts}/part={number}"
+        if path_exists(spark, path):
+            tested = _tested(spark.read.schema(digests.schema).parquet(path), filter_bits)
+            tested.write.mode("append").parquet(results)
+    return spark.read.schema(tested.schema).parquet(results)
+
+
 def exact_duplicates(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", filter_bits: int = FILTER_BITS
 ) -> DataFrame:
@@ -65,17 +104,7 @@ def exact_duplicates(
     Rows repeating one id are counted singly and share their fate. Other
     columns are ignored. An empty table gives an empty result.
     """
-    slotted = _with_slots(stored(text_digests(docs, id_column, text_column), "digests"), filter_bits)
-    marks = stored(repeated_slots(slotted), "filter")
-    tested = slotted
-    for slot in ("slot_a", "slot_b"):
-        side = F.broadcast(marks.select(F.col("word").alias(f"{slot}_word"), F.col("bits").alias(f"{slot}_bits")))
-        tested = tested.join(side, F.expr(f"{slot} div 64") == F.col(f"{slot}_word"), "left")
-    marked = [
-        F.coalesce(F.expr(f"getbit({slot}_bits, cast({slot} & 63 as int)) = 1"), F.lit(False))
-        for slot in ("slot_a", "slot_b")
-    ]
-    tested = tested.select("doc_id", "chars", "digest", (marked[0] & marked[1]).alias("suspect"))
+    tested = with_suspects(stored(text_digests(docs, id_column, text_column), "digests"), filter_bits)
 
     suspects = tested.where("suspect").select("doc_id", "chars", "digest")
     best = F.min(F.struct((-F.col("chars")).alias("less"), F.col("doc_id").isNull().alias("no_id"), "doc_id"))

@@ -21,7 +21,7 @@ def test_tune_prefix_scores_equal_separate_fits(spark):
     scores = []
     for f in range(2):
         tr, va = folds.filter(F.col("fold") != f), folds.filter(F.col("fold") == f)
-        model = ml.fit_model(tr, "histogram", rounds=10, learning_rate=0.1, max_depth=3, l2=5.0)
+        model = ml.fit_model(tr, "boosting", rounds=10, learning_rate=0.1, max_depth=3, l2=5.0)
         scored = ml.churn_probability(model, va)
         from shelfwise.operators.metrics import ranking_metrics
 

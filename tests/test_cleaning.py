@@ -111,3 +111,14 @@ def test_bad_prices_pass_cleaning(spark):
     rows = [("PRD-1", "Free", "Kitchen", "Pans", "0.00", "4.00", 1.0), ("PRD-2", "Odd", "Kitchen", "Pans", "0.01", "5.00", 1.0)]
     cleaned = cleaning.clean_products(h.products(spark, rows)).collect()
     assert [r["standard_margin_rate"] for r in cleaned] == [None, None]
+
+
+def test_tables_are_computed_once_for_all_formats(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from shelfwise.sources.tables import write_table
+
+    rows = spark.range(50).select(F.uuid().alias("drawn"), (F.col("id") % 3).cast("string").alias("part"))
+    paths = write_table(rows, scratch, "drawn", ("csv", "parquet"), partition_by=["part"])
+    stored, exported = spark.read.parquet(paths["parquet"]), spark.read.option("header", True).csv(paths["csv"])
+    assert exported.columns == ["drawn", "part"] and exported.exceptAll(stored.select("drawn", "part")).count() == 0

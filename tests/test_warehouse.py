@@ -65,3 +65,21 @@ def test_dimension_keys_equal_window_numbering(spark, data_dir):
     ref = orders.withColumn("ref", F.row_number().over(Window.orderBy("order_id")))
     assert ref.filter(F.col("order_key") != F.col("ref")).count() == 0
     assert m.fact_order_items.select("item_key").distinct().count() == m.lines.count()
+
+
+def test_item_keys_follow_orders_and_unread_items_are_not_built(spark, data_dir):
+    import os
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from shelfwise.plans.model import RetailModel
+
+    m = RetailModel.from_folder(spark, os.path.join(data_dir, "odd"))
+    items = m.fact_order_items
+    ref = items.withColumn("ref", F.row_number().over(Window.orderBy("item_key")))
+    assert ref.filter(F.col("item_key") != F.col("ref")).count() == 0
+    by_key = items.withColumn("before", F.lag("order_id").over(Window.orderBy("item_key")))
+    assert by_key.filter("before > order_id").count() == 0
+    # The items are a plan over the stored lines, not a stored copy of their own.
+    assert "Join" in items._jdf.queryExecution().optimizedPlan().toString()

@@ -29,6 +29,16 @@ def test_tune_prefix_scores_equal_separate_fits(spark):
     assert abs(round(sum(scores) / 2, 4) - tuned[10]["cv_average_precision"]) < 1e-4
 
 
+def test_tuning_keeps_training_rows_off_the_driver(spark, monkeypatch):
+    folds = ml.stratified_folds(_planted(spark, n=300), k=2, seed=3)
+    collected = []
+    for name in ("toArrow", "toPandas", "collect"):
+        read = getattr(type(folds), name)
+        monkeypatch.setattr(type(folds), name, lambda df, read=read: collected.append(df.columns) or read(df))
+    assert ml.tune_model(folds, k=2, grid=SMALL_GRID, rows=100).count() == 2
+    assert collected and not any({"x", "features", "packed"} & set(columns) for columns in collected)
+
+
 def test_training_job_writes_report_and_reloadable_model(spark, scratch):
     feats = _planted(spark, n=300)
     path = os.path.join(scratch, "features")

@@ -3,7 +3,8 @@ import os
 from shelfwise.operators import quality
 from shelfwise.plans import jobs, reports
 from shelfwise.plans.model import RetailModel
-from shelfwise.sources.tables import read_raw, write_table
+from shelfwise.sources.tables import CSV_OPTIONS, read_raw, table_path, write_table
+from tests import helpers as h
 
 
 def test_raw_inputs_read_the_same_from_csv(spark, data_dir, scratch):
@@ -36,3 +37,20 @@ def test_load_star_schema_publishes_six_tables(spark, data_dir, scratch):
     from_clean = reports.discount_bands(spark, RetailModel.from_clean(spark, clean))
     from_raw = reports.discount_bands(spark, os.path.join(data_dir, "sf0.001"))
     assert from_clean.collect() == from_raw.collect()
+
+
+def test_clean_lines_have_a_packed_csv_copy_of_every_row(spark, scratch):
+    raw, out = os.path.join(scratch, "raw"), os.path.join(scratch, "clean")
+    rows = [h.line("O1", "C1", "2025-01-05 10:00:00", "PRD-1"), h.line("O2", "C2", "2025/02/07 11:30:00", "PRD-2", qty=-2)]
+    tables = {"raw_products": h.simple_catalogue(spark), "raw_customers": h.simple_customers(spark), "raw_order_lines": h.lines(spark, rows)}
+    for name, df in tables.items():
+        write_table(df, raw, name, formats=("parquet",))
+    jobs.clean_raw_data(spark, raw, out)
+    path = table_path(out, "order_lines", "csv")
+    parts = [name for name in os.listdir(path) if name.startswith("part-")]
+    assert parts and all(name.endswith(".csv.gz") for name in parts)
+    copy = spark.read.options(**CSV_OPTIONS).csv(path)
+    lines = spark.read.parquet(table_path(out, "order_lines"))
+    columns = ["order_id", "customer_id", "product_id", "net_revenue"]
+    found, expected = ([tuple(map(str, r)) for r in df.orderBy("order_id").select(*columns).collect()] for df in (copy, lines))
+    assert found == expected and len(found) == 2

@@ -1,17 +1,14 @@
 """Streaming ingestion and continuously maintained aggregates of order lines.
 
-Landed raw lines are read as a file stream. Re-sent lines are removed with a
-streaming ``dropDuplicates`` over the twelve logged columns; its state lives
-in the checkpoint, so a re-send is recognised however late it arrives and a
-restart neither loses nor repeats lines. No watermark is set, because a line
-may belong to an order of any age; at scale the state store should be the
-RocksDB provider (``spark.sql.streaming.stateStore.providerClass``).
-
-Aggregates run as stateful streaming aggregations in update mode. Every
-micro-batch appends the keys it changed, each with its full new value, and
-readers take the latest value per key. A micro-batch replayed after a failure
-writes its own folder again, so nothing is counted twice. ``compact_aggregate`` folds
-the updates so far into one snapshot, which keeps reads short.
+Landed raw lines are read as a file stream. Re-sent lines are recognised however
+late they arrive: every micro-batch stores a short digest of each line that it saw
+first, beside the stream's checkpoint, and leaves out lines whose digest an earlier one
+stored. The digests stay on storage, so memory does not grow with the lines seen.
+
+Aggregates work alike. Every micro-batch writes what its new lines add to each key, and
+readers merge that by key. A micro-batch replayed after a failure looks at earlier
+ones only and writes its own folders again, so nothing is lost or counted twice.
+``compact_aggregate`` merges the changes so far into one row per key, which keeps reads short.
 """
 
 from __future__ import annotations
@@ -32,6 +29,8 @@ from shelfwise.operators.joins import lookup_join
 from shelfwise.sources.schemas import ORDER_LINE_COLUMNS, RAW_ORDER_LINES
 from shelfwise.sources.tables import current_version, publish_version
 
+MERGE_EVERY = 50  # micro-batches after which the digests of rows seen are merged
+
 STREAM_LINE_COLUMNS = [
     "order_id",
     "customer_id",
@@ -61,14 +60,36 @@ def read_landed_lines(spark: SparkSession, landing_dir: str, max_files_per_trigg
     return reader.parquet(landing_dir)
 
 
-def deduplicated(raw_stream: DataFrame) -> DataFrame:
-    """Each distinct logged line once, across all micro-batches (checkpointed state)."""
-    return raw_stream.dropDuplicates(ORDER_LINE_COLUMNS).select(*ORDER_LINE_COLUMNS)
+def _digest(columns: list[str]) -> F.Column:
+    """The first 16 bytes of a SHA-256 over the named values, NULLs included."""
+    text = F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+    return F.substring(F.unhex(F.sha2(text, 256)), 1, 16)
+
 
+def first_seen(rows: DataFrame, store: str, batch_id: int) -> DataFrame:
+    """The distinct rows of a micro-batch that no earlier one had; kept in the cache until unpersisted.
 
-def clean_stream(raw_stream: DataFrame, products: DataFrame) -> DataFrame:
-    """Deduplicated, readable lines cleaned as in the batch job (stream-static cost lookup)."""
-    lines = deduplicated(raw_stream)
+    ``store`` has one folder of digests per micro-batch. Every ``MERGE_EVERY``-th holds those
+    of all earlier ones too, so few are read; older folders may be deleted by their owner.
+    """
+    # One shuffle by digest serves both the distinct rows and the search among earlier ones.
+    new = rows.withColumn("_sw_digest", _digest(rows.columns)).repartition("_sw_digest").distinct()
+    earlier = None
+    if batch_id:
+        first = max(batch_id // MERGE_EVERY * MERGE_EVERY - 1, 0)
+        folders = [os.path.join(store, f"batch_id={i}") for i in range(first, batch_id)]
+        earlier = rows.sparkSession.read.schema("_sw_digest binary").parquet(*folders)
+        new = new.join(earlier, "_sw_digest", "left_anti")
+    new = new.persist()
+    digests = new.select("_sw_digest")
+    if earlier is not None and (batch_id + 1) % MERGE_EVERY == 0:
+        digests = digests.unionByName(earlier)
+    append_batches(store)(digests, batch_id)
+    return new
+
+
+def clean_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Readable lines cleaned as in the batch job."""
     readable = lines.filter(parse_order_timestamp("order_timestamp").isNotNull())
     costed = lookup_join(parse_lines(readable), products, "product_id", columns=["product_id", "unit_cost"])
     return line_financials(costed)
@@ -76,15 +97,19 @@ def clean_stream(raw_stream: DataFrame, products: DataFrame) -> DataFrame:
 
 @dataclass
 class StreamRun:
-    """Locations used by one streaming job."""
+    """Locations used by one streaming job; a new job needs a new checkpoint folder."""
 
     checkpoint: str
     output: str
     quarantine: str | None = None
 
+    def seen(self, what: str) -> str:
+        """Where the digests of rows seen so far lie."""
+        return os.path.join(self.checkpoint, "seen", what)
 
-def _start(df: DataFrame, name: str, checkpoint: str, mode: str, batch_fn: Callable, available_now: bool) -> StreamingQuery:
-    writer = df.writeStream.queryName(name).outputMode(mode).option("checkpointLocation", checkpoint)
+
+def _start(df: DataFrame, name: str, checkpoint: str, batch_fn: Callable, available_now: bool) -> StreamingQuery:
+    writer = df.writeStream.queryName(name).option("checkpointLocation", checkpoint)
     writer = writer.foreachBatch(batch_fn)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
@@ -112,59 +137,58 @@ def start_clean_order_lines(
 ) -> StreamingQuery:
     """Stream landed lines into the clean line table, quarantining unreadable ones.
 
-    One query: de-duplication state once, two outputs per micro-batch.
+    One query: lines are de-duplicated once, with two outputs per micro-batch.
     """
-    raw = read_landed_lines(spark, landing_dir, max_files_per_trigger)
-    lines = deduplicated(raw).withColumn("_sw_ts", parse_order_timestamp("order_timestamp"))
+    raw = read_landed_lines(spark, landing_dir, max_files_per_trigger).select(*ORDER_LINE_COLUMNS)
     clean_out = append_batches(run.output)
     quarantine_out = append_batches(run.quarantine or os.path.join(run.output + "_quarantine"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        good = batch.filter(F.col("_sw_ts").isNotNull()).drop("_sw_ts")
-        costed = lookup_join(parse_lines(good), products, "product_id", columns=["product_id", "unit_cost"])
-        clean_out(line_financials(costed).select(*STREAM_LINE_COLUMNS), batch_id)
-        bad = batch.filter(F.col("_sw_ts").isNull()).drop("_sw_ts")
+        lines = first_seen(batch, run.seen("lines"), batch_id)
+        clean_out(clean_lines(lines, products).select(*STREAM_LINE_COLUMNS), batch_id)
+        bad = lines.filter(parse_order_timestamp("order_timestamp").isNull()).select(*ORDER_LINE_COLUMNS)
         reason = F.when(F.col("order_timestamp").isNull(), F.lit("missing order_timestamp")).otherwise(
             F.lit("unreadable order_timestamp")
         )
         quarantine_out(bad.withColumn("quarantine_reason", reason), batch_id)
-        batch.unpersist()
+        lines.unpersist()
 
-    return _start(lines, "clean_order_lines", run.checkpoint, "append", write, available_now)
+    return _start(raw, "clean_order_lines", run.checkpoint, write, available_now)
 
 
 def read_appended(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop("batch_id")
 
 
-def _latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The last value of every key, with the ``batch_id`` that wrote it."""
-    snapshots = os.path.join(path, "snapshots")
-    upto = current_version(spark, snapshots)
+def read_aggregate(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """Current rows of a continuously maintained aggregate, one per key."""
+    snapshot = current_version(spark, os.path.join(path, "snapshots"))
     rows = spark.read.parquet(os.path.join(path, "updates"))
-    if upto:
-        done = int(os.path.basename(upto)[:12])
-        rows = rows.where(F.col("batch_id") > done).unionByName(spark.read.parquet(upto))
-    values = [c for c in rows.columns if c not in keys]
-    newest = F.max_by(F.struct(*values), "batch_id").alias("newest")
-    return rows.groupBy(*keys).agg(newest).select(*keys, "newest.*")
+    if snapshot:
+        rows = rows.where(F.col("batch_id") > int(os.path.basename(snapshot)[:12]))
+    rows = rows.drop("batch_id")
+    if snapshot:
+        rows = rows.unionByName(spark.read.parquet(snapshot))
+    _, keys, lowest, highest = AGGREGATES[kind]
 
+    def merged(name: str) -> F.Column:
+        if name in lowest or name in highest:
+            return (F.min if name in lowest else F.max)(name)
+        total = F.sum(name)
+        return money(total) if rows.schema[name].dataType == MONEY else total
 
-def read_aggregate(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """Current rows of a continuously maintained aggregate, one per key."""
-    return _latest(spark, path, AGGREGATES[kind][1]).drop("batch_id")
+    return rows.groupBy(*keys).agg(*[merged(c).alias(c) for c in rows.columns if c not in keys])
 
 
 def compact_aggregate(spark: SparkSession, path: str, kind: str) -> None:
-    """Write the current rows as a snapshot; later reads start from it.
+    """Write the current rows as a snapshot, one per key; later reads start from it.
 
     Run it while the stream is stopped or between its micro-batches. Updates older
     than a published snapshot are no longer read and may be deleted by their owner.
     """
     last = spark.read.parquet(os.path.join(path, "updates")).agg(F.max("batch_id")).first()[0]
     snapshots, version = os.path.join(path, "snapshots"), f"{last:012d}-{uuid.uuid4().hex[:8]}"
-    _latest(spark, path, AGGREGATES[kind][1]).write.parquet(os.path.join(snapshots, version))
+    read_aggregate(spark, path, kind).write.parquet(os.path.join(snapshots, version))
     publish_version(spark, snapshots, version)
 
 
@@ -172,11 +196,11 @@ def _completed() -> F.Column:
     return F.col("order_status") == "Completed"
 
 
-def daily_revenue_updates(clean: DataFrame) -> DataFrame:
-    """Per order date: Completed lines, distinct orders, revenue and margin (stateful, update mode).
+def daily_revenue_updates(clean: DataFrame, unseen: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Per order date: what new lines add to Completed lines, distinct orders, revenue and margin.
 
-    Distinct orders are counted by emitting each (date, order) pair once with
-    a second de-duplication, then summing it with the line measures.
+    ``unseen`` gives the (date, order) pairs that come for the first time, which
+    count as one order each.
     """
     done = clean.filter(_completed())
     line_rows = done.select(
@@ -186,7 +210,7 @@ def daily_revenue_updates(clean: DataFrame) -> DataFrame:
         F.col("net_revenue").alias("_net"),
         F.col("realized_gross_margin").alias("_margin"),
     )
-    order_rows = done.select("order_date", "order_id").dropDuplicates(["order_date", "order_id"]).select(
+    order_rows = unseen(done.select("order_date", "order_id")).select(
         "order_date",
         F.lit(0).alias("_lines"),
         F.lit(1).alias("_orders"),
@@ -201,8 +225,8 @@ def daily_revenue_updates(clean: DataFrame) -> DataFrame:
     )
 
 
-def customer_activity_updates(clean: DataFrame) -> DataFrame:
-    """Per customer: last order, last Completed order, Completed orders and revenue."""
+def customer_activity_updates(clean: DataFrame, unseen: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Per customer, from new lines: last order, last Completed order, Completed orders and revenue."""
     line_rows = clean.select(
         "customer_id",
         F.col("order_timestamp").alias("_ts"),
@@ -210,17 +234,12 @@ def customer_activity_updates(clean: DataFrame) -> DataFrame:
         F.lit(0).alias("_orders"),
         F.when(_completed(), F.col("net_revenue")).alias("_net"),
     )
-    order_rows = (
-        clean.filter(_completed())
-        .select("customer_id", "order_id")
-        .dropDuplicates(["customer_id", "order_id"])
-        .select(
-            "customer_id",
-            F.lit(None).cast("timestamp_ntz").alias("_ts"),
-            F.lit(None).cast("timestamp_ntz").alias("_done_ts"),
-            F.lit(1).alias("_orders"),
-            F.lit(None).cast(MONEY).alias("_net"),
-        )
+    order_rows = unseen(clean.filter(_completed()).select("customer_id", "order_id")).select(
+        "customer_id",
+        F.lit(None).cast("timestamp_ntz").alias("_ts"),
+        F.lit(None).cast("timestamp_ntz").alias("_done_ts"),
+        F.lit(1).alias("_orders"),
+        F.lit(None).cast(MONEY).alias("_net"),
     )
     return line_rows.unionByName(order_rows).groupBy("customer_id").agg(
         F.max("_ts").alias("last_order_at"),
@@ -230,11 +249,13 @@ def customer_activity_updates(clean: DataFrame) -> DataFrame:
     )
 
 
-def order_rollup_updates(clean: DataFrame) -> DataFrame:
-    """Per order: header values, line and item counts, return flag and money sums."""
-    return clean.groupBy("order_id").agg(
-        F.min("customer_id").alias("customer_id"),
-        F.min("order_status").alias("order_status"),
+def order_rollup_updates(clean: DataFrame, unseen: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Per order, from new lines: header values, line and item counts, return flag and money sums.
+
+    An order with several customers or statuses has a row for each, which readers merge;
+    grouping by these texts needs no sort, unlike their minimum.
+    """
+    return clean.groupBy("order_id", "customer_id", "order_status").agg(
         F.min("shipping_cost").alias("shipping_cost"),
         F.count(F.lit(1)).alias("line_count"),
         F.sum(F.col("quantity").cast("long")).alias("item_count"),
@@ -245,10 +266,11 @@ def order_rollup_updates(clean: DataFrame) -> DataFrame:
     )
 
 
+# What new lines add, the key, and the columns whose lowest or highest value counts; others are summed.
 AGGREGATES = {
-    "daily_revenue": (daily_revenue_updates, ["order_date"]),
-    "customer_activity": (customer_activity_updates, ["customer_id"]),
-    "order_rollup": (order_rollup_updates, ["order_id"]),
+    "daily_revenue": (daily_revenue_updates, ["order_date"], [], []),
+    "customer_activity": (customer_activity_updates, ["customer_id"], [], ["last_order_at", "last_completed_at"]),
+    "order_rollup": (order_rollup_updates, ["order_id"], ["customer_id", "order_status", "shipping_cost"], ["is_returned"]),
 }
 
 
@@ -262,6 +284,18 @@ def start_aggregate(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start one continuously maintained aggregate ('daily_revenue', 'customer_activity', 'order_rollup')."""
-    clean = clean_stream(read_landed_lines(spark, landing_dir, max_files_per_trigger), products)
+    raw = read_landed_lines(spark, landing_dir, max_files_per_trigger).select(*ORDER_LINE_COLUMNS)
     sink = append_batches(os.path.join(run.output, "updates"))
-    return _start(AGGREGATES[kind][0](clean), kind, run.checkpoint, "update", sink, available_now)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        cached = [first_seen(batch, run.seen("lines"), batch_id)]
+
+        def unseen(orders: DataFrame) -> DataFrame:
+            cached.append(first_seen(orders, run.seen("orders"), batch_id))
+            return cached[-1]
+
+        sink(AGGREGATES[kind][0](clean_lines(cached[0], products), unseen), batch_id)
+        for rows in cached:
+            rows.unpersist()
+
+    return _start(raw, kind, run.checkpoint, write, available_now)

@@ -28,6 +28,24 @@ def test_stream_matches_batch_across_files_and_restart(spark, scratch):
     batch = cleaning.clean_order_lines(h.lines(spark, first + second), products).select(*streamed.columns)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
     assert so.read_appended(spark, run.quarantine).count() == 1
+    assert not os.path.exists(os.path.join(run.checkpoint, "state"))  # lines seen are not held in memory
+
+
+def test_rows_seen_are_remembered_over_merges_and_replays(spark, scratch, monkeypatch):
+    monkeypatch.setattr(so, "MERGE_EVERY", 2)
+
+    def new(batch_id, values):
+        rows = so.first_seen(spark.createDataFrame([(v,) for v in values], "v string"), scratch, batch_id)
+        found = sorted((r["v"] for r in rows.collect()), key=str)
+        rows.unpersist()
+        return found
+
+    assert new(0, ["a", "a", None]) == [None, "a"]
+    assert new(1, ["a", "b"]) == ["b"]
+    assert new(2, [None, "c"]) == ["c"]
+    assert new(3, ["d", "a", "b"]) == ["d"]
+    assert new(3, ["d", "a", "b"]) == ["d"]  # replayed after a failure
+    assert new(4, ["a", "b", "c", "d", None, "e"]) == ["e"]
 
 
 @pytest.mark.parametrize("kind", list(so.AGGREGATES))
@@ -48,6 +66,7 @@ def test_aggregates_follow_late_and_resent_lines(spark, scratch, kind):
         so.start_aggregate(spark, kind, os.path.join(landing, "*"), products, run).awaitTermination()
         if number == 1:
             so.compact_aggregate(spark, run.output, kind)
+    assert not os.path.exists(os.path.join(run.checkpoint, "state"))  # nor are keys held in memory
     found = {r[0]: r.asDict() for r in so.read_aggregate(spark, run.output, kind).collect()}
     if kind == "daily_revenue":
         days = {str(day): (r["completed_lines"], r["completed_orders"], str(r["net_revenue"])) for day, r in found.items()}
